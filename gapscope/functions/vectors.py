@@ -1,7 +1,4 @@
-"""Expressions over fixed-width ``array<double>`` columns.
-
-They are unrolled over the positions, because array lambdas fall out of whole-stage code generation.
-"""
+"""Expressions over ``array<double>`` columns."""
 
 from __future__ import annotations
 
@@ -43,9 +40,10 @@ def mean_vector(vector: str, width: int) -> Column:
     return array_of(f"avg({vector}[{i}])" for i in range(width))
 
 
-def squared_distance(left: str, right: str, width: int) -> Column:
+def squared_distance(left: Column | str, right: Column | str) -> Column:
     """Squared Euclidean distance between two vector columns."""
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width)))
+    squares = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
 def affine(vector: str, weights: Sequence[Sequence[float]], offsets: Sequence[float]) -> Column:

@@ -38,16 +38,16 @@ class Tree:
 
         Every split is tested on a whole column. For shallow trees that beats following rows one by one.
         """
-        position = np.min_scalar_type(len(self.feature)).type
+        positions = np.arange(len(self.feature), dtype=np.min_scalar_type(len(self.feature)))
 
         def reached(vertex: int) -> np.ndarray:
             if self.feature[vertex] == LEAF:
-                return np.full(1, vertex, position)
+                return positions[vertex : vertex + 1]
             left, right = reached(self.left[vertex]), reached(self.right[vertex])
             goes_left = columns[self.feature[vertex]] <= self.threshold[vertex]
             return right + goes_left.view(np.uint8) * (left - right)
 
-        return np.broadcast_to(reached(0), columns.shape[1])
+        return reached(0) if self.feature[0] != LEAF else np.zeros(columns.shape[1], positions.dtype)
 
 
 def sum_of_trees(trees: Sequence[Tree], vectors: np.ndarray) -> np.ndarray:

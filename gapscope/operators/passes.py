@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import Any
 
@@ -19,14 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from gapscope.execution import cached
-
 BLOCK_ROWS = 32_768
 
 # Most summaries that one task, or the application, merges.
 FAN_IN = 32
 
-_SUMMARY_SCHEMA = "slot bigint, summary binary"
+_SCHEMA = "slot bigint, value binary"
 
 
 def add_summaries(left: Any, right: Any) -> Any:
@@ -36,57 +32,69 @@ def add_summaries(left: Any, right: Any) -> Any:
     return {**left, **right, **{key: add_summaries(left[key], right[key]) for key in left.keys() & right.keys()}}
 
 
-@dataclass(frozen=True)
 class Blocks:
-    """A cached table with one block of arrays per row."""
+    """A table cached as ``prepare(rows)`` for runs of up to ``block_rows`` rows. Use it in a ``with`` block."""
+
+    def __init__(self, frame: DataFrame, prepare: Callable[[pa.Table], Any], block_rows: int = BLOCK_ROWS):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _pickled(map(prepare, _runs_of_rows(batches, block_rows)))
+
+        self._versions = [frame.mapInArrow(pack, _SCHEMA).persist()]
+        self._n_partitions = self._versions[0].rdd.getNumPartitions()
 
-    frame: DataFrame
-    n_partitions: int
+    def __enter__(self) -> Blocks:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._release(keep=0)
 
     def fold(self, summarise: Callable[[Any], Any], merge: Callable[[Any, Any], Any] = add_summaries) -> Any:
         """Merge ``summarise(block)`` over all blocks, always in the same order; None without blocks."""
 
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summarise(pickle.loads(cell.as_buffer())) for batch in batches for cell in batch[0])
+            summaries = map(summarise, _unpickled(batches))
             first = next(summaries, None)
             if first is not None:
-                yield _summary_row(TaskContext.get().partitionId(), reduce(merge, summaries, first))
+                yield from _pickled([reduce(merge, summaries, first)], TaskContext.get().partitionId())
 
-        def merge_slots(rows: pa.Table) -> pa.Table:
-            summaries = map(pickle.loads, rows.sort_by("slot")["summary"].to_pylist())
-            return pa.table(_summary_row(rows["parent"][0].as_py(), reduce(merge, summaries)))
+        def merge_siblings(rows: pa.Table) -> pa.Table:
+            merged = reduce(merge, _unpickled([rows.sort_by("slot")]))
+            return pa.Table.from_batches(_pickled([merged], rows["parent"][0].as_py()))
 
-        level, width = self.frame.mapInArrow(summarise_partition, _SUMMARY_SCHEMA), self.n_partitions
+        level, width = self._versions[-1].mapInArrow(summarise_partition, _SCHEMA), self._n_partitions
         while width > FAN_IN:
             width = math.ceil(width / FAN_IN)
             siblings = level.selectExpr("*", f"slot div {FAN_IN} AS parent").repartition(width, "parent")
-            level = siblings.groupBy("parent").applyInArrow(merge_slots, _SUMMARY_SCHEMA)
-        top = [pickle.loads(summary) for _, summary in sorted(level.collect())]
-        return reduce(merge, top) if top else None
+            level = siblings.groupBy("parent").applyInArrow(merge_siblings, _SCHEMA)
+        top = level.toArrow()
+        self._release(keep=1)
+        return reduce(merge, _unpickled([top.sort_by("slot")])) if top.num_rows else None
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace every block by ``change(block)``. The work is done within the next pass."""
+        changed = self._versions[-1].mapInArrow(lambda batches: _pickled(map(change, _unpickled(batches))), _SCHEMA)
+        self._versions.append(changed.persist())
 
+    def _release(self, keep: int) -> None:
+        while len(self._versions) > keep:
+            self._versions.pop(0).unpersist()
 
-@contextmanager
-def cached_blocks(
-    frame: DataFrame, prepare: Callable[[pa.Table], Any], block_rows: int = BLOCK_ROWS
-) -> Iterator[Blocks]:
-    """Cut each partition into runs of ``block_rows`` rows and cache ``prepare(run)`` for each."""
 
-    def pack(rows: pa.Table) -> pa.RecordBatch:
-        return pa.record_batch({"block": [pickle.dumps(prepare(rows), pickle.HIGHEST_PROTOCOL)]})
+def _runs_of_rows(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    waiting = None
+    for batch in batches:
+        waiting = pa.table(batch) if waiting is None else pa.concat_tables([waiting, pa.table(batch)])
+        while waiting.num_rows >= n_rows:
+            yield waiting.slice(0, n_rows)
+            waiting = waiting.slice(n_rows)
+    if waiting is not None and waiting.num_rows:
+        yield waiting
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            waiting = pa.table(batch) if waiting is None else pa.concat_tables([waiting, pa.table(batch)])
-            while waiting.num_rows >= block_rows:
-                yield pack(waiting.slice(0, block_rows))
-                waiting = waiting.slice(block_rows)
-        if waiting is not None and waiting.num_rows:
-            yield pack(waiting)
 
-    with cached(frame.mapInArrow(pack_partition, "block binary")) as packed:
-        yield Blocks(packed, packed.rdd.getNumPartitions())
+def _pickled(values: Iterable, slot: int = 0) -> Iterator[pa.RecordBatch]:
+    for value in values:
+        yield pa.record_batch({"slot": [slot], "value": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _summary_row(slot: int, summary: Any) -> pa.RecordBatch:
-    return pa.record_batch({"slot": [slot], "summary": [pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)]})
+def _unpickled(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["value"])

@@ -81,8 +81,9 @@ class PointSet:
         The join is salted. Each point is repeated only for the salts that its rows really have.
         """
         salted = self.distinct.select("cohort", "features", "point_id", F.explode("salts").alias("_salt"))
+        described = salted.join(per_point.hint("merge"), "point_id").hint("merge")
         rows = self.rows.withColumn("_salt", F.expr(f"row_id % {_SALTS}"))
-        return rows.join(salted.join(per_point, "point_id"), ["cohort", "features", "_salt"]).drop("_salt")
+        return rows.join(described, ["_salt", "cohort", "features"]).drop("_salt")
 
     def with_keys_of(self, frame: DataFrame, row_id: str, prefix: str) -> DataFrame:
         """Translate a column of row or point ids into the key columns, named with ``prefix``."""

@@ -26,7 +26,7 @@ _JSON_ELEMENT_TYPES = {
     "bigint": "VOID|BIGINT",
     "double": "VOID|BIGINT|DECIMAL|DOUBLE",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _parse_json(uploads: DataFrame) -> DataFrame:
         "IF(file_reason IS NULL, NULL, body) AS file_text",
         f"IF(file_reason IS NULL, arrays_zip({', '.join(NODE_TYPES)}), NULL) AS cells",
     ).select(*_UPLOAD, "file_reason", "file_text", F.posexplode_outer("cells").alias("position", "cell"))
-    typed = positions.selectExpr(
+    typed = positions.where("file_reason IS NOT NULL OR position IS NOT NULL").selectExpr(
         "*",
         "nullif(trim(try_cast(cell.node AS string)), '') AS node",
         *(f"try_cast(cell.{name} AS {kind}) AS {name}" for name, kind in FIGURE_TYPES.items()),
@@ -115,11 +115,11 @@ def _json_documents(uploads: DataFrame) -> DataFrame:
     array elements, and counts only if the second, a seal made from its own hash, is found intact.
     """
     fields = ", ".join(f"{name}: variant" for name in NODE_TYPES)
-    sealed = F.expr("""concat('[', body, ',{"end of upload":"', md5(body), '"}]')""")
-    elements = F.from_json(sealed, f"array<struct<{fields}, `end of upload`: string>>", _STRICT_JSON)
-    is_whole = "size(elements) = 2 AND get(elements, 1).`end of upload` = md5(body)"
-    parsed = uploads.withColumn("elements", elements)
-    return parsed.withColumn("document", F.expr(f"IF({is_whole}, get(elements, 0), NULL)"))
+    schema = f"parts array<struct<{fields}, `end of upload`: string>>, damage string"
+    sealed = F.expr("""concat('{"parts":[', body, ',{"end of upload":"', md5(body), '"}]}')""")
+    parsed = uploads.withColumn("json", F.from_json(sealed, schema, _STRICT_JSON))
+    is_whole = "json.damage IS NULL AND size(json.parts) = 2 AND get(json.parts, 1).`end of upload` = md5(body)"
+    return parsed.withColumn("document", F.expr(f"IF({is_whole}, get(json.parts, 0), NULL)"))
 
 
 def _json_reject_reason() -> Column:

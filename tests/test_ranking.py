@@ -1,0 +1,61 @@
+"""Distributed ranks, order statistics, passes and connected components."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from gapscope.execution import small_table
+from gapscope.operators import passes
+from gapscope.operators.components import connected_components
+from gapscope.operators.ranking import order_statistic, with_row_index
+from tests.support import local
+
+pytestmark = pytest.mark.usefixtures("uncoalesced")
+
+
+def test_rows_are_numbered_in_code_point_order(spark):
+    codes = ["b", "B", "a", "", "\U0001f600", "￮", *(f"n{i}" for i in range(200))]
+    frame = small_table(spark, zip(codes), "code string").repartition(5)
+    numbered = local(with_row_index(frame, ["code"], "row_no"), "row_no")
+    assert numbered.code.tolist() == sorted(codes)
+    assert numbered.row_no.tolist() == list(range(len(codes)))
+
+
+def test_numbering_restarts_in_each_group_even_across_partitions(spark):
+    frame = spark.range(300).selectExpr("id", "IF(id % 10 = 0, id % 3, 1) AS band")
+    numbered = local(with_row_index(frame, ["id"], "row_no", within=["band"]), "id")
+    assert numbered.row_no.tolist() == numbered.groupby("band").cumcount().tolist()
+
+
+def test_order_statistics_with_ties_and_clumps(spark):
+    rng = np.random.default_rng(0)
+    groups = {
+        "spread": rng.normal(size=500),
+        "tied": np.append(np.full(300, 0.25), rng.random(20)),
+        "clumped": np.append(1 + rng.random(300) * 1e-9, [-1e3, 1e3]),
+        "single": np.array([4.0]),
+    }
+    rows = [(name, float(value), key) for name, values in groups.items() for key, value in enumerate(values)]
+    frame = small_table(spark, rows, "name string, value double, key int").repartition(3)
+    cuts = order_statistic(frame, ["name"], ["value", "key"], F.expr("n_rows div 2 + 1"), sortable_rows=10)
+    expected = {name: sorted(zip(values, range(len(values))))[len(values) // 2] for name, values in groups.items()}
+    assert dict(cuts.collect()) == expected
+
+
+def test_a_pass_merges_many_partitions_in_a_tree_and_sees_updates(spark, monkeypatch):
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    with passes.Blocks(spark.range(0, 1000, 1, 11), lambda rows: rows["id"].to_numpy(), block_rows=40) as blocks:
+        assert blocks.fold(lambda ids: {"sum": ids.sum(), "rows": len(ids)}) == {"sum": 499_500, "rows": 1000}
+        blocks.update(lambda ids: ids * 2)
+        assert blocks.fold(np.max, max) == 1998
+        spark.catalog.clearCache()
+        assert blocks.fold(np.sum) == 999_000
+
+
+@pytest.mark.parametrize("final_edges", [40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, final_edges):
+    chain = np.random.default_rng(0).permutation(300).tolist()
+    edges = [*zip(chain, chain[1:]), *((1100, leaf) for leaf in range(1000, 1100)), (2001, 2000), (2000, 2001), (7, 7)]
+    labels = connected_components(small_table(spark, edges, "a bigint, b bigint"), final_edges).collect()
+    vertices = [*range(300), *range(1000, 1101), 2000, 2001]
+    assert sorted(labels) == [(vertex, vertex // 1000 * 1000) for vertex in vertices]
