@@ -51,13 +51,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its main result to the table ``result`` in the output folder."""
+    """Run one job and show its first rows. A result that the job did not store goes to the table ``result``."""
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, output_dir = JOBS[options.pop("job")], options.pop("input"), options.pop("output")
-    spark = build_session(options.pop("master"))
+    job, data_dir = JOBS[options.pop("job")], options.pop("input")
+    output = Folder(build_session(options.pop("master")), options.pop("output"))
     if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output_dir
-    Folder(spark, output_dir).write_table("result", job(spark, data_dir, **options)).show()
+        options["output_dir"] = output.path
+    result = job(output.spark, data_dir, **options)
+    if not ("output_dir" in options and output.holds(result)):
+        result = output.write_table("result", result)
+    result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

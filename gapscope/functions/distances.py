@@ -31,20 +31,21 @@ def _rough_chunks(probes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[sli
     norms = np.square(probes).sum(axis=1)
     left = np.column_stack([probes, norms, np.ones(len(probes))])
     right = np.vstack([-2 * targets.T, np.ones(len(targets)), np.square(targets).sum(axis=1)])
-    step = max(16, _CHUNK_ENTRIES // len(targets))
+    step = max(8, _CHUNK_ENTRIES // len(targets))
     for start in range(0, len(probes), step):
         rows = slice(start, start + step)
         yield rows, left[rows] @ right, norms[rows]
 
 
-def _entries(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def true_entries(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a mask's true entries, row by row; much faster than ``nonzero`` on a matrix."""
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def distance_chunks(probes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield probe rows with their Euclidean distances to all targets; identical vectors give exactly 0."""
     for rows, squared, norms in _rough_chunks(probes, targets):
-        i, j = _entries(squared <= 1e-6 * norms.max())
+        i, j = true_entries(squared <= 1e-6 * norms.max())
         if len(i):
             squared[i, j] = paired_squared_distances(probes[rows][i], targets[j])
         yield rows, np.sqrt(squared, out=squared)
@@ -58,7 +59,7 @@ def neighbour_chunks(
         slack = _RELATIVE_ROUNDING * (norms.max() + radius**2)
         near, surely_near = squared <= radius**2 + slack, squared < radius**2 - slack
         if np.count_nonzero(near) != np.count_nonzero(surely_near):
-            i, j = _entries(near & ~surely_near)
+            i, j = true_entries(near & ~surely_near)
             near[i, j] = np.sqrt(paired_squared_distances(probes[rows][i], targets[j])) <= radius
         yield rows, near
 
@@ -83,7 +84,7 @@ def closest_targets(
             at_home = np.flatnonzero(own_positions[rows] >= 0)
             costs[at_home, own_positions[rows][at_home]] = np.inf
         lowest = costs.min(axis=1)
-        i, j = _entries(costs <= (lowest + 2 * _RELATIVE_ROUNDING * (norms + np.abs(lowest)))[:, None])
+        i, j = true_entries(costs <= (lowest + 2 * _RELATIVE_ROUNDING * (norms + np.abs(lowest)))[:, None])
         found.append((i + rows.start, j))
     i, j = (np.concatenate(side) for side in zip(*found))
     exact = paired_squared_distances(probes[i], targets[j])
@@ -95,13 +96,3 @@ def closest_targets(
     order = np.lexsort((j, exact, i))
     winners = order[np.searchsorted(i[order], np.arange(len(probes)))]
     return j[winners], exact[winners]
-
-
-def close_pairs(
-    probes: np.ndarray, targets: np.ndarray, radius: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield, chunk by chunk, the positions and distances of the probes and targets within ``radius``."""
-    for rows, near in neighbour_chunks(probes, targets, radius):
-        i, j = _entries(near)
-        i += rows.start
-        yield i, j, np.sqrt(paired_squared_distances(probes[i], targets[j]))

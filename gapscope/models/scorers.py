@@ -140,7 +140,7 @@ class MllibScorer:
         return scored.selectExpr(*frame.columns, f"IF(features IS NULL, NULL, {probability}) AS probability")
 
     def save(self, folder: Folder) -> dict[str, Any]:
-        self.pipeline.write().overwrite().save(folder.location("mllib"))
+        self.pipeline.write().overwrite().save(folder.claim("mllib"))
         return {}
 
     @classmethod

@@ -13,7 +13,7 @@ from gapscope.execution import materialize, materialize_step
 from gapscope.functions.randomness import keyed_hash
 
 # Most edges that the last step may resolve in a single task.
-FINAL_EDGES = 1_000_000
+FINAL_EDGES = 4_000_000
 
 
 def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     a constant factor, long chains included (Lacki et al., "Connected Components at Scale via Local
     Contractions", 2018). The steps end when the remaining graph is known to fit one task.
     """
-    edges, n_edges = materialize_step(_simple(edges))
-    contractions = []
+    edges = materialize(_simple(edges))
+    n_edges, contractions = edges.count(), []
     for step in count():
         if n_edges <= final_edges:
             break

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapscope.execution import materialize
 from gapscope.functions.measures import finite
 
 PATIENCE = 10
@@ -37,7 +38,7 @@ def epoch_losses(batch_losses: DataFrame) -> DataFrame:
 
 def with_best_loss(epochs: DataFrame, stretch_epochs: int = _STRETCH_EPOCHS) -> DataFrame:
     """Add ``best_loss``, the run's lowest training loss so far, without sorting a whole run in one task."""
-    epochs = epochs.withColumn("stretch", F.expr(f"epoch_no div {stretch_epochs}"))
+    epochs = materialize(epochs).withColumn("stretch", F.expr(f"epoch_no div {stretch_epochs}"))
     lows = epochs.groupBy("run_id", "stretch").agg(F.min("train_loss").alias("low"))
     earlier = Window.partitionBy("run_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = lows.select("run_id", "stretch", F.min("low").over(earlier).alias("carried"))
@@ -48,6 +49,7 @@ def with_best_loss(epochs: DataFrame, stretch_epochs: int = _STRETCH_EPOCHS) ->
 
 def summarise_runs(epochs: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Give each run its lowest and last losses, its best validation epoch, and whether patience ran out."""
+    epochs = materialize(epochs)
     lowest = epochs.groupBy("run_id").agg(F.min("val_loss").alias("lowest"))
     tied = epochs.join(lowest, "run_id").where(f"val_loss - lowest <= {_LOSS_TIE}")
     best = tied.groupBy("run_id").agg(F.min("epoch_no").alias("best_epoch"))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.execution import collect_bounded, materialize, small_table
+from gapscope.execution import materialize, small_table, task_count
 from gapscope.functions.arrays import to_matrix
-from gapscope.functions.distances import close_pairs, closest_targets, neighbour_chunks
-from gapscope.functions.randomness import DEFAULT_SEED
+from gapscope.functions.distances import closest_targets, distance_chunks, neighbour_chunks
+from gapscope.functions.randomness import DEFAULT_SEED, keyed_hash
 from gapscope.operators.points import PointSet
 from gapscope.operators.spatial import CELL_POINTS, Block, CellIndex
 
-PAIR_ESTIMATE_SAMPLE = 8192
+BUCKET_ROWS = 2048
 
 
 def neighbourhoods(points: PointSet, radius: float = 1.5, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -59,28 +60,31 @@ def neighbourhoods(points: PointSet, radius: float = 1.5, cell_points: int = CEL
 
 
 def estimate_close_pairs(
-    points: PointSet, radii: Sequence[float], sample_size: int = PAIR_ESTIMATE_SAMPLE, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    keys: Sequence[str],
+    radii: Sequence[float],
+    bucket_rows: int = BUCKET_ROWS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Estimate, for a single cohort, how many unordered pairs of rows lie within each radius.
+    """Estimate how many unordered pairs of rows lie within each radius: ``radius, n_points, n_pairs``.
 
-    Pairs of identical rows are counted exactly. For the rest, a bounded weighted sample is compared with
-    all points, which is unbiased and linear in the data.
+    Rows are dealt at random into ``b`` buckets of bounded size, and close pairs are counted inside each.
+    Any pair shares a bucket with probability ``1 / b``, so ``b`` times the count is unbiased. Its standard
+    error is below ``sqrt(b * n_pairs)`` whatever the data, and the work is linear.
     """
-    radii = sorted(radii)
-    sample = collect_bounded(points.coreset(sample_size, seed), 2 * sample_size + 100, "sampled points")
-    probe_ids, probe_weights = sample["point_id"].to_numpy(), sample["weight"].to_numpy()
-    probes = to_matrix(sample["features"])
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordered_pairs = np.zeros(len(radii))
-        for batch in batches:
-            ids, weights = batch["point_id"].to_numpy(), batch["weight"].to_numpy().astype(float)
-            ordered_pairs += weights @ (weights - 1)
-            for i, j, distances in close_pairs(to_matrix(batch["features"]), probes, radii[-1]):
-                pair_weights = weights[i] * probe_weights[j] * (ids[i] != probe_ids[j])
-                ordered_pairs += [pair_weights @ (distances <= radius) for radius in radii]
-        yield pa.record_batch({"radius": np.array(radii, float), "n_pairs": ordered_pairs / 2})
-
-    counted = points.points.mapInArrow(count_pairs, "radius double, n_pairs double")
-    zeros = small_table(counted.sparkSession, [(float(radius), 0.0) for radius in radii], counted.schema)
-    return counted.union(zeros).groupBy("radius").agg(F.expr("bigint(sum(n_pairs) + 0.5D) AS n_pairs"))
+
+    def count_pairs(bucket: pa.Table) -> pa.Table:
+        vectors = to_matrix(bucket["features"])
+        chunks = distance_chunks(vectors, vectors)
+        close = sum(np.array([np.count_nonzero(gaps <= radius) for radius in radii]) for _, gaps in chunks)
+        return pa.table({"radius": np.array(radii, float), "n_pairs": (close - len(vectors)) // 2})
+
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_buckets = max(1, math.ceil(n_rows / bucket_rows))
+    dealt = rows.select("features", F.pmod(keyed_hash(keys, "close pairs", seed), F.lit(n_buckets)).alias("bucket"))
+    buckets = dealt.repartition(task_count(spark, n_buckets, 1, 512), "bucket").groupBy("bucket")
+    counted = buckets.applyInArrow(count_pairs, "radius double, n_pairs bigint")
+    zeros = small_table(spark, [(float(radius), 0) for radius in radii], counted.schema)
+    return counted.union(zeros).groupBy("radius").agg(
+        F.expr(f"{n_rows}L AS n_points"), F.expr(f"sum(n_pairs) * {n_buckets} AS n_pairs")
+    )

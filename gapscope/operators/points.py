@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapscope.columns import FEATURES
 from gapscope.execution import collect_bounded, materialize
 from gapscope.functions.randomness import keyed_hash, keyed_uniform
-from gapscope.functions.vectors import lookup
+from gapscope.functions.vectors import lookup, unpack
 from gapscope.operators.ranking import with_sort_position
 
 # Most populations that are clustered side by side; the application holds a few parameters for each.
 MAX_COHORTS = 64
 
-# The copies of one vector are spread over this many join keys.
+# The rows of the heaviest points, from this weight on, are spread over several join keys.
+_HOT_WEIGHT = 10_000
+_MAX_HOT_POINTS = 1000
 _SALTS = 1024
 
 
@@ -51,24 +54,32 @@ class PointSet:
     n_points: dict[int, int]
     energy: dict[int, float]
     width: int
+    hot_hashes: Sequence[int]
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str]) -> PointSet:
-        """Checkpoint ``frame``, whose ``keys`` must be unique within each cohort."""
+    def of(cls, frame: DataFrame, keys: Sequence[str], width: int = len(FEATURES)) -> PointSet:
+        """Checkpoint ``frame``. Its ``keys`` must be unique within each cohort, and its vectors ``width`` long."""
         rows = with_sort_position(with_cohort(frame), ["cohort", *keys], "row_id")
-        distinct = rows.groupBy("cohort", "features").agg(
+        axes = [f"x{position}" for position in range(width)]
+        merged = rows.groupBy("cohort", *unpack("features", axes)).agg(
             F.min("row_id").alias("point_id"),
             F.count("*").alias("weight"),
             F.min(keyed_hash(keys, "point")).alias("key_hash"),
-            F.expr(f"collect_set(row_id % {_SALTS}) AS salts"),
+            F.max(F.size("features")).alias("width"),
         )
-        energy = F.expr("weight * aggregate(features, 0D, (total, x) -> total + x * x)")
-        distinct = materialize(distinct.withColumn("energy", energy))
-        totals = distinct.groupBy("cohort").agg(
-            *map(F.expr, ["sum(weight)", "count(*)", "sum(energy)", "max(size(features))"])
-        )
-        cohorts, *columns, widths = collect_bounded(totals, MAX_COHORTS, "cohorts").to_pydict().values()
-        return cls(rows, keys, distinct, *(dict(zip(cohorts, c)) for c in columns), max(widths, default=1))
+        energy = F.expr(f"weight * ({' + '.join(f'{x} * {x}' for x in axes)})")
+        distinct = materialize(merged.withColumns({"features": F.array(*axes), "energy": energy}).drop(*axes))
+
+        totals = ["sum(weight)", "count(*)", "sum(energy)", "max(weight)", "max(width)"]
+        totals = collect_bounded(distinct.groupBy("cohort").agg(*map(F.expr, totals)), MAX_COHORTS, "cohorts")
+        cohorts, *sums, heaviest, widths = totals.to_pydict().values()
+        if any(found != width for found in widths):
+            raise ValueError(f"Expected vectors of {width} features, found {max(widths)}.")
+        hot_hashes = []
+        if max(heaviest, default=0) >= _HOT_WEIGHT:
+            hot = distinct.where(F.col("weight") >= _HOT_WEIGHT).sort(F.desc("weight")).limit(_MAX_HOT_POINTS)
+            hot_hashes = [value for [value] in hot.select(_vector_hash()).collect()]
+        return cls(rows, keys, distinct, *(dict(zip(cohorts, column)) for column in sums), width, hot_hashes)
 
     @property
     def points(self) -> DataFrame:
@@ -76,14 +87,16 @@ class PointSet:
         return self.distinct.select("cohort", "point_id", "weight", "features")
 
     def attach(self, per_point: DataFrame) -> DataFrame:
-        """Give every row the columns that ``per_point`` holds for its ``point_id``.
-
-        The join is salted. Each point is repeated only for the salts that its rows really have.
-        """
-        salted = self.distinct.select("cohort", "features", "point_id", F.explode("salts").alias("_salt"))
-        described = salted.join(per_point.hint("merge"), "point_id").hint("merge")
-        rows = self.rows.withColumn("_salt", F.expr(f"row_id % {_SALTS}"))
-        return rows.join(described, ["_salt", "cohort", "features"]).drop("_salt")
+        """Give every row the columns that ``per_point`` holds for its ``point_id``. Hot points are salted."""
+        last_salt = F.when(F.col("_hash").isin(self.hot_hashes), _SALTS - 1).otherwise(0).cast("bigint")
+        points = self.distinct.select("cohort", "point_id", F.col("features").alias("_vector"), _vector_hash())
+        points = points.join(per_point.hint("merge"), "point_id")
+        points = points.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        rows = self.rows.select("*", _vector_hash()).withColumn("_salt", F.col("row_id") % (last_salt + 1))
+        # Written as an equality, the vectors would become a join key, which is much slower than their hash.
+        same_vector = F.col("features").between(F.col("_vector"), F.col("_vector"))
+        matched = rows.join(points.hint("merge"), ["_hash", "_salt", "cohort"]).where(same_vector)
+        return matched.drop("_hash", "_salt", "_vector")
 
     def with_keys_of(self, frame: DataFrame, row_id: str, prefix: str) -> DataFrame:
         """Translate a column of row or point ids into the key columns, named with ``prefix``."""
@@ -104,3 +117,7 @@ class PointSet:
         chances = self.distinct.withColumn("chance", F.least(shares * (size / 3), F.lit(1.0)))
         sampled = chances.where(keyed_uniform(["key_hash"], "coreset", seed) < F.col("chance"))
         return sampled.selectExpr("cohort", "point_id", "weight / chance AS weight", "features")
+
+
+def _vector_hash() -> Column:
+    return F.xxhash64("features").alias("_hash")

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.execution import materialize, task_count
+from gapscope.execution import collect_bounded, materialize, task_count
 from gapscope.functions.randomness import DEFAULT_SEED, keyed_hash, keyed_normal, keyed_uniform
 from gapscope.functions.vectors import lookup
-from gapscope.operators.labels import class_sizes
+from gapscope.operators.labels import MAX_CLASSES
 from gapscope.operators.ranking import order_statistic, with_row_index
 
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.15
 NOISE_SD = 0.15
 
+_DRAW_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class Split:
@@ -72,17 +76,29 @@ def split_by_label(
 ) -> Split:
     """Split labelled rows at random so that every label meets its test quota exactly.
 
-    A label's test rows are those up to its quota-th smallest draw. Only that one draw is searched for,
-    so the rows themselves are never shuffled. They are scanned several times: pass a materialized frame.
+    A label's test rows are those up to its quota-th smallest draw. A histogram of the draws shows which
+    bucket holds that one, and only that bucket is searched, so the rows themselves are never shuffled.
+    They are scanned twice here: pass a materialized frame.
     """
-    sizes = class_sizes(frame, label)
+    draw = keyed_uniform(keys, "stratified split", seed).alias("_draw")
+    drawn = frame.select(label, *keys, draw).withColumn("_bucket", F.expr(f"int(_draw * {_DRAW_BUCKETS})"))
+    counts = collect_bounded(drawn.groupBy(label, "_bucket").count(), MAX_CLASSES * _DRAW_BUCKETS, "buckets")
+    histograms = defaultdict(lambda: np.zeros(_DRAW_BUCKETS, int))
+    for name, bucket, n_rows in zip(*counts.to_pydict().values()):
+        histograms[name][bucket] = n_rows
+    sizes = {name: int(histogram.sum()) for name, histogram in histograms.items()}
     quotas = held_out_quotas(sizes, test_share)
-    drawn = frame.withColumn("_draw", keyed_uniform(keys, "stratified split", seed))
-    one_cut_per_class = materialize(order_statistic(drawn, [label], ["_draw", *keys], lookup(quotas, label)))
-    side = F.when(F.struct("_draw", *keys) <= F.col("cut"), "test").otherwise("train")
-    rows = drawn.join(F.broadcast(one_cut_per_class), label, "left")
-    train_sizes = {name: size - quotas[name] for name, size in sizes.items()}
-    return Split(rows.select(*frame.columns, side.alias("split_name")), train_sizes, quotas)
+
+    buckets = {name: int(histograms[name].cumsum().searchsorted(quota)) for name, quota in quotas.items() if quota}
+    ranks = {name: quotas[name] - int(histograms[name][:bucket].sum()) for name, bucket in buckets.items()}
+    borderline = materialize(drawn.where(F.col("_bucket") == lookup(buckets, label)))
+    cuts = order_statistic(borderline, [label], ["_draw", *keys], lookup(ranks, label))
+    is_test = F.lit(False)
+    for name, cut in cuts.collect():
+        last_test_row = F.struct(*map(F.lit, cut)).cast(cuts.schema["cut"].dataType)
+        is_test |= (F.col(label) == name) & (F.struct(draw, *keys) <= last_test_row)
+    rows = frame.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
+    return Split(rows, {name: size - quotas[name] for name, size in sizes.items()}, quotas)
 
 
 def split_by_row(

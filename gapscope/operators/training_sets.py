@@ -13,7 +13,7 @@ from gapscope.execution import materialize
 from gapscope.functions.randomness import DEFAULT_SEED
 from gapscope.functions.vectors import array_of, unpack
 from gapscope.operators.ranking import with_row_index
-from gapscope.operators.sampling import NOISE_SD, bootstrap, jitter, split_by_label
+from gapscope.operators.sampling import NOISE_SD, Split, bootstrap, jitter, split_by_label
 from gapscope.operators.scaling import Scaler
 from gapscope.sources.storage import Folder
 
@@ -44,8 +44,15 @@ class TrainingSet:
         """Checkpoint and count prepared rows."""
         rows = materialize(rows)
         counts = rows.groupBy("split_name", "risk_label").count().collect()
-        train, test = ({label: n for name, label, n in counts if name == side} for side in ("train", "test"))
-        return cls(rows, keys, scaler, sorted(train | test), sorted(train), sum(train.values()), sum(test.values()))
+        sizes = ({label: n for name, label, n in counts if name == side} for side in ("train", "test"))
+        return cls.of_split(Split(rows, *sizes), keys, scaler)
+
+    @classmethod
+    def of_split(cls, split: Split, keys: Sequence[str], scaler: Scaler) -> TrainingSet:
+        """Take prepared rows that are already counted and cheap to read again."""
+        train, test = split.train_sizes, split.test_sizes
+        trained = sorted(label for label, n_rows in train.items() if n_rows)
+        return cls(split.rows, keys, scaler, sorted(train | test), trained, sum(train.values()), sum(test.values()))
 
     @classmethod
     def load(cls, folder: Folder) -> TrainingSet | None:
@@ -90,7 +97,7 @@ def split_then_scale(
     split = split_by_label(materialize(labelled.select(*keys, "risk_label", *features)), keys, seed=seed)
     scaler = Scaler.fit(split.rows.where("split_name = 'train'"), features)
     rows = split.rows.select(*keys, "risk_label", "split_name", scaler.vector().alias("features"))
-    return TrainingSet.of(rows if scaler.n_rows else rows.limit(0), keys, scaler)
+    return TrainingSet.of_split(replace(split, rows=rows if scaler.n_rows else rows.limit(0)), keys, scaler)
 
 
 def augment_then_split(
@@ -109,7 +116,8 @@ def augment_then_split(
     labelled = usable.dropna(subset="risk_label").select(*keys, "risk_label", scaler.vector().alias("features"))
     draws = bootstrap(labelled, keys, draws_per_row * labelled.count(), seed)
     split = split_by_label(materialize(draws), SAMPLE_KEY, seed=seed)
-    return TrainingSet.of(jitter(split.rows, SAMPLE_KEY, len(features), noise_sd, seed), SAMPLE_KEY, scaler)
+    noisy = materialize(jitter(split.rows, SAMPLE_KEY, len(features), noise_sd, seed))
+    return TrainingSet.of_split(replace(split, rows=noisy), SAMPLE_KEY, scaler)
 
 
 def split_then_augment(

@@ -11,15 +11,18 @@ from gapscope.operators.features import is_usable, with_measures
 from gapscope.operators.ranking import top_rows
 from gapscope.plans.inputs import current_nodes, history
 from gapscope.sources.storage import Folder
-from gapscope.sources.tables import read_table
+from gapscope.sources.tables import read_nodes, read_table
 
 
-def node_risk_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def node_risk_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Report this week's gap, availability measures and risk label for every fulfilment node.
 
-    Writes the table ``node_risk_report``.
+    Reads ``fulfilment_nodes.<file_format>`` and writes the table ``node_risk_report``.
     """
-    report = current_nodes(spark, data_dir).select("node", "gap_pct", *MEASURES, "risk_label")
+    nodes = read_nodes(spark, f"{data_dir}/fulfilment_nodes.{file_format}", file_format)
+    report = with_measures(nodes).select("node", "gap_pct", *MEASURES, "risk_label")
     return Folder.for_output(spark, output_dir).write_table("node_risk_report", report)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,15 @@ from gapscope.models.boosting import SoftmaxBoosting
 from gapscope.models.mllib import BoostedTrees, LogisticRegression, RandomForest
 from gapscope.models.network import EARLY_STOP_NETWORK, STEP_DECAY_NETWORK
 from gapscope.models.risk_model import PREDICTION_COLUMNS, RiskModel, without_predictions
+from gapscope.models.stages import AvailabilityMeasures, NoTrainingRows, RiskClassifier
 from gapscope.models.training import Run, Trainer, compare_classifiers, train_and_record
 from gapscope.operators.features import incomplete_rows, is_usable, with_measures
 from gapscope.operators.labels import class_sizes, encode_label, order_classes
 from gapscope.operators.leaderboards import gain_importance
 from gapscope.operators.sampling import split_by_row
 from gapscope.operators.scaling import Scaler
-from gapscope.operators.training_sets import TrainingSet, augment_then_split, scale_without_split
+from gapscope.operators.snapshots import weekly_snapshots
+from gapscope.operators.training_sets import TrainingSet, augment_then_split, scale_without_split, split_then_augment
 from gapscope.plans.inputs import HISTORY_ORDER, TRAINABLE, current_nodes, labelled_history, split_history
 from gapscope.sources.storage import Folder
 from gapscope.sources.tables import read_table
@@ -121,10 +124,11 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str, output_dir:
     Saves it in the folder ``model``.
     """
     data = scale_without_split(labelled_history(spark, data_dir), HISTORY_ORDER)
-    rows = []
+    regression, rows = LogisticRegression(), []
     if len(data.trained_classes) > 1:
-        scorer = _save_logistic_model(data, Folder.for_output(spark, output_dir).child("model")).scorer
-        objective = LogisticRegression().objective(scorer, data)
+        scorer = regression.fit(data).scorer
+        RiskModel(data.scaler, data.trained_classes, scorer).save(Folder.for_output(spark, output_dir).child("model"))
+        objective = regression.objective(scorer, data)
         rows = [
             (label, term, weight, data.n_train, objective)
             for label, weights, intercept in zip(data.trained_classes, scorer.weights, scorer.intercepts)
@@ -136,20 +140,23 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str, output_dir:
 def model_save_reload_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the logistic model on the history, save it, and score this week's raw nodes with a loaded copy.
 
-    Writes ``model`` and ``scored_nodes``, and fails if the copy predicts differently from the original.
+    Writes the Spark ML pipeline ``model`` and the table ``scored_nodes``, and fails if the copy predicts
+    differently from the original.
     """
     output = Folder.for_output(spark, output_dir)
     nodes = read_table(spark, data_dir, "fulfilment_nodes")
-    data = scale_without_split(labelled_history(spark, data_dir), HISTORY_ORDER)
-    if data.n_train:
-        original = _save_logistic_model(data, output.child("model"))
+    stages = Pipeline(stages=[AvailabilityMeasures(), RiskClassifier(LogisticRegression(), HISTORY_ORDER)])
+    try:
+        original = stages.fit(weekly_snapshots(read_table(spark, data_dir, "node_reports")))
+    except NoTrainingRows:
+        scored = without_predictions(with_measures(nodes))
+    else:
+        original.write().overwrite().save(output.claim("model"))
         expected = original.transform(nodes).select(*nodes.columns, F.col("probability").alias("expected"))
-        scored = RiskModel.load(output.child("model")).transform(expected)
+        scored = PipelineModel.load(output.location("model")).transform(expected)
         if not scored.where("NOT probability <=> expected").isEmpty():
             raise RuntimeError(f"The model in {output.location('model')} differs from the one that was saved.")
-    else:
-        scored = without_predictions(nodes)
-    report = with_measures(scored).select("node", is_usable().alias("is_scored"), "risk_label", *PREDICTION_COLUMNS)
+    report = scored.select("node", is_usable().alias("is_scored"), "risk_label", *PREDICTION_COLUMNS)
     return output.write_table("scored_nodes", report)
 
 
@@ -179,6 +186,16 @@ def augmented_classifier_comparison(spark: SparkSession, data_dir: str, output_d
     return compare_classifiers(COMPARED_TRAINERS, data, Folder.for_output(spark, output_dir))
 
 
+def leak_free_classifier_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the five classifiers on real nodes that neither the scaling nor the augmentation has seen.
+
+    The augmented comparison tests on noisy copies of its own training nodes. These accuracies instead tell
+    how a model does on a new node.
+    """
+    data = split_then_augment(current_nodes(spark, data_dir).where(is_usable(TRAINABLE)), NODE_KEY)
+    return compare_classifiers(COMPARED_TRAINERS, data, Folder.for_output(spark, output_dir))
+
+
 def history_classifier_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train all six classifiers on the weekly snapshots, and rank them on the same held-out rows.
 
@@ -206,9 +223,3 @@ def _kept_split(spark: SparkSession, data_dir: str, output: Folder) -> TrainingS
         data = split_history(spark, data_dir)
         data.save(folder)
     return data
-
-
-def _save_logistic_model(data: TrainingSet, folder: Folder) -> RiskModel:
-    model = RiskModel(data.scaler, data.trained_classes, LogisticRegression().fit(data).scorer)
-    model.save(folder)
-    return model

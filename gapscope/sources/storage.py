@@ -7,7 +7,9 @@ import uuid
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,7 +19,10 @@ from gapscope.session import shared_folder
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of named tables, which Spark writes, and of small JSON documents such as models."""
+    """A folder of named tables, which Spark writes, and of small JSON documents such as models.
+
+    Writing a name again replaces what was written under it. Entries of any other origin are never touched.
+    """
 
     spark: SparkSession
     path: str
@@ -40,9 +45,24 @@ class Folder:
         file_system, path = self._resolve(name)
         return file_system.exists(path)
 
+    def claim(self, name: str) -> str:
+        """Note that an entry is one of our outputs, and return its path. Fails if something else has the name."""
+        file_system, marker = self._resolve(f"_outputs/{name}")
+        if not file_system.exists(marker):
+            if self.exists(name):
+                raise FileExistsError(f"{self.location(name)} was not written by gapscope and will not be replaced.")
+            file_system.mkdirs(marker)
+        return self.location(name)
+
+    def holds(self, frame: DataFrame) -> bool:
+        """Whether ``frame`` is read from files in this folder, and from no others."""
+        file_system, path = self._resolve("")
+        prefix, files = f"{file_system.makeQualified(path).toUri().getRawPath()}/", frame.inputFiles()
+        return bool(files) and all(urlsplit(file).path.startswith(prefix) for file in files)
+
     def write_table(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table in place of an earlier one of that name, and return it as stored."""
-        frame.write.save(self.location(name), format=file_format, mode="overwrite")
+        frame.write.save(self.claim(name), format=file_format, mode="overwrite")
         return self.spark.read.load(self.location(name), format=file_format, schema=frame.schema)
 
     def write_tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
@@ -56,7 +76,7 @@ class Folder:
         Rebalancing spreads a large partition over many tasks and keeps a small one in one file.
         """
         writer = frame.hint("rebalance", by).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.location(name), format=file_format, mode="overwrite", partitionBy=by)
+        writer.save(self.claim(name), format=file_format, mode="overwrite", partitionBy=by)
 
     def read_table(self, name: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
         """Read a table with a declared schema. One that was never written is empty."""
@@ -68,16 +88,16 @@ class Folder:
 
     def write_document(self, name: str, document: dict[str, Any]) -> None:
         """Write a JSON document under a draft name and then rename it, so that no reader sees half of it."""
+        self.claim(name)
         file_system, draft = self._resolve(f"_draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft)
         try:
             stream.write(json.dumps(document, default=lambda array: array.tolist()).encode())
         finally:
             stream.close()
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        options = self.spark.sparkContext._gateway.new_array(self._hadoop_class("Options").Rename, 1)
+        options[0] = self._hadoop_class("Options").Rename.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(draft, self._resolve(name)[1], options)
 
     def read_document(self, name: str) -> dict[str, Any] | None:
@@ -98,6 +118,9 @@ class Folder:
             raise FileNotFoundError(self.location(name))
         return document
 
-    def _resolve(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location(name))
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _resolve(self, name: str) -> tuple[JavaObject, JavaObject]:
+        path = self._hadoop_class("Path")(self.location(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

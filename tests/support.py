@@ -94,7 +94,7 @@ def vector_frame(spark, vectors, **columns):
 
 
 def point_set(spark, vectors, **columns):
-    return PointSet.of(vector_frame(spark, vectors, **columns), ["key"])
+    return PointSet.of(vector_frame(spark, vectors, **columns), ["key"], len(vectors[0]))
 
 
 def statement_of(job_name):

@@ -92,6 +92,11 @@ def test_the_command_line_runs_a_job_with_its_settings(spark, small_dir, tmp_pat
     assert set(stored_frame(tmp_path, "result").gap_rank) == {1, 2}
 
 
+def test_the_command_line_stores_a_result_only_once(spark, small_dir, tmp_path):
+    cli.main(["node_risk_report", "--input", small_dir, "--output", f"{tmp_path}/this week"])
+    assert {path.parent.name for path in data_files(tmp_path)} == {"node_risk_report"}
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
