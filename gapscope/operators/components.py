@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gapscope.execution import materialize, materialize_step
 from gapscope.functions.randomness import keyed_hash
+from gapscope.operators.joins import join_lookup
 
 # Most edges that the last step may resolve in a single task.
 FINAL_EDGES = 4_000_000
@@ -25,22 +24,19 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     """
     edges = materialize(_simple(edges))
     n_edges, contractions = edges.count(), []
-    for step in count():
-        if n_edges <= final_edges:
-            break
+    while n_edges > final_edges:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (point_id, neighbour)")
-        priority = keyed_hash(["neighbour"], "contraction", step)
+        priority = keyed_hash(["neighbour"], "contraction", seed=len(contractions))
         merged, _ = materialize_step(ends.groupBy("point_id").agg(F.min_by("neighbour", priority).alias("to")))
         contractions.append(merged)
-        renamed = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
+        renamed = join_lookup(join_lookup(edges, merged.toDF("a", "new_a"), ["a"]), merged.toDF("b", "new_b"), ["b"])
         edges, n_edges = materialize_step(_simple(renamed.selectExpr("new_a AS a", "new_b AS b")))
 
     labels = edges.groupBy().applyInArrow(_label_vertices, "point_id bigint, component bigint")
     for merged in reversed(contractions):
-        inherited = merged.join(labels.toDF("to", "component"), "to", "left")
-        labels = inherited.selectExpr("point_id", "coalesce(component, `to`) AS component")
-        labels, _ = materialize_step(_named_by_least(labels))
-    return labels if contractions else materialize(labels)
+        inherited = join_lookup(merged, labels.toDF("to", "component"), ["to"], "left")
+        labels, _ = materialize_step(inherited.selectExpr("point_id", "coalesce(component, `to`) AS component"))
+    return materialize(_named_by_least(labels) if contractions else labels)
 
 
 def least_connected(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -63,7 +59,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _named_by_least(labels: DataFrame) -> DataFrame:
     least = labels.groupBy("component").agg(F.min("point_id").alias("least"))
-    return labels.join(least, "component").selectExpr("point_id", "least AS component")
+    return join_lookup(labels, least, ["component"]).selectExpr("point_id", "least AS component")
 
 
 def _label_vertices(edges: pa.Table) -> pa.Table:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapscope.execution import materialize
 from gapscope.functions.measures import finite
+from gapscope.operators.joins import join_lookup
 
 PATIENCE = 10
 
@@ -51,9 +52,9 @@ def summarise_runs(epochs: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Give each run its lowest and last losses, its best validation epoch, and whether patience ran out."""
     epochs = materialize(epochs)
     lowest = epochs.groupBy("run_id").agg(F.min("val_loss").alias("lowest"))
-    tied = epochs.join(lowest, "run_id").where(f"val_loss - lowest <= {_LOSS_TIE}")
+    tied = join_lookup(epochs, lowest, ["run_id"]).where(f"val_loss - lowest <= {_LOSS_TIE}")
     best = tied.groupBy("run_id").agg(F.min("epoch_no").alias("best_epoch"))
-    return epochs.join(best, "run_id", "left").groupBy("run_id").agg(
+    return join_lookup(epochs, best, ["run_id"], "left").groupBy("run_id").agg(
         F.expr("count(*) AS epochs_run"),
         F.expr("min(train_loss) AS best_train_loss"),
         F.expr("max_by(train_loss, epoch_no) AS last_train_loss"),

@@ -18,6 +18,7 @@ from gapscope.functions.arrays import positions_by_value, to_matrix
 from gapscope.functions.randomness import DEFAULT_SEED, keyed_uniform
 from gapscope.functions.vectors import lookup
 from gapscope.models.trees import LEAF, Tree, sum_of_trees
+from gapscope.operators.joins import join_lookup
 from gapscope.operators.ranking import order_statistic
 
 ANOMALY, NORMAL = -1, 1
@@ -124,7 +125,7 @@ def flag_anomalies(scored: DataFrame, by: Sequence[str], contamination: float =
     rank = F.expr(f"(n_rows - 1) * {share.numerator} div {share.denominator} + 1")
     cuts = order_statistic(scored, by, ["anomaly_score"], rank)
     flag = f"IF(anomaly_score > cut.anomaly_score, {ANOMALY}, {NORMAL}) AS anomaly_flag"
-    return scored.join(materialize(cuts), list(by)).selectExpr(*scored.columns, flag)
+    return join_lookup(scored, cuts, by).selectExpr(*scored.columns, flag)
 
 
 def flag_anomalies_approx(

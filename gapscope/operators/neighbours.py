@@ -14,6 +14,7 @@ from gapscope.execution import materialize, small_table, task_count
 from gapscope.functions.arrays import to_matrix
 from gapscope.functions.distances import closest_targets, distance_chunks, neighbour_chunks
 from gapscope.functions.randomness import DEFAULT_SEED, keyed_hash
+from gapscope.operators.joins import join_lookup
 from gapscope.operators.points import PointSet
 from gapscope.operators.spatial import CELL_POINTS, Block, CellIndex
 
@@ -50,7 +51,7 @@ def neighbourhoods(points: PointSet, radius: float = 1.5, cell_points: int = CEL
     )
     rows = materialize(points.attach(per_point))
     copies = rows.where("row_id != point_id").groupBy("point_id").agg(F.min("row_id").alias("first_copy"))
-    resolved = rows.join(copies, "point_id", "left").selectExpr(
+    resolved = join_lookup(rows, copies, ["point_id"], "left").selectExpr(
         *points.rows.columns,
         "IF(row_id = point_id, coalesce(first_copy, nearest.other_id), point_id) AS nearest_id",
         "IF(first_copy IS NULL, nearest.distance, 0D) AS nearest_distance",

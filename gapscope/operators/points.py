@@ -5,23 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.columns import FEATURES
 from gapscope.execution import collect_bounded, materialize
 from gapscope.functions.randomness import keyed_hash, keyed_uniform
 from gapscope.functions.vectors import lookup, unpack
+from gapscope.operators.joins import join_lookup
 from gapscope.operators.ranking import with_sort_position
 
 # Most populations that are clustered side by side; the application holds a few parameters for each.
 MAX_COHORTS = 64
 
-# The rows of the heaviest points, from this weight on, are spread over several join keys.
-_HOT_WEIGHT = 10_000
-_MAX_HOT_POINTS = 1000
-_SALTS = 1024
-
 
 def with_cohort(frame: DataFrame) -> DataFrame:
     """Put all rows into cohort 0, unless they already have an integer ``cohort``.
@@ -54,7 +50,6 @@ class PointSet:
     n_points: dict[int, int]
     energy: dict[int, float]
     width: int
-    hot_hashes: Sequence[int]
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], width: int = len(FEATURES)) -> PointSet:
@@ -70,16 +65,12 @@ class PointSet:
         energy = F.expr(f"weight * ({' + '.join(f'{x} * {x}' for x in axes)})")
         distinct = materialize(merged.withColumns({"features": F.array(*axes), "energy": energy}).drop(*axes))
 
-        totals = ["sum(weight)", "count(*)", "sum(energy)", "max(weight)", "max(width)"]
+        totals = ["sum(weight)", "count(*)", "sum(energy)", "max(width)"]
         totals = collect_bounded(distinct.groupBy("cohort").agg(*map(F.expr, totals)), MAX_COHORTS, "cohorts")
-        cohorts, *sums, heaviest, widths = totals.to_pydict().values()
+        cohorts, *sums, widths = totals.to_pydict().values()
         if any(found != width for found in widths):
             raise ValueError(f"Expected vectors of {width} features, found {max(widths)}.")
-        hot_hashes = []
-        if max(heaviest, default=0) >= _HOT_WEIGHT:
-            hot = distinct.where(F.col("weight") >= _HOT_WEIGHT).sort(F.desc("weight")).limit(_MAX_HOT_POINTS)
-            hot_hashes = [value for [value] in hot.select(_vector_hash()).collect()]
-        return cls(rows, keys, distinct, *(dict(zip(cohorts, column)) for column in sums), width, hot_hashes)
+        return cls(rows, keys, distinct, *(dict(zip(cohorts, column)) for column in sums), width)
 
     @property
     def points(self) -> DataFrame:
@@ -87,21 +78,18 @@ class PointSet:
         return self.distinct.select("cohort", "point_id", "weight", "features")
 
     def attach(self, per_point: DataFrame) -> DataFrame:
-        """Give every row the columns that ``per_point`` holds for its ``point_id``. Hot points are salted."""
-        last_salt = F.when(F.col("_hash").isin(self.hot_hashes), _SALTS - 1).otherwise(0).cast("bigint")
-        points = self.distinct.select("cohort", "point_id", F.col("features").alias("_vector"), _vector_hash())
-        points = points.join(per_point.hint("merge"), "point_id")
-        points = points.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        rows = self.rows.select("*", _vector_hash()).withColumn("_salt", F.col("row_id") % (last_salt + 1))
+        """Give every row the columns that ``per_point`` holds for its ``point_id``."""
+        vector_hash = "xxhash64(features) AS _hash"
+        points = self.distinct.selectExpr(vector_hash, "cohort", "point_id", "features AS _vector")
+        described = points.join(per_point.hint("merge"), "point_id")
+        matched = join_lookup(self.rows.selectExpr("*", vector_hash), described, ["_hash", "cohort"])
         # Written as an equality, the vectors would become a join key, which is much slower than their hash.
-        same_vector = F.col("features").between(F.col("_vector"), F.col("_vector"))
-        matched = rows.join(points.hint("merge"), ["_hash", "_salt", "cohort"]).where(same_vector)
-        return matched.drop("_hash", "_salt", "_vector")
+        return matched.where("features BETWEEN _vector AND _vector").drop("_hash", "_vector")
 
     def with_keys_of(self, frame: DataFrame, row_id: str, prefix: str) -> DataFrame:
         """Translate a column of row or point ids into the key columns, named with ``prefix``."""
         names = self.rows.selectExpr(f"row_id AS {row_id}", *(f"{key} AS {prefix}{key}" for key in self.keys))
-        return frame.join(names, row_id, "left").drop(row_id)
+        return join_lookup(frame, names, [row_id], "left").drop(row_id)
 
     def coreset(self, size: int, seed: int) -> DataFrame:
         """Sample at most about ``size`` points per cohort, reweighted to stand for all rows.
@@ -117,7 +105,3 @@ class PointSet:
         chances = self.distinct.withColumn("chance", F.least(shares * (size / 3), F.lit(1.0)))
         sampled = chances.where(keyed_uniform(["key_hash"], "coreset", seed) < F.col("chance"))
         return sampled.selectExpr("cohort", "point_id", "weight / chance AS weight", "features")
-
-
-def _vector_hash() -> Column:
-    return F.xxhash64("features").alias("_hash")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscope.execution import materialize, small_table
+from gapscope.operators.joins import join_lookup
 
 # Most candidates of one group that a single task may sort.
 SORTABLE_ROWS = 20_000
@@ -54,7 +55,7 @@ def with_row_index(
     numbered = numbered.withColumn(name, F.expr(f"{name} + _shift"))
     if within:
         firsts = numbered.groupBy(*within).agg(F.min(name).alias("_first"))
-        numbered = numbered.join(firsts, list(within)).withColumn(name, F.expr(f"{name} - _first"))
+        numbered = join_lookup(numbered, firsts, within).withColumn(name, F.expr(f"{name} - _first"))
     return numbered.select(*frame.columns, name)
 
 
@@ -76,7 +77,7 @@ def order_statistic(
     ranges = frame.groupBy(*by).agg(*extent).withColumn("_rank", rank.cast("bigint"))
     while True:
         ranges = materialize(ranges)
-        candidates = frame.join(ranges, list(by)).where(f"{value} BETWEEN _low AND _high")
+        candidates = join_lookup(frame, ranges, by).where(f"{value} BETWEEN _low AND _high")
         if ranges.where(f"n_rows > {sortable_rows} AND _low < _high").isEmpty():
             break
         bucket = F.expr(f"width_bucket({value}, _low, _high, {_HISTOGRAM_BUCKETS}) AS _bucket")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gapscope.columns import FEATURES
 from gapscope.functions.vectors import array_of, double_sql
+from gapscope.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def standardize_within(frame: DataFrame, by: Sequence[str], columns: Sequence[st
     scaled = array_of(
         f"IF(_sds[{i}] = 0, 0D, ({name} - _means[{i}]) / _sds[{i}])" for i, name in enumerate(columns)
     )
-    return frame.join(statistics, list(by)).withColumn("features", scaled).drop("_means", "_sds")
+    return join_lookup(frame, statistics, by).withColumn("features", scaled).drop("_means", "_sds")
 
 
 def _statistics(columns: Sequence[str]) -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapscope.columns import NODE_KEY, SNAPSHOT_KEY
 from gapscope.operators import isolation
+from gapscope.operators.joins import join_lookup
 from gapscope.operators.points import with_cohort
 from gapscope.operators.scaling import Scaler
 from gapscope.plans.inputs import scaled_history, scaled_nodes, usable_history
@@ -44,7 +45,7 @@ def saved_isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = isolation.flag_anomalies(scored.select(*SNAPSHOT_KEY, "anomaly_score"), ["week_start"])
     anomalous = flagged.where(F.col("anomaly_flag") == isolation.ANOMALY)
     counts = anomalous.groupBy("week_start").agg(F.count("*").alias("n_anomalies"))
-    return anomalous.join(counts, "week_start").select(*SNAPSHOT_KEY, "anomaly_score", "n_anomalies")
+    return join_lookup(anomalous, counts, ["week_start"]).select(*SNAPSHOT_KEY, "anomaly_score", "n_anomalies")
 
 
 def _fit_and_score(rows: DataFrame, scaler: Scaler, keys: tuple[str, ...]) -> DataFrame:

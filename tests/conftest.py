@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from gapscope.operators import joins
 from gapscope.session import build_session
 
 
@@ -23,8 +24,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keep tiny shuffles in several partitions and tiny joins shuffled, as they would be on a cluster."""
+def as_if_large(spark, monkeypatch):
+    """Keep tiny shuffles in several partitions, and tiny joins shuffled and salted, as on large inputs."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(joins, "SALT_ROWS", 20)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

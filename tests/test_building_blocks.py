@@ -1,4 +1,4 @@
-"""Distributed ranks, order statistics, passes and connected components."""
+"""Salted joins, distributed ranks, order statistics, passes and connected components."""
 
 import numpy as np
 import pytest
@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 from gapscope.execution import small_table
 from gapscope.operators import passes
 from gapscope.operators.components import connected_components
+from gapscope.operators.joins import join_lookup
 from gapscope.operators.ranking import order_statistic, with_row_index
 from tests.support import local
 
-pytestmark = pytest.mark.usefixtures("uncoalesced")
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    frame = spark.range(500).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 > 0 THEN id % 40 END AS key")
+    lookup = spark.range(30).selectExpr("id AS key", "id * id AS square")
+    salted = join_lookup(frame, lookup, ["key"], how)
+    assert salted.sort("id").collect() == frame.join(lookup, "key", how).sort("id").collect()
+    placed = local(salted.withColumn("task", F.spark_partition_id()))
+    assert placed.task[placed.key == 7].nunique() > 1
 
 
 def test_rows_are_numbered_in_code_point_order(spark):

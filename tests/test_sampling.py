@@ -50,7 +50,7 @@ def test_quotas_follow_the_largest_remainders(sizes, quotas):
     assert held_out_quotas(sizes) == quotas
 
 
-def test_draws_ignore_the_layout_of_the_input(spark, uncoalesced):
+def test_draws_ignore_the_layout_of_the_input(spark, as_if_large):
     rows = spark.range(600).selectExpr("id", "IF(id % 3 = 0, 'HIGH', 'LOW') AS risk_label")
     layouts = [rows.coalesce(1), rows.sort("id", ascending=False).repartition(7)]
     for draw in (lambda frame: bootstrap(frame, ["id"], 500), lambda frame: split_by_label(frame, ["id"]).rows):
