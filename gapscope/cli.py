@@ -69,7 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for everything that the job writes")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")

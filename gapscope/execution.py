@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -30,17 +29,10 @@ def materialize_step(frame: DataFrame) -> tuple[DataFrame, int]:
     A checkpoint inherits its plan's size estimate, which every join multiplies. Caching first replaces
     the estimate with the measured size, so that it cannot compound from step to step.
     """
-    with cached(frame):
-        n_rows = frame.count()
-        return materialize(frame.select("*")), n_rows
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the executors' caches for the length of a ``with`` block."""
     frame.persist()
     try:
-        yield frame
+        n_rows = frame.count()
+        return materialize(frame.select("*")), n_rows
     finally:
         frame.unpersist()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from fractions import Fraction
 from functools import partial
 from typing import Any, Protocol
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from gapscope.execution import concurrently, small_table
 from gapscope.models.risk_model import PREDICTION_COLUMNS, RiskModel, without_predictions
 from gapscope.models.scorers import Scorer
-from gapscope.operators.leaderboards import rank_models
 from gapscope.operators.metrics import class_report, confusion_counts
 from gapscope.operators.training_sets import TrainingSet
 from gapscope.sources.storage import Folder
@@ -65,17 +65,12 @@ def train_and_record(trainer: Trainer, data: TrainingSet, folder: Folder) -> Run
 
     fit = trainer.fit(data)
     model = RiskModel(data.scaler, data.trained_classes, fit.scorer)
-
-    def evaluate() -> int:
-        predicted = model.predict(data.side("test")).select(*data.keys, "risk_label", *PREDICTION_COLUMNS)
-        counts = confusion_counts(folder.write_table("test_predictions", predicted), [], "risk_label", "predicted_label")
-        cells = counts.collect()
-        confusion = small_table(folder.spark, cells, counts.schema).withColumn("class_names", F.lit(data.class_names))
-        folder.write_table("class_report", class_report(confusion, []))
-        return sum(cell.n_rows for cell in cells if cell.true_label == cell.predicted_label)
-
-    writes = [partial(folder.write_table, name, table) for name, table in fit.tables.items()]
-    n_correct, *_ = concurrently(folder.spark, evaluate, partial(model.save, folder.child("model")), *writes)
+    n_correct, *_ = concurrently(
+        folder.spark,
+        partial(_evaluate, model, data, folder),
+        partial(model.save, folder.child("model")),
+        partial(folder.write_tables, **fit.tables),
+    )
     record.update(fit.facts)
     if data.n_test:
         record.update(n_correct=n_correct, accuracy=n_correct / data.n_test)
@@ -101,11 +96,24 @@ def compare_classifiers(
 
 def write_leaderboard(records: Sequence[Mapping[str, Any]], folder: Folder) -> DataFrame:
     """Rank recorded runs by test accuracy; the first one listed wins a tie."""
-    fields = ("model_name", "n_train", "n_test", "n_correct", "accuracy")
-    scores = small_table(
-        folder.spark,
-        [(position, *(record[name] for name in fields)) for position, record in enumerate(records)],
-        "position int, model_name string, n_train bigint, n_samples bigint, n_correct bigint, accuracy double",
-    )
-    board = rank_models(scores, [], ["position"]).withColumnRenamed("n_samples", "n_test")
-    return folder.write_table("leaderboard", board.drop("position", "n_correct"))
+    scores = [-1 if run["accuracy"] is None else Fraction(run["n_correct"], run["n_test"]) for run in records]
+    rows = [
+        (
+            *(record[name] for name in ("model_name", "n_train", "n_test", "accuracy")),
+            1 + sum(other > scores[position] for other in scores),
+            position == scores.index(max(scores)),
+        )
+        for position, record in enumerate(records)
+    ]
+    schema = "model_name string, n_train bigint, n_test bigint, accuracy double, model_rank int, is_best boolean"
+    return folder.write_table("leaderboard", small_table(folder.spark, rows, schema))
+
+
+def _evaluate(model: RiskModel, data: TrainingSet, folder: Folder) -> int:
+    """Write the test predictions and their per-class report, and count the correct ones."""
+    predicted = model.predict(data.side("test")).select(*data.keys, "risk_label", *PREDICTION_COLUMNS)
+    counts = confusion_counts(folder.write_table("test_predictions", predicted), [], "risk_label", "predicted_label")
+    cells = counts.collect()
+    confusion = small_table(folder.spark, cells, counts.schema).withColumn("class_names", F.lit(data.class_names))
+    folder.write_table("class_report", class_report(confusion, []))
+    return sum(cell.n_rows for cell in cells if cell.true_label == cell.predicted_label)

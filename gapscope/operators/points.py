@@ -36,11 +36,12 @@ def cohort_sizes(frame: DataFrame) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class PointSet:
-    """Rows with a ``features`` vector, reduced to weighted points.
+    """Rows with a standardised ``features`` vector, reduced to weighted points.
 
     Identical rows become one point, so a large group of copies costs no more than a single row. A point's
     ``point_id`` rises with the smallest key among its rows, which lets operators break ties and name
-    clusters by key while handling only integers.
+    clusters by key while handling only integers. ``n_rows``, ``n_points`` and ``energy``, the summed
+    squared length of the rows, are kept per cohort.
     """
 
     rows: DataFrame

@@ -23,9 +23,10 @@ def top_rows(frame: DataFrame, by: Sequence[str], order_by: Sequence[Column], n:
     """Keep each group's first ``n`` rows, numbered from 1 in column ``name``.
 
     For small ``n`` Spark plans this with a partial ``WindowGroupLimit`` below the shuffle: every input task
-    forwards at most ``n`` rows per group, however large the group is.
+    forwards at most ``n`` rows per group, however large the group is. Leading with a hash of the group lets
+    the sorts compare one integer instead of similar strings.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order_by))
     return frame.withColumn(name, rank).where(f"{name} <= {n}")
 
 

@@ -8,7 +8,7 @@ from tests.support import NOON, node_row, report_row, week
 
 NAN, INF = float("nan"), float("inf")
 
-CODES = ["A", "a", " A", "A ", "", "Ω", "é", "é", "￮", "\U0001f600", "Z" * 300, "it's"]
+CODES = ["A", "a", " A", "A ", "", "Ω", "é", "e\u0301", "\uffee", "\U0001f600", "Z" * 300, "it's"]
 
 ODD_FIGURES = [
     *({"gap_pct": gap} for gap in (0.0, -1.0, 0.1, 70.0, 70.1, 78.0, 78.1, 100.0, 100.1, NAN, INF, -INF, None)),
@@ -62,7 +62,7 @@ def uploads():
     sound = [node_row("A", 1), node_row(" a ", 2), node_row("new", 3), node_row("A", 4, gap_pct=None)]
     files = [
         ("csv", csv_text(nodes())),
-        ("csv", "﻿" + csv_text(sound, "\r\n") + "\r\n\r\n   \r\n" + csv_text(sound)),
+        ("csv", "\ufeff" + csv_text(sound, "\r\n") + "\r\n\r\n   \r\n" + csv_text(sound)),
         ("csv", csv_text([])),
         ("csv", ""),
         ("csv", None),
@@ -96,7 +96,11 @@ def segments():
         "loner": [0, 1, 1, 1],
         "noise": [-1, -1, None],
     }
-    rows = [{"node": code, "scheme": name, "segment_no": no} for name in schemes for code, no in zip(codes, schemes[name])]
+    rows = [
+        {"node": code, "scheme": name, "segment_no": number}
+        for name, numbers in schemes.items()
+        for code, number in zip(codes, numbers)
+    ]
     rows += [{"node": f"copy-{i}", "scheme": "copies", "segment_no": i % 2} for i in range(4)]
     return rows + rows[::9]
 
@@ -155,8 +159,9 @@ def predictions():
 
 
 def losses():
-    entries = [(1, epoch, "train", batch, 32, 1 / epoch + batch) for epoch in range(1, 15) for batch in (1, 2)]
-    entries += [(1, epoch, "val", batch, 10 * batch, max(0.25, 1 / epoch)) for epoch in range(1, 15) for batch in (1, 2)]
+    steps = [(epoch, batch) for epoch in range(1, 15) for batch in (1, 2)]
+    entries = [(1, epoch, "train", batch, 32, 1 / epoch + batch) for epoch, batch in steps]
+    entries += [(1, epoch, "val", batch, 10 * batch, max(0.25, 1 / epoch)) for epoch, batch in steps]
     entries += [
         (1, 2, "train", 1, 32, None),
         (2, 1, "train", 1, 32, NAN),

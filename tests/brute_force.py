@@ -139,5 +139,6 @@ def boosted_logits(vectors, codes, n_trees, depth, rate):
     for _ in range(n_trees):
         chances = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
         for code, chance in enumerate(chances.T):
-            logits[:, code] += grow(np.full(len(codes), True), chance - truth[:, code], 2 * chance * (1 - chance), depth)
+            gradient, curvature = chance - truth[:, code], 2 * chance * (1 - chance)
+            logits[:, code] += grow(np.full(len(codes), True), gradient, curvature, depth)
     return logits

@@ -100,7 +100,7 @@ def point_set(spark, vectors, **columns):
 def statement_of(job_name):
     """The DuckDB statement that restates a job, or None."""
     module = f"{JOBS[job_name].__module__}_sql"
-    return getattr(importlib.import_module(module), job_name.upper(), None) if importlib.util.find_spec(module) else None
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job_name.upper(), None)
 
 
 def run_sql(statement, data_dir):

@@ -25,7 +25,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
 
 
 def test_rows_are_numbered_in_code_point_order(spark):
-    codes = ["b", "B", "a", "", "\U0001f600", "￮", *(f"n{i}" for i in range(200))]
+    codes = ["b", "B", "a", "", "\U0001f600", "\uffee", *(f"n{i}" for i in range(200))]
     frame = small_table(spark, zip(codes), "code string").repartition(5)
     numbered = local(with_row_index(frame, ["code"], "row_no"), "row_no")
     assert numbered.code.tolist() == sorted(codes)

@@ -2,7 +2,6 @@
 
 import json
 
-import numpy as np
 import pytest
 
 from gapscope.columns import FEATURES
@@ -72,7 +71,8 @@ def test_boosted_trees_on_real_nodes(spark, medium_dir, tmp_path):
     correct = nodes.predicted_label == nodes.risk_label
     assert correct[nodes.in_train].mean() >= 0.95 and correct[nodes.in_test].mean() >= 0.85
     assert nodes.label_code.value_counts().index.tolist() == [0, 1, 2]
-    assert len(nodes) + len(stored_frame(tmp_path, "set_aside")) == len(stored_frame(medium_dir, "fulfilment_nodes.parquet"))
+    every_node = stored_frame(medium_dir, "fulfilment_nodes.parquet").node
+    assert sorted([*nodes.node, *stored_frame(tmp_path, "set_aside").node]) == sorted(every_node)
 
 
 def test_training_in_two_sittings_gives_one_curve(spark, small_dir, tmp_path):

@@ -8,12 +8,15 @@ import pytest
 from gapscope.execution import small_table
 from gapscope.functions.arrays import softmax_of
 from gapscope.models.boosting import SoftmaxBoosting
+from gapscope.models.histogram_trees import TreeRules
 from gapscope.models.mllib import BoostedTrees, LogisticRegression, RandomForest
 from gapscope.models.network import EARLY_STOP_NETWORK, STEP_DECAY_NETWORK
+from gapscope.models.optimiser import Optimiser
 from gapscope.models.perceptron import Perceptron
 from gapscope.models.risk_model import RiskModel
 from gapscope.models.scorers import LayerScorer, LinearScorer
 from gapscope.models.training import train_and_record
+from gapscope.operators.passes import Blocks
 from gapscope.operators.scaling import Scaler
 from gapscope.operators.training_sets import TrainingSet
 from gapscope.sources.storage import Folder
@@ -22,10 +25,12 @@ from tests.support import local, stored_frame, vector_frame
 
 CLASSES = ["HIGH", "LOW", "MEDIUM"]
 
+UNSAMPLED = TreeRules(row_share=1, feature_share=1)
+
 QUICK_TRAINERS = [
     RandomForest(n_trees=15),
     LogisticRegression(),
-    SoftmaxBoosting(n_rounds=12),
+    SoftmaxBoosting(n_iterations=12),
     replace(EARLY_STOP_NETWORK, epochs=15),
     replace(STEP_DECAY_NETWORK, epochs=10),
     BoostedTrees(n_iterations=3),
@@ -75,7 +80,8 @@ def test_test_rows_have_no_influence_on_the_fit(spark, trainer):
 def test_huge_logits_give_finite_probabilities(spark):
     weights, bias = [[1e6], [-1e6], [1e6]], [0.0, 0.0, 0.0]
     rows = vector_frame(spark, [[1e9]])
-    for scorer in (LinearScorer(weights, bias), LayerScorer([{"layer_kind": "dense", "weights": weights, "bias": bias}])):
+    layer = {"layer_kind": "dense", "weights": weights, "bias": bias}
+    for scorer in (LinearScorer(weights, bias), LayerScorer([layer])):
         [row] = RiskModel(Scaler.identity(["a"]), CLASSES, scorer).predict(rows).collect()
         assert (row.probability, row.predicted_label) == ([0.5, 0.0, 0.5], "HIGH")
 
@@ -83,7 +89,7 @@ def test_huge_logits_give_finite_probabilities(spark):
 def test_sequential_boosting_equals_the_textbook_algorithm(spark):
     vectors, codes = blobs(500, separation=1.5)
     vectors = vectors.round().clip(-1, 2)
-    trainer = SoftmaxBoosting(n_rounds=4, max_depth=2, learning_rate=0.3, row_share=1, feature_share=1, overlap=1)
+    trainer = SoftmaxBoosting(n_iterations=4, trees=replace(UNSAMPLED, max_depth=2, learning_rate=0.3), overlap=1)
     fit = trainer.fit(training_set(spark, vectors, codes))
     expected = softmax_of(brute_force.boosted_logits(vectors[:400], codes[:400], n_trees=4, depth=2, rate=0.3))
     assert fit.scorer.probabilities(vectors[:400]) == pytest.approx(expected)
@@ -92,7 +98,7 @@ def test_sequential_boosting_equals_the_textbook_algorithm(spark):
 def test_overlapped_boosting_learns_like_the_textbook_algorithm_and_reports_true_losses(spark):
     vectors, codes = blobs(1000, separation=1.5)
     vectors = (2 * vectors).round().clip(-3, 5)
-    fit = SoftmaxBoosting(n_rounds=60, row_share=1, feature_share=1).fit(training_set(spark, vectors, codes))
+    fit = SoftmaxBoosting(n_iterations=60, trees=UNSAMPLED).fit(training_set(spark, vectors, codes))
     curve = local(fit.tables["loss_curve"]).set_index("round_no")
     for n_trees in (1, 31, 60):
         so_far = replace(fit.scorer, trees=fit.scorer.trees[: 3 * n_trees])
@@ -103,6 +109,19 @@ def test_overlapped_boosting_learns_like_the_textbook_algorithm_and_reports_true
     assert curve.train_log_loss[60] == pytest.approx(-np.log(textbook[np.arange(800), codes[:800]]).mean(), rel=0.02)
 
 
+def test_losing_the_cached_blocks_does_not_change_the_boosted_model(spark, monkeypatch):
+    data, trainer = training_set(spark, *blobs(300, separation=1.5)), SoftmaxBoosting(n_iterations=56)
+    undisturbed = trainer.fit(data).tables["loss_curve"].collect()
+    fold = Blocks.fold
+
+    def fold_without_cache(blocks, summarise):
+        spark.catalog.clearCache()
+        return fold(blocks, summarise)
+
+    monkeypatch.setattr(Blocks, "fold", fold_without_cache)
+    assert trainer.fit(data).tables["loss_curve"].collect() == undisturbed
+
+
 @pytest.mark.parametrize("trainer", [EARLY_STOP_NETWORK, STEP_DECAY_NETWORK], ids=lambda trainer: trainer.name)
 def test_network_gradients_match_finite_differences(trainer):
     rng = np.random.default_rng(0)
@@ -123,8 +142,7 @@ def test_network_gradients_match_finite_differences(trainer):
 
 
 def test_every_row_is_in_exactly_one_batch_per_epoch():
-    shard = {"vectors": np.c_[:196].astype(np.float32), "truth": np.ones((196, 1), np.float32)}
-    batches = list(STEP_DECAY_NETWORK._batches(shard, 3, np.random.default_rng(0)))
+    batches = list(Optimiser().batches(np.c_[:196], np.ones((196, 1)), 3, np.random.default_rng(0)))
     assert sorted(np.concatenate([vectors[truth > 0] for vectors, truth in batches])) == list(range(196))
     assert [vectors.shape[:2] for vectors, _ in batches] == [(3, 32), (3, 34)]
 
@@ -141,7 +159,8 @@ def test_early_stopping_restores_the_best_epoch(spark):
 
 def test_a_resumed_network_has_the_losses_of_an_unbroken_one(spark, tmp_path):
     data = training_set(spark, *blobs(3000, separation=1.5))
-    trainer, folder = replace(STEP_DECAY_NETWORK, epochs=15, halve_rate_every=4), Folder(spark, str(tmp_path))
+    optimiser = replace(STEP_DECAY_NETWORK.optimiser, halve_rate_every=4)
+    trainer, folder = replace(STEP_DECAY_NETWORK, epochs=15, optimiser=optimiser), Folder(spark, str(tmp_path))
     unbroken = local(trainer.fit(data).tables["loss_curve"])
     trainer.fit(data, folder, stop_after=10)
     resumed = local(trainer.fit(replace(data, rows=data.rows.repartition(5)), folder).tables["loss_curve"])

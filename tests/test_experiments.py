@@ -60,6 +60,17 @@ def test_a_stopped_comparison_fits_only_the_missing_models(spark, small_dir, tmp
     assert (board.n_test == np.ceil((board.n_train + board.n_test) / 5)).all()
 
 
+def test_the_leak_free_comparison_tests_every_model_on_the_same_real_nodes(spark, small_dir, tmp_path):
+    board = local(classification.leak_free_classifier_comparison(spark, small_dir, tmp_path))
+    n_nodes = run_sql(f"FROM {POINTS} WHERE risk_label IS NOT NULL", small_dir).num_rows
+    n_test = math.ceil(n_nodes / 5)
+    assert set(zip(board.n_train, board.n_test)) == {(50 * (n_nodes - n_test), n_test)}
+    for name, accuracy in zip(board.model_name, board.accuracy):
+        test = stored_frame(tmp_path, f"{name}/test_predictions")
+        assert accuracy == pytest.approx((test.predicted_label == test.risk_label).mean())
+        assert accuracy > test.risk_label.value_counts(normalize=True).max()
+
+
 def test_the_backfill_resumes_and_redoes_single_weeks(spark, medium_dir, tmp_path, monkeypatch):
     reports = stored_rows(medium_dir, "node_reports.parquet")
     kept = [row for row in reports if row["week_start"] in map(week, range(3)) and (row["node"] or "") < "G"]
@@ -69,7 +80,7 @@ def test_the_backfill_resumes_and_redoes_single_weeks(spark, medium_dir, tmp_pat
         return {path for path in data_files(output) if str(week(number)) in path.parent.name}
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, Folder, "write_partitions", lambda folder, name, *rest: name == "results" and folder.exists(name))
+        stop_at(patch, Folder, "write_partitions", lambda folder, name, *_: name == "results" and folder.exists(name))
         experiments.weekly_segmentation_backfill(spark, data_dir, output, weeks_per_wave=2)
     first, second = files_of(0), files_of(1)
     results = local(experiments.weekly_segmentation_backfill(spark, data_dir, output, redo_weeks=[week(1)]))
@@ -81,9 +92,10 @@ def test_the_backfill_resumes_and_redoes_single_weeks(spark, medium_dir, tmp_pat
     points = run_sql(f"SELECT week_start, x FROM {scaled} ORDER BY node", data_dir).to_pandas()
     for row in results.itertuples():
         vectors = np.stack(points.x[points.week_start == row.week_start])
-        dense = brute_force.dbscan(vectors, 1.5, 2)[0]
-        assert (row.n_points, row.dbscan_n_clusters, row.dbscan_n_noise) == (len(vectors), max(dense) + 1, dense.count(-1))
-        assert row.ward_silhouette == pytest.approx(brute_force.silhouettes(vectors, brute_force.ward(vectors, 3)[1]).mean())
+        dense, merged = brute_force.dbscan(vectors, 1.5, 2)[0], brute_force.ward(vectors, 3)[1]
+        assert row.n_points == len(vectors)
+        assert (row.dbscan_n_clusters, row.dbscan_n_noise) == (max(dense) + 1, dense.count(-1))
+        assert row.ward_silhouette == pytest.approx(brute_force.silhouettes(vectors, merged).mean())
         assert row.n_anomalies == math.ceil((len(vectors) - 1) / 10)
 
 
