@@ -66,12 +66,17 @@ class PointSet:
         energy = F.expr(f"weight * ({' + '.join(f'{x} * {x}' for x in axes)})")
         distinct = materialize(merged.withColumns({"features": F.array(*axes), "energy": energy}).drop(*axes))
 
-        totals = ["sum(weight)", "count(*)", "sum(energy)", "max(width)"]
-        totals = collect_bounded(distinct.groupBy("cohort").agg(*map(F.expr, totals)), MAX_COHORTS, "cohorts")
-        cohorts, *sums, widths = totals.to_pydict().values()
-        if any(found != width for found in widths):
-            raise ValueError(f"Expected vectors of {width} features, found {max(widths)}.")
-        return cls(rows, keys, distinct, *(dict(zip(cohorts, column)) for column in sums), width)
+        per_cohort = distinct.groupBy("cohort").agg(
+            F.sum("weight").alias("n_rows"),
+            F.count("*").alias("n_points"),
+            F.sum("energy").alias("energy"),
+            F.max("width").alias("width"),
+        )
+        cohorts = collect_bounded(per_cohort, MAX_COHORTS, "cohorts").to_pylist()
+        if any(cohort["width"] != width for cohort in cohorts):
+            raise ValueError(f"Expected vectors of {width} features.")
+        totals = {name: {row["cohort"]: row[name] for row in cohorts} for name in ("n_rows", "n_points", "energy")}
+        return cls(rows, keys, distinct, width=width, **totals)
 
     @property
     def points(self) -> DataFrame:

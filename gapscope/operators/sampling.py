@@ -82,10 +82,7 @@ def split_by_label(
     """
     draw = keyed_uniform(keys, "stratified split", seed).alias("_draw")
     drawn = frame.select(label, *keys, draw).withColumn("_bucket", F.expr(f"int(_draw * {_DRAW_BUCKETS})"))
-    counts = collect_bounded(drawn.groupBy(label, "_bucket").count(), MAX_CLASSES * _DRAW_BUCKETS, "buckets")
-    histograms = defaultdict(lambda: np.zeros(_DRAW_BUCKETS, int))
-    for name, bucket, n_rows in zip(*counts.to_pydict().values()):
-        histograms[name][bucket] = n_rows
+    histograms = _draw_histograms(drawn, label)
     sizes = {name: int(histogram.sum()) for name, histogram in histograms.items()}
     quotas = held_out_quotas(sizes, test_share)
 
@@ -120,3 +117,13 @@ def hold_out_last(frame: DataFrame, order_by: Sequence[str], share: float = VALI
     numbered = with_row_index(frame, order_by, "row_no").withColumn("row_no", F.expr("row_no + 1"))
     n_fitted = math.floor((1 - Fraction(str(share))) * numbered.count())
     return numbered.withColumn("is_validation", F.col("row_no") > n_fitted)
+
+
+def _draw_histograms(drawn: DataFrame, label: str) -> dict[str, np.ndarray]:
+    counts = collect_bounded(drawn.groupBy(label, "_bucket").count(), MAX_CLASSES * _DRAW_BUCKETS, "buckets")
+    histograms = defaultdict(lambda: np.zeros(_DRAW_BUCKETS, int))
+    for row in counts.to_pylist():
+        histograms[row[label]][row["_bucket"]] = row["count"]
+    if None in histograms:
+        raise ValueError(f"Rows without a {label} cannot be split by label.")
+    return histograms

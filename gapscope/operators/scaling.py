@@ -63,5 +63,10 @@ def standardize_within(frame: DataFrame, by: Sequence[str], columns: Sequence[st
 
 def _statistics(columns: Sequence[str]) -> list[Column]:
     # Rounding can leave a constant column a tiny deviation, which scaling would blow up.
-    sds = array_of(f"IF(min({name}) = max({name}), 0D, stddev_pop({name}))" for name in columns)
+    sds = array_of(
+        f"CASE WHEN min({name}) = max({name}) THEN 0D"
+        f" WHEN stddev_pop({name}) >= double('inf') THEN raise_error('{name} has values too large to scale')"
+        f" ELSE stddev_pop({name}) END"
+        for name in columns
+    )
     return [array_of(f"avg({name})" for name in columns).alias("_means"), sds.alias("_sds")]

@@ -5,13 +5,17 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from gapscope.columns import FEATURES
+from gapscope.execution import small_table
 from gapscope.operators.sampling import bootstrap, held_out_quotas, hold_out_last, split_by_label, split_by_row
+from gapscope.operators.scaling import Scaler
 from gapscope.operators.training_sets import TrainingSet
 from gapscope.plans import features_sql, sampling
 from gapscope.plans.inputs_sql import NODES
 from gapscope.sources.storage import Folder
+from tests.awkward_tables import CODES
 from tests.support import local, run_sql, stored_frame
 
 KEY = ["node", "week_start"]
@@ -32,9 +36,9 @@ def assert_is_jitter(noise):
     assert np.abs(np.corrcoef(noise.T) - np.eye(noise.shape[1])).max() < 4.5 / math.sqrt(len(noise))
 
 
-def assert_meets_quotas(rows):
+def assert_meets_quotas(rows, share=0.2):
     held_out = rows[rows.split_name == "test"].risk_label.value_counts().to_dict()
-    assert held_out == held_out_quotas(rows.risk_label.value_counts().to_dict())
+    assert held_out == held_out_quotas(rows.risk_label.value_counts().to_dict(), share)
 
 
 @pytest.mark.parametrize(
@@ -58,6 +62,18 @@ def test_draws_ignore_the_layout_of_the_input(spark, as_if_large):
         assert first == second
 
 
+def test_splitting_copes_with_odd_keys_and_refuses_unlabelled_rows(spark):
+    rows = small_table(spark, [(code, code[:1]) for code in CODES], "node string, risk_label string")
+    assert_meets_quotas(local(split_by_label(rows, ["node"], test_share=1).rows), share=1)
+    with pytest.raises(ValueError, match="without a risk_label"):
+        split_by_label(rows.replace("A", None, "risk_label"), ["node"])
+
+
+def test_values_whose_variance_overflows_fail_the_scaling(spark):
+    with pytest.raises(PySparkException, match="too large to scale"):
+        Scaler.fit(small_table(spark, [(1e200,), (0.0,)], "x double"), ["x"])
+
+
 def test_an_empty_test_side_falls_back_to_the_whole_table(spark):
     with pytest.warns(UserWarning, match="whole table"):
         rows = split_by_row(spark.range(3), ["id"], test_share=1e-9).collect()
