@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from gapscope.columns import MEASURES, SNAPSHOT_KEY
 from gapscope.execution import concurrently
-from gapscope.functions.measures import NO_LABEL, alert_level
+from gapscope.functions.measures import alert_level
 from gapscope.models.risk_model import PREDICTION_COLUMNS
 from gapscope.operators.features import with_measures
 from gapscope.operators.leaderboards import IS_SCORED
-from gapscope.operators.snapshots import HAS_SNAPSHOT_KEY, REPORT_RECENCY, latest_rows, weekly_snapshots
+from gapscope.operators.snapshots import HAS_SNAPSHOT_KEY, REPORT_RECENCY, latest_rows
 from gapscope.sources.saved_models import SavedModels
 from gapscope.sources.storage import Folder
 from gapscope.sources.tables import read_stream, read_table
 from gapscope.sources.uploads import accepted_rows, parse_uploads, rejected_rows
 from gapscope.sources.upserts import UpsertTable
+from gapscope.streaming.label_ledger import book_batch, booked_counts
 from gapscope.streaming.sinks import append_stream, apply_stream
 
 # Tables without a natural partition are spread over this many folders by key. Fixed for a table's lifetime.
@@ -81,7 +82,7 @@ def stream_latest_node_state(
     reports = reports.select(*SNAPSHOT_KEY, *REPORT_RECENCY, "gap_pct", *MEASURES, "risk_label", _bucket("node"))
     state = UpsertTable(Folder.for_output(spark, output_dir), "node_state", reports.schema, "bucket")
     latest = partial(latest_rows, keys=["node"], recency=["week_start", *REPORT_RECENCY])
-    apply_stream(reports, state.folder, state.name, partial(state.upsert, resolve=latest))
+    apply_stream(reports, state.folder, state.name, lambda batch, _: state.upsert(batch, latest))
     return state.read().drop("reported_at", "bucket")
 
 
@@ -90,25 +91,18 @@ def stream_weekly_risk_counts(
 ) -> DataFrame:
     """Keep weekly node counts per risk label in ``risk_counts`` while corrections move nodes between labels.
 
-    The winning report of each node and week is kept in ``winning_reports``. Only the weeks that a batch
-    touches are counted again.
+    Each batch's new winning reports and count changes are logged in ``winning_reports`` and ``count_changes``.
     """
     output = Folder.for_output(spark, output_dir)
     reports = with_measures(read_stream(spark, data_dir, "node_reports", files_per_batch).where(HAS_SNAPSHOT_KEY))
     reports = reports.select(*SNAPSHOT_KEY, *REPORT_RECENCY, "gap_pct", "risk_label")
-    winners = UpsertTable(output, "winning_reports", reports.schema, "week_start")
 
-    def count_labels(snapshots: DataFrame) -> DataFrame:
-        return snapshots.fillna({"risk_label": NO_LABEL}).groupBy("week_start", "risk_label").agg(
-            F.count("*").alias("n_nodes"),
-            F.expr(f"avg(gap_pct) FILTER (WHERE risk_label != '{NO_LABEL}') AS mean_gap_pct"),
-        )
-
-    def recount(batch: DataFrame) -> None:
-        output.write_partitions("risk_counts", count_labels(winners.upsert(batch, weekly_snapshots)), "week_start")
+    def update(batch: DataFrame, batch_no: int) -> None:
+        book_batch(output, batch, batch_no)
+        output.write_table("risk_counts", booked_counts(output))
 
-    apply_stream(reports, output, "risk_counts", recount)
-    return output.read_table("risk_counts", count_labels(reports).schema)
+    apply_stream(reports, output, "risk_counts", update)
+    return output.read_table("risk_counts", booked_counts(output).schema)
 
 
 def stream_run_accuracy(
@@ -135,7 +129,7 @@ def stream_run_accuracy(
             F.expr("sum(n_correct) / sum(n_samples) AS accuracy"),
         )
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, _batch_no: int) -> None:
         # Tallies only grow, so the larger of two versions is the newer.
         months = stored.upsert(changed, partial(latest_rows, keys=tally_key, recency=["n_samples"]))
         output.write_partitions("daily_accuracy", daily_accuracy(months), "log_month")

@@ -17,11 +17,11 @@ def append_stream(stream: DataFrame, output: Folder, name: str) -> DataFrame:
     return output.read_table(name, stream.schema)
 
 
-def apply_stream(stream: DataFrame, output: Folder, name: str, apply: Callable[[DataFrame], object]) -> None:
-    """Pass each batch of new or changed rows to ``apply``, which must tolerate getting a batch twice."""
+def apply_stream(stream: DataFrame, output: Folder, name: str, apply: Callable[[DataFrame, int], object]) -> None:
+    """Pass each batch of new or changed rows, with its number, to ``apply``. After a stop, a batch may repeat."""
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(materialize(batch))
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        apply(materialize(batch), batch_no)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(apply_batch), output, name)
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from gapscope.cli import JOBS
 from gapscope.sources.storage import Folder
 from tests import awkward_tables
-from tests.support import add_rows, assert_matches_sql, stop_at, stored_rows, write_tables
+from tests.support import add_rows, assert_matches_sql, report_row, stop_at, stored_rows, week, write_tables
 
 STREAMED_TABLES = {
     "stream_upload_ingest": "node_uploads",
@@ -39,16 +39,31 @@ def test_a_restarted_stream_catches_up(spark, small_dir, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "last_table"), [("stream_weekly_risk_counts", "risk_counts"), ("stream_run_accuracy", "daily_accuracy")]
+    ("name", "write", "table"),
+    [
+        ("stream_weekly_risk_counts", "write_partitions", "count_changes"),
+        ("stream_weekly_risk_counts", "write_table", "risk_counts"),
+        ("stream_run_accuracy", "write_partitions", "daily_accuracy"),
+    ],
 )
-def test_a_batch_that_died_half_way_is_not_counted_twice(spark, small_dir, tmp_path, monkeypatch, name, last_table):
-    data_dir, _ = first_arrival(name, small_dir, tmp_path)
+def test_a_batch_that_died_half_way_is_not_counted_twice(spark, small_dir, tmp_path, monkeypatch, name, write, table):
+    data_dir, later = first_arrival(name, small_dir, tmp_path)
+    JOBS[name](spark, data_dir, tmp_path / "output")
+    add_rows(data_dir, STREAMED_TABLES[name], later[0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_at(patch, Folder, "write_partitions", lambda folder, table, *rest: table == last_table)
+        stop_at(patch, Folder, write, lambda folder, written, *_: written == table)
         JOBS[name](spark, data_dir, tmp_path / "output")
     assert_matches_sql(JOBS[name](spark, data_dir, tmp_path / "output"), name, data_dir)
 
 
+def test_a_correction_empties_the_label_that_its_node_leaves(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", node_reports=[report_row(1, "A", gap_pct=90.1)])
+    JOBS["stream_weekly_risk_counts"](spark, data_dir, tmp_path / "output")
+    add_rows(data_dir, "node_reports", [report_row(2, "A", gap_pct=60.3), report_row(1, "A", gap_pct=90.1)])
+    counts = JOBS["stream_weekly_risk_counts"](spark, data_dir, tmp_path / "output")
+    assert counts.collect() == [(week(0), "LOW", 1, 60.3)]
+
+
 def test_rejected_uploads_are_quarantined(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", node_uploads=awkward_tables.uploads())
     JOBS["stream_upload_ingest"](spark, data_dir, tmp_path)
