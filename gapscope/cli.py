@@ -81,6 +81,6 @@ def _parser() -> argparse.ArgumentParser:
                     f"--{setting.name.replace('_', '-')}",
                     type=str if isinstance(setting.default, str) else json.loads,
                     default=setting.default,
-                    help=f"default: {json.dumps(setting.default, default=list)}",
+                    help=f"numbers and lists are given as JSON; default: {json.dumps(setting.default, default=list)}",
                 )
     return parser

@@ -108,7 +108,10 @@ def stream_weekly_risk_counts(
 def stream_run_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each run's accuracy per UTC day in ``daily_accuracy`` as its predictions are logged."""
+    """Keep each run's accuracy per UTC day in ``daily_accuracy`` as its predictions are logged.
+
+    The counts per run, day and true class behind it are kept in ``class_tallies``.
+    """
     runs = read_table(spark, data_dir, "model_runs").select("run_id", "model_name", "class_names")
     log = read_stream(spark, data_dir, "prediction_log", files_per_batch).drop("probability")
     samples = log.dropDuplicates(["run_id", "sample_id"]).withColumn("log_date", F.to_date("logged_at"))
@@ -121,21 +124,22 @@ def stream_run_accuracy(
     output = Folder.for_output(spark, output_dir)
     stored = UpsertTable(output, "class_tallies", tallies.schema, "log_month")
 
-    def daily_accuracy(per_class: DataFrame) -> DataFrame:
-        days = per_class.join(runs, "run_id").where(IS_SCORED).groupBy("run_id", "log_date", "model_name", "log_month")
-        return days.agg(
-            F.expr("sum(n_samples) AS n_samples"),
-            F.expr("sum(n_correct) AS n_correct"),
-            F.expr("sum(n_correct) / sum(n_samples) AS accuracy"),
-        )
-
     def update(changed: DataFrame, _batch_no: int) -> None:
         # Tallies only grow, so the larger of two versions is the newer.
         months = stored.upsert(changed, partial(latest_rows, keys=tally_key, recency=["n_samples"]))
-        output.write_partitions("daily_accuracy", daily_accuracy(months), "log_month")
+        output.write_partitions("daily_accuracy", _daily_accuracy(months, runs), "log_month")
 
     apply_stream(tallies, output, "daily_accuracy", update)
-    return output.read_table("daily_accuracy", daily_accuracy(stored.read()).schema).drop("log_month")
+    return output.read_table("daily_accuracy", _daily_accuracy(stored.read(), runs).schema).drop("log_month")
+
+
+def _daily_accuracy(tallies: DataFrame, runs: DataFrame) -> DataFrame:
+    scored = tallies.join(runs, "run_id").where(IS_SCORED)
+    return scored.groupBy("run_id", "log_date", "model_name", "log_month").agg(
+        F.expr("sum(n_samples) AS n_samples"),
+        F.expr("sum(n_correct) AS n_correct"),
+        F.expr("sum(n_correct) / sum(n_samples) AS accuracy"),
+    )
 
 
 def _bucket(key: str) -> Column:

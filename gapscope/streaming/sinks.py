@@ -13,7 +13,7 @@ from gapscope.sources.storage import Folder
 
 def append_stream(stream: DataFrame, output: Folder, name: str) -> DataFrame:
     """Append all available rows to a Parquet table, whose commit log hides unfinished batches; return it."""
-    _drain(stream.writeStream.format("parquet").option("path", output.location(name)), output, name)
+    _drain(stream.writeStream.format("parquet").option("path", output.claim(name)), output, name)
     return output.read_table(name, stream.schema)
 
 
