@@ -1,4 +1,4 @@
-"""The many-to-one join for tables in which one key may hold a large share of the rows."""
+"""Many-to-one joins for tables in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -14,22 +14,43 @@ BROADCAST_ROWS = 200_000
 
 # A key with more rows than this is cut into portions of about this size.
 SALT_ROWS = 200_000
-_MAX_HOT_KEYS = 10_000
 
 
-def join_lookup(frame: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    frame: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
     """Join rows to a narrow table with about one row per key, such as the statistics of their groups.
 
-    The lookup is checkpointed and counted. A small one is broadcast, so that ``frame`` is not shuffled at
-    all. Otherwise the rows of each hot key are salted by their content, and only the lookup rows of those
-    keys are repeated. ``how`` is 'inner' or 'left'.
+    The lookup is checkpointed, unless it ``is_stored`` already, and counted. A small one is broadcast, so that
+    ``frame`` is not shuffled at all; a large one goes through :func:`join_salted`. ``how`` is 'inner' or 'left'.
     """
-    on, lookup = list(on), materialize(lookup)
+    lookup = lookup if is_stored else materialize(lookup)
     if lookup.count() <= BROADCAST_ROWS:
-        return frame.join(F.broadcast(lookup), on, how)
-    sizes = frame.groupBy(*on).agg(F.expr(f"ceil(count(*) / {SALT_ROWS}) AS _salts"))
-    hot = F.broadcast(materialize(sizes.where("_salts > 1").sort(F.desc("_salts")).limit(_MAX_HOT_KEYS)))
+        return frame.join(F.broadcast(lookup), list(on), how)
+    return join_salted(frame, lookup, on, how)
+
+
+def join_salted(
+    frame: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", portion_rows: int | None = None
+) -> DataFrame:
+    """Shuffle both sides, with the rows of every hot key dealt into portions of about ``portion_rows``.
+
+    Only the lookup rows of hot keys are repeated. A row's portion follows from its content, so that a retried
+    task deals it alike; rows that would otherwise be equal must therefore carry their own key.
+    """
+    on, portion_rows = list(on), portion_rows or SALT_ROWS
+    sizes = frame.groupBy(*on).agg(F.expr(f"ceil(count(*) / {portion_rows}) AS _salts"))
+    hot = materialize(sizes.where("_salts > 1"))
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = frame.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), n_salts))
-    repeated = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if hot.count() <= BROADCAST_ROWS:
+        salted, repeated = (side.join(F.broadcast(hot), on, "left") for side in (frame, lookup))
+    else:
+        # Too many hot keys to tell every executor: spread all keys thinly, just to look their portions up.
+        spread = frame.sparkSession.sparkContext.defaultParallelism
+        copies = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(spread)))
+        salted = salted.join(copies.hint("merge"), [*on, "_salt"], "left")
+        repeated = lookup.join(hot.hint("merge"), on, "left")
+    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), n_salts))
+    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
