@@ -36,6 +36,11 @@ class Folder:
         """Full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """Absolute URI of an entry, for readers and writers other than Spark's."""
+        file_system, path = self._resolve(name)
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def child(self, name: str) -> Folder:
         """A folder inside this one."""
         return Folder(self.spark, self.location(name))
