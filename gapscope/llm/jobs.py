@@ -5,14 +5,24 @@ Long outputs appear as SHA-256 digests, which are enough to compare two runs. Th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapscope.functions.randomness import DEFAULT_SEED
 from gapscope.llm import sentence_pieces
+from gapscope.llm.byte_pairs import BytePairVocabulary, packed_tokens
+from gapscope.llm.credentials import REACH, STRONG_KINDS, find_credentials
 from gapscope.llm.decontamination import find_contamination
 from gapscope.llm.jaccard_join import JaccardJoin
+from gapscope.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger
+from gapscope.llm.quality import ACCEPTED_SCORE, fit_quality, is_held_out, trusted_documents
 from gapscope.llm.repeated_spans import remove_repeated_spans
-from gapscope.llm.tables import PIECE_MODEL, read_corpus_table, vocabulary_path
+from gapscope.llm.tables import BYTE_PAIR_RANKS, PIECE_MODEL, read_corpus_table, vocabulary_path
+from gapscope.llm.top_k import quantise, top_k
+from gapscope.llm.training_shards import SEQUENCE_LENGTH, SHARD_SEQUENCES, write_training_shards
+from gapscope.sources.storage import Folder
 
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
@@ -53,5 +63,64 @@ def repeated_span_removal(spark: SparkSession, data_dir: str, window_words: int
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def secret_scan(spark: SparkSession, data_dir: str, reach: int = REACH) -> DataFrame:
+    """Locate the secrets of every document, and the weaker parts of credentials that stand near their counterparts."""
+    found = find_credentials(read_corpus_table(spark, data_dir, "documents"), reach)
+    found = found.withColumn("strong", F.filter("spans", lambda span: span["kind"].isin(*STRONG_KINDS)))
+    return found.select(*_span_report("strong", STRONG_KINDS), F.size("links").cast("bigint").alias("n_links"))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the personal data of every document, by validated patterns and a random field trained on the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_tagger(docs)).select(*_span_report("pattern_spans", PATTERN_KINDS))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, rank the others by quantised inner product."""
+    vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that has seen only good labels, and none of the held-out third."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    _, scores = fit_quality(docs, trusted_documents(labels))
+    predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def shuffled_training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str = "",
+    sequence_length: int = SEQUENCE_LENGTH,
+    shard_sequences: int = SHARD_SEQUENCES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tokenise all documents, write them as globally shuffled binary shards, and list every sequence with its place."""
+    vocabulary = BytePairVocabulary.load(spark, vocabulary_path(BYTE_PAIR_RANKS, tokenizer_dir))
+    tokens = packed_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    folder = Folder.for_output(spark, output_dir)
+    return write_training_shards(
+        tokens, folder, vocabulary.id_type, vocabulary.end_id, sequence_length, shard_sequences, seed
+    ).index()
+
+
+def _span_report(base: str, kinds: Sequence[str]) -> list[Column]:
+    """Counts and a digest of the spans in column ``base``, and all of ``spans`` as ``kind:start:end``."""
+
+    def spelled(spans: str) -> Column:
+        return F.expr(f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))")
+
+    return [
+        F.col("doc_id"),
+        *(F.expr(f"bigint(size(filter({base}, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        _digest(spelled(base), ",").alias("base_sha256"),
+        F.array_join(spelled("spans"), ",").alias("spans"),
+    ]
+
+
 def _digest(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
