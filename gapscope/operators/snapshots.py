@@ -16,6 +16,9 @@ HAS_SNAPSHOT_KEY = "node IS NOT NULL AND week_start IS NOT NULL"
 # Among a node's reports for one week, the greatest of these wins.
 REPORT_RECENCY = ("reported_at", "report_id")
 
+# The same among all versions of a corrected snapshot: any upload beats every report.
+VERSION_RECENCY = ("uploaded_at", "upload_id", "row_no", *REPORT_RECENCY)
+
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest ``recency`` for each key; null is oldest."""
@@ -35,6 +38,7 @@ def as_uncorrected(snapshots: DataFrame) -> DataFrame:
         "bigint(NULL) AS upload_id",
         "CAST(NULL AS timestamp_ntz) AS uploaded_at",
         "int(NULL) AS row_no",
+        *REPORT_RECENCY,
         *FIGURES,
     ).withColumn("risk_label", risk_band())
 
@@ -47,10 +51,22 @@ def as_corrections(upload_rows: DataFrame) -> DataFrame:
         "upload_id",
         "received_at AS uploaded_at",
         "row_no",
+        "CAST(NULL AS timestamp_ntz) AS reported_at",
+        "bigint(NULL) AS report_id",
         *FIGURES,
     ).withColumn("risk_label", risk_band())
 
 
+def effective_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the snapshots and corrections that would alter the ``stored`` corrected history."""
+    known = stored.select(
+        *SNAPSHOT_KEY, F.struct(*VERSION_RECENCY).alias("stored_version"), F.col("merge_action").alias("stored_action")
+    )
+    is_newer = F.isnull("stored_version") | (F.struct(*VERSION_RECENCY) > F.col("stored_version"))
+    is_first_report = F.expr("merge_action = 'kept' AND stored_action = 'inserted'")
+    return changes.join(known, list(SNAPSHOT_KEY), "left").where(is_newer | is_first_report).select(*changes.columns)
+
+
 def resolve_corrections(rows: DataFrame) -> DataFrame:
     """Let the last correction of a node and week replace all its figures, nulls included.
 
@@ -59,7 +75,7 @@ def resolve_corrections(rows: DataFrame) -> DataFrame:
     """
     payload = [name for name in rows.columns if name not in (*SNAPSHOT_KEY, "merge_action")]
     resolved = rows.groupBy(*SNAPSHOT_KEY).agg(
-        F.max_by(F.struct(*payload), F.struct("uploaded_at", "upload_id", "row_no")).alias("winner"),
+        F.max_by(F.struct(*payload), F.struct(*VERSION_RECENCY)).alias("winner"),
         F.expr("bool_or(merge_action != 'inserted') AS was_reported"),
     )
     action = "CASE WHEN winner.upload_id IS NULL THEN 'kept' WHEN was_reported THEN 'updated' ELSE 'inserted' END"

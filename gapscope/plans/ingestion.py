@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.columns import FIGURES, SNAPSHOT_KEY
@@ -14,7 +13,7 @@ from gapscope.operators import snapshots
 from gapscope.operators.features import with_finite_figures
 from gapscope.operators.validation import with_broken_rules
 from gapscope.sources.storage import Folder
-from gapscope.sources.tables import read_table
+from gapscope.sources.tables import read_table, read_table_files, table_files
 from gapscope.sources.uploads import accepted_rows, parse_uploads, rejected_rows
 from gapscope.sources.upserts import UpsertTable
 
@@ -77,40 +76,46 @@ def weekly_snapshot_merge(
     """Merge reports, in order of arrival, into a history with one snapshot per node and week.
 
     Keeps ``snapshots`` with one folder per week, and writes reports without a node or week to
-    ``quarantine``. Progress is noted after every batch, so a later run with the same ``output_dir``
-    continues with the reports received since.
+    ``quarantine``. Merged files are listed in ``merged_files``, so a later run with the same ``output_dir``
+    reads only the files that are new or changed, however old the reports in them are.
     """
     output = Folder.for_output(spark, output_dir)
-    reports = with_finite_figures(read_table(spark, data_dir, "node_reports"))
-    stored = UpsertTable(output, "snapshots", reports.schema, "week_start")
-    keyless = reports.where(f"NOT ({snapshots.HAS_SNAPSHOT_KEY})").distinct()
-    concurrently(
-        spark,
-        partial(output.write_table, "quarantine", keyless),
-        partial(_merge_new_reports, reports.where(snapshots.HAS_SNAPSHOT_KEY), stored, n_batches),
-    )
+    stored = UpsertTable(output, "snapshots", read_table(spark, data_dir, "node_reports").schema, "week_start")
+    merge_no = (output.read_document(_MERGE_PROGRESS) or {}).get("n_merges", 0)
+    files = materialize(_not_logged(table_files(spark, data_dir, "node_reports"), output, "merged_files", merge_no))
+    # Spark lists a table's files on the application anyway, so this list is never the limit.
+    if paths := [row.path for row in files.select("path").collect()]:
+        reports = with_finite_figures(read_table_files(spark, data_dir, "node_reports", paths))
+        keyless = _not_logged(reports.where(f"NOT ({snapshots.HAS_SNAPSHOT_KEY})"), output, "quarantine", merge_no)
+        concurrently(
+            spark,
+            lambda: output.write_batch("quarantine", materialize(keyless), merge_no),
+            partial(_merge_reports, reports.where(snapshots.HAS_SNAPSHOT_KEY), stored, n_batches),
+        )
+        output.write_batch("merged_files", files, merge_no)
+        output.write_document(_MERGE_PROGRESS, {"n_merges": merge_no + 1})
     return stored.read().select(*SNAPSHOT_KEY, "report_id", *FIGURES)
 
 
 def upload_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the planners' uploaded corrections to the snapshot history, and relabel the rows they change.
 
-    Stores the history as ``corrected_snapshots`` with one folder per week, upserts into the weeks that
-    have corrections, and writes rejected lines and documents to ``quarantine``.
+    Snapshots and corrections are both upserted into ``corrected_snapshots``, which has one folder per week.
+    Corrections of earlier runs therefore stay, and only weeks that really change are rewritten. Rejected lines
+    and documents go to ``quarantine``.
     """
     output = Folder.for_output(spark, output_dir)
     reported = snapshots.weekly_snapshots(read_table(spark, data_dir, "node_reports"))
     reported = snapshots.as_uncorrected(with_finite_figures(reported))
     stored = UpsertTable(output, "corrected_snapshots", reported.schema, "week_start")
+    parsed = materialize(parse_uploads(read_table(spark, data_dir, "node_uploads")))
+    changes = reported.unionByName(snapshots.as_corrections(accepted_rows(parsed)))
 
-    def load_corrections() -> DataFrame:
-        parsed = materialize(parse_uploads(read_table(spark, data_dir, "node_uploads")))
-        output.write_table("quarantine", rejected_rows(parsed))
-        return snapshots.as_corrections(accepted_rows(parsed))
+    def apply_changes() -> None:
+        stored.upsert(materialize(snapshots.effective_changes(changes, stored.read())), snapshots.resolve_corrections)
 
-    corrections, _ = concurrently(spark, load_corrections, partial(stored.load, reported))
-    stored.upsert(corrections, snapshots.resolve_corrections)
-    return stored.read().drop("uploaded_at", "row_no")
+    concurrently(spark, apply_changes, partial(output.write_table, "quarantine", rejected_rows(parsed)))
+    return stored.read().select(*SNAPSHOT_KEY, "merge_action", "upload_id", *FIGURES, "risk_label")
 
 
 def _ingest(spark: SparkSession, data_dir: str, output: Folder, file_format: str, position: str) -> DataFrame:
@@ -123,24 +128,23 @@ def _ingest(spark: SparkSession, data_dir: str, output: Folder, file_format: str
     )["accepted_rows"]
 
 
-def _merge_new_reports(reports: DataFrame, stored: UpsertTable, n_batches: int) -> None:
-    """Cut the time since the last merged report into equal spans, and upsert one after the other.
+def _not_logged(rows: DataFrame, output: Folder, log: str, merge_no: int) -> DataFrame:
+    """The distinct rows that no finished merge has put into a log."""
+    logged = output.read_table(log, rows.withColumn("batch_no", F.lit(merge_no)).schema)
+    return rows.subtract(logged.where(F.col("batch_no") < merge_no).drop("batch_no"))
+
+
+def _merge_reports(reports: DataFrame, stored: UpsertTable, n_batches: int) -> None:
+    """Cut the time in which the reports arrived into equal spans, and upsert one after the other.
 
-    Spans share their ends. Merging a report twice is harmless, whereas a gap between spans would lose one.
+    Merging a report twice is harmless, so a run that stopped among the spans simply takes them again.
     """
-    progress = stored.folder.read_document(_MERGE_PROGRESS)
-    if progress:
-        reports = reports.where(F.col("received_at") >= _moment(progress["merged_through"]))
-    [(first, last)] = reports.agg(F.min("received_at"), F.max("received_at")).collect()
+    moment = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', received_at)")
+    [(first, last)] = reports.agg(F.min(moment), F.max(moment)).collect()
     if first is None:
         return
-    start = first
-    for end in sorted({first + (last - first) * (batch + 1) / n_batches for batch in range(n_batches)}):
-        batch = reports.where(F.col("received_at").between(_moment(start), _moment(end)))
-        stored.upsert(batch, snapshots.weekly_snapshots)
-        stored.folder.write_document(_MERGE_PROGRESS, {"merged_through": str(end)})
-        start = end
-
-
-def _moment(value: datetime | str) -> Column:
-    return F.lit(str(value)).cast("timestamp_ntz")
+    spanned = reports.withColumn("span", F.floor((moment - first) / ((last - first) // n_batches + 1)))
+    winners = materialize(snapshots.latest_rows(spanned, [*SNAPSHOT_KEY, "span"], snapshots.REPORT_RECENCY))
+    for span in range(n_batches):
+        batch = winners.where(F.least("span", F.lit(n_batches - 1)) == span)
+        stored.upsert(batch.drop("span"), snapshots.weekly_snapshots)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -11,11 +12,14 @@ from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapscope.execution import concurrently, small_table
 from gapscope.session import shared_folder
 
+_WITHDRAWN = {"withdrawn": True}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -83,6 +87,15 @@ class Folder:
         writer = frame.hint("rebalance", by).write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.claim(name), format=file_format, mode="overwrite", partitionBy=by)
 
+    def write_batch(self, name: str, frame: DataFrame, batch_no: int, by: Sequence[str] = ()) -> None:
+        """Add one numbered batch to a log, without a shuffle. Writing the same batch again replaces it.
+
+        The log has a folder per value of the ``by`` columns, and in each a folder per ``batch_no``.
+        """
+        numbered = frame.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        writer = numbered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=[*by, "batch_no"])
+
     def read_table(self, name: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
         """Read a table with a declared schema. One that was never written is empty."""
         empty = small_table(self.spark, [], schema)
@@ -105,16 +118,22 @@ class Folder:
         context = self._hadoop_class("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(draft, self._resolve(name)[1], options)
 
+    def withdraw_document(self, name: str) -> None:
+        """Mark an earlier run's document, if there is one, as no longer describing this folder."""
+        if self.exists(name):
+            self.write_document(name, _WITHDRAWN)
+
     def read_document(self, name: str) -> dict[str, Any] | None:
-        """Read a JSON document, or return None if it was never written."""
+        """Read a JSON document, or return None if it was never written or has been withdrawn."""
         file_system, path = self._resolve(name)
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)
         try:
-            return json.loads(stream.readAllBytes())
+            document = json.loads(stream.readAllBytes())
         finally:
             stream.close()
+        return None if document == _WITHDRAWN else document
 
     def require_document(self, name: str) -> dict[str, Any]:
         """Read a JSON document that must be there."""

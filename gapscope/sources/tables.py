@@ -37,6 +37,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), TABLE_TYPES[name], path)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """List a table's files as ``path, length, modified_at``, without opening them."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return files.selectExpr("path", "length", "modificationTime AS modified_at")
+
+
+def read_table_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some of the files that :func:`table_files` lists."""
+    path, reader = f"{data_dir}/{name}.parquet", spark.read
+    if not paths[0].endswith(f"/{name}.parquet"):
+        reader = reader.option("basePath", path)
+    return conform(reader.parquet(*paths), TABLE_TYPES[name], path)
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upserts into a partitioned Parquet table that survive a stop at any moment."""
+"""Upserts into Parquet tables that survive a stop at any moment."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapscope.execution import collect_bounded
+from gapscope.execution import collect_bounded, materialize
 from gapscope.sources.storage import Folder
 
 MAX_PARTITIONS = 100_000
@@ -34,11 +34,6 @@ class UpsertTable:
         self._recover()
         return self.folder.read_table(self.name, self.schema)
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has, from a source that can be read again after a stop."""
-        self._recover()
-        self.folder.write_partitions(self.name, rows, self.partition)
-
     def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge ``changes`` in and return the new content of the partitions they touched.
 
@@ -46,11 +41,16 @@ class UpsertTable:
         same answer when a change is repeated, so does the upsert.
         """
         touched = collect_bounded(changes.select(self.partition).distinct(), MAX_PARTITIONS, "partitions")
-        stored = self.read().where(F.col(self.partition).isin(touched[self.partition].to_pylist()))
-        staged = self.folder.write_table(self._staging, resolve(stored.unionByName(changes)))
-        self.folder.write_document(self._status, {"pending": True})
-        self._publish()
-        return staged
+        is_touched = F.col(self.partition).isin(touched[self.partition].to_pylist())
+        stored = self.read().where(is_touched)
+        if not stored.isEmpty():
+            self.folder.write_table(self._staging, resolve(stored.unionByName(changes)))
+            self.folder.write_document(self._status, {"pending": True})
+            self._publish()
+        elif touched.num_rows:
+            # New folders replace nothing, so a stop among them loses nothing and they need no staging.
+            self.folder.write_partitions(self.name, resolve(changes), self.partition)
+        return self.folder.read_table(self.name, self.schema).where(is_touched)
 
     def _recover(self) -> None:
         status = self.folder.read_document(self._status)
@@ -69,3 +69,49 @@ class UpsertTable:
     @property
     def _status(self) -> str:
         return f"{self.name}_staging.json"
+
+
+@dataclass(frozen=True)
+class ChangeLogTable:
+    """A table for changes that scatter over all its keys: an upsert only appends, and reading resolves the versions.
+
+    Once more rows have been appended than the last compaction left, the log is compacted, so that the cost per
+    change stays constant on average. Two logs take turns, and a document names the valid one. ``resolve`` reduces
+    rows to one per key. One job at a time may write to a table.
+    """
+
+    folder: Folder
+    name: str
+    schema: StructType
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The table's rows; none before the first upsert."""
+        return self.resolve(self.folder.read_table(self._state()["log"], self.schema))
+
+    def upsert(self, changes: DataFrame, batch_no: int) -> None:
+        """Merge in one of a series of batches with rising numbers. Repeating a batch changes nothing."""
+        state = self._state()
+        if batch_no <= state["last_batch"]:
+            return
+        changes = materialize(self.resolve(changes))
+        self.folder.write_batch(state["log"], changes, batch_no)
+        state.update(last_batch=batch_no, n_rows=state["n_rows"] + changes.count())
+        if not state["n_compacted"]:
+            state.update(n_compacted=state["n_rows"])
+        elif state["n_rows"] > 2 * state["n_compacted"]:
+            (other,) = set(self._logs) - {state["log"]}
+            compacted = self.read().withColumn("batch_no", F.lit(batch_no))
+            writer = compacted.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.folder.claim(other), mode="overwrite", partitionBy="batch_no")
+            n_rows = self.folder.read_table(other, self.schema).count()
+            state.update(log=other, n_rows=n_rows, n_compacted=n_rows)
+        self.folder.write_document(f"{self.name}.json", state)
+
+    def _state(self) -> dict:
+        fresh = {"log": self._logs[0], "last_batch": -1, "n_rows": 0, "n_compacted": 0}
+        return self.folder.read_document(f"{self.name}.json") or fresh
+
+    @property
+    def _logs(self) -> tuple[str, str]:
+        return f"{self.name}_log_a", f"{self.name}_log_b"
