@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.columns import SNAPSHOT_KEY
-from gapscope.execution import materialize
+from gapscope.execution import collect_bounded, materialize
 from gapscope.functions.measures import NO_LABEL
 from gapscope.operators.snapshots import weekly_snapshots
 from gapscope.sources.storage import Folder
+from gapscope.sources.upserts import MAX_PARTITIONS
 
 # Gaps are summed as decimals, so that taking one back cancels it exactly.
 _CHANGES_SCHEMA = "week_start date, risk_label string, n_nodes bigint, gap_sum decimal(38, 18), batch_no bigint"
@@ -18,22 +19,23 @@ _CHANGES_SCHEMA = "week_start date, risk_label string, n_nodes bigint, gap_sum d
 def book_batch(output: Folder, reports: DataFrame, batch_no: int) -> None:
     """Log the batch's new winners in ``winning_reports``, and their effect on the counts in ``count_changes``.
 
-    A few late reports can touch every week, so nothing is rewritten: both tables only gain a folder for the
-    batch. That folder depends on earlier batches alone, which makes booking a batch twice harmless.
+    Nothing is rewritten: both tables only gain folders for the batch, and only the batch's own weeks are read.
+    Those folders depend on earlier batches alone, which makes booking a batch twice harmless.
     """
-    this_batch = F.lit(batch_no).cast("bigint")
-    arrivals = materialize(weekly_snapshots(reports).withColumn("batch_no", this_batch))
-    earlier = output.read_table("winning_reports", arrivals.schema).where(F.col("batch_no") < batch_no)
+    arrivals = materialize(weekly_snapshots(reports).withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+    weeks = collect_bounded(arrivals.select("week_start").distinct(), MAX_PARTITIONS, "weeks")[0].to_pylist()
+    earlier = output.read_table("winning_reports", arrivals.schema)
+    earlier = earlier.where(F.col("week_start").isin(weeks) & (F.col("batch_no") < batch_no))
     standing = materialize(weekly_snapshots(earlier.join(arrivals, list(SNAPSHOT_KEY), "left_semi")))
     winners = materialize(weekly_snapshots(standing.unionByName(arrivals)))
-    output.write_partitions("winning_reports", winners.join(standing, "report_id", "left_anti"), "batch_no")
+    output.write_batch("winning_reports", winners.join(standing, "report_id", "left_anti"), batch_no, ["week_start"])
 
     entries = winners.withColumn("sign", F.lit(1)).unionByName(standing.withColumn("sign", F.lit(-1)))
     changes = entries.groupBy("week_start", "risk_label").agg(
         F.expr("sum(sign) AS n_nodes"),
         F.expr("sum(CAST(IF(risk_label IS NULL, NULL, sign * gap_pct) AS decimal(28, 18))) AS gap_sum"),
     )
-    output.write_partitions("count_changes", changes.withColumn("batch_no", this_batch), "batch_no")
+    output.write_batch("count_changes", changes, batch_no)
 
 
 def booked_counts(output: Folder) -> DataFrame:

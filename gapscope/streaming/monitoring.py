@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.columns import MEASURES, SNAPSHOT_KEY
@@ -22,13 +22,10 @@ from gapscope.sources.saved_models import SavedModels
 from gapscope.sources.storage import Folder
 from gapscope.sources.tables import read_stream, read_table
 from gapscope.sources.uploads import accepted_rows, parse_uploads, rejected_rows
-from gapscope.sources.upserts import UpsertTable
+from gapscope.sources.upserts import ChangeLogTable, UpsertTable
 from gapscope.streaming.label_ledger import book_batch, booked_counts
 from gapscope.streaming.sinks import append_stream, apply_stream
 
-# Tables without a natural partition are spread over this many folders by key. Fixed for a table's lifetime.
-_BUCKETS = 16
-
 
 def stream_upload_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -39,15 +36,20 @@ def stream_upload_ingest(
     """
     output = Folder.for_output(spark, output_dir)
     parsed = parse_uploads(read_stream(spark, data_dir, "node_uploads", files_per_batch))
-    labelled = with_measures(accepted_rows(parsed)).select(
-        "upload_id", "row_no", "week_start", "node", "gap_pct", *MEASURES, "risk_label"
-    )
-    accepted, _ = concurrently(
-        spark,
-        partial(append_stream, labelled, output, "accepted_rows"),
-        partial(append_stream, rejected_rows(parsed), output, "quarantine"),
-    )
-    return accepted
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        measured = with_measures(accepted_rows(rows))
+        return measured.select("upload_id", "row_no", "week_start", "node", "gap_pct", *MEASURES, "risk_label")
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        concurrently(
+            spark,
+            partial(output.write_batch, "accepted_rows", labelled(batch), batch_no),
+            partial(output.write_batch, "quarantine", rejected_rows(batch), batch_no),
+        )
+
+    apply_stream(parsed, output, "uploads", append)
+    return output.read_table("accepted_rows", labelled(parsed).schema)
 
 
 def stream_risk_alerts(
@@ -77,13 +79,16 @@ def stream_model_scoring(
 def stream_latest_node_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each node's latest week, gap and risk in ``node_state`` as reports and corrections arrive."""
+    """Keep each node's latest week, gap and risk as reports and corrections arrive.
+
+    A batch appends one row per node that it has to the change log that ``node_state.json`` names.
+    """
     reports = with_measures(read_stream(spark, data_dir, "node_reports", files_per_batch).where(HAS_SNAPSHOT_KEY))
-    reports = reports.select(*SNAPSHOT_KEY, *REPORT_RECENCY, "gap_pct", *MEASURES, "risk_label", _bucket("node"))
-    state = UpsertTable(Folder.for_output(spark, output_dir), "node_state", reports.schema, "bucket")
+    reports = reports.select(*SNAPSHOT_KEY, *REPORT_RECENCY, "gap_pct", *MEASURES, "risk_label")
     latest = partial(latest_rows, keys=["node"], recency=["week_start", *REPORT_RECENCY])
-    apply_stream(reports, state.folder, state.name, lambda batch, _: state.upsert(batch, latest))
-    return state.read().drop("reported_at", "bucket")
+    state = ChangeLogTable(Folder.for_output(spark, output_dir), "node_state", reports.schema, latest)
+    apply_stream(reports, state.folder, state.name, state.upsert)
+    return state.read().drop("reported_at")
 
 
 def stream_weekly_risk_counts(
@@ -140,7 +145,3 @@ def _daily_accuracy(tallies: DataFrame, runs: DataFrame) -> DataFrame:
         F.expr("sum(n_correct) AS n_correct"),
         F.expr("sum(n_correct) / sum(n_samples) AS accuracy"),
     )
-
-
-def _bucket(key: str) -> Column:
-    return F.expr(f"int(pmod(xxhash64({key}), {_BUCKETS})) AS bucket")

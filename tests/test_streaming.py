@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from gapscope.cli import JOBS
 from gapscope.sources.storage import Folder
 from tests import awkward_tables
-from tests.support import add_rows, assert_matches_sql, report_row, stop_at, stored_rows, week, write_tables
+from tests.support import add_rows, assert_matches_sql, data_files, report_row, stop_at, stored_rows, week, write_tables
 
 STREAMED_TABLES = {
     "stream_upload_ingest": "node_uploads",
@@ -41,8 +41,10 @@ def test_a_restarted_stream_catches_up(spark, small_dir, tmp_path, name):
 @pytest.mark.parametrize(
     ("name", "write", "table"),
     [
-        ("stream_weekly_risk_counts", "write_partitions", "count_changes"),
+        ("stream_weekly_risk_counts", "write_batch", "count_changes"),
         ("stream_weekly_risk_counts", "write_table", "risk_counts"),
+        ("stream_latest_node_state", "write_document", "node_state.json"),
+        ("stream_upload_ingest", "write_batch", "quarantine"),
         ("stream_run_accuracy", "write_partitions", "daily_accuracy"),
     ],
 )
@@ -64,6 +66,33 @@ def test_a_correction_empties_the_label_that_its_node_leaves(spark, tmp_path):
     assert counts.collect() == [(week(0), "LOW", 1, 60.3)]
 
 
+def test_a_small_batch_rewrites_no_other_node_until_the_log_is_compacted(spark, tmp_path):
+    def arrive(first_id, nodes):
+        add_rows(data_dir, "node_reports", [report_row(first_id + n, node) for n, node in enumerate(nodes)])
+        state = JOBS["stream_latest_node_state"](spark, data_dir, output)
+        assert_matches_sql(state, "stream_latest_node_state", data_dir)
+        return state
+
+    data_dir, output = write_tables(tmp_path / "data"), tmp_path / "output"
+    arrive(0, "ABCD")
+    before = data_files(output)
+    arrive(10, "A")
+    assert before < data_files(output)
+    assert [row["node"] for row in stored_rows(output, "node_state_log_a/batch_no=1")] == ["A"]
+    for first_id, nodes in [(20, "ABCD"), (30, "ABCDE")]:
+        assert spark.read.parquet(*arrive(first_id, nodes).inputFiles()).count() == len(nodes)
+
+
+def test_a_batch_reads_only_the_winners_of_its_own_weeks(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", node_reports=[report_row(1, "A", 0), report_row(2, "A", 1)])
+    JOBS["stream_weekly_risk_counts"](spark, data_dir, tmp_path / "output")
+    [other_week] = data_files(tmp_path / f"output/winning_reports/week_start={week(0)}")
+    other_week.write_text("Spoilt for the test: reading this file would fail.")
+    add_rows(data_dir, "node_reports", [report_row(3, "A", 1, gap_pct=99.0)])
+    counts = JOBS["stream_weekly_risk_counts"](spark, data_dir, tmp_path / "output")
+    assert_matches_sql(counts, "stream_weekly_risk_counts", data_dir)
+
+
 def test_rejected_uploads_are_quarantined(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", node_uploads=awkward_tables.uploads())
     JOBS["stream_upload_ingest"](spark, data_dir, tmp_path)
