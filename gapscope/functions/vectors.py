@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 # Probabilities are raised to this before their logarithm is taken, so a sure miss costs a finite loss.
 PROBABILITY_FLOOR = 1e-15
 
+# Sums of squares of values beyond HUGE may overflow. Such values are first multiplied, exactly, by SHRINK.
+HUGE = 1e140
+SHRINK = 2.0**-600
+
 
 def double_sql(value: float) -> str:
     """SQL text that reads back as exactly this double."""

@@ -5,6 +5,7 @@ MLlib's ``StandardScaler`` divides by the sample deviation instead, which change
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.columns import FEATURES
-from gapscope.functions.vectors import array_of, double_sql
+from gapscope.execution import materialize
+from gapscope.functions.vectors import HUGE, SHRINK, array_of, double_sql
 from gapscope.operators.joins import join_lookup
 
 
@@ -27,8 +29,10 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str] = FEATURES) -> Scaler:
-        """Measure the columns in one aggregation. Without rows, means and deviations are None."""
+        """Measure the columns in one aggregation, or two if it overflows. Without rows, the statistics are None."""
         [fitted] = frame.agg(*_statistics(columns), F.count("*")).collect()
+        if not all(math.isfinite(value or 0) for value in (*fitted[0], *fitted[1])):
+            [fitted] = frame.agg(*_statistics(columns, with_huge_values=True), F.count("*")).collect()
         return cls(list(columns), *fitted)
 
     @classmethod
@@ -54,19 +58,21 @@ def standardize_within(frame: DataFrame, by: Sequence[str], columns: Sequence[st
 
     The statistics are aggregated and joined back; a window would pull each group through one task.
     """
-    statistics = frame.groupBy(*by).agg(*_statistics(columns))
+    statistics = materialize(frame.groupBy(*by).agg(*_statistics(columns)))
+    if not statistics.where("exists(concat(_means, _sds), value -> abs(value) >= double('inf'))").isEmpty():
+        statistics = materialize(frame.groupBy(*by).agg(*_statistics(columns, with_huge_values=True)))
     scaled = array_of(
         f"IF(_sds[{i}] = 0, 0D, ({name} - _means[{i}]) / _sds[{i}])" for i, name in enumerate(columns)
     )
-    return join_lookup(frame, statistics, by).withColumn("features", scaled).drop("_means", "_sds")
+    return join_lookup(frame, statistics, by, is_stored=True).withColumn("features", scaled).drop("_means", "_sds")
 
 
-def _statistics(columns: Sequence[str]) -> list[Column]:
+def _statistics(columns: Sequence[str], with_huge_values: bool = False) -> list[Column]:
+    def measured(function: str, name: str) -> str:
+        shrunk = f"{function}({name} * {double_sql(SHRINK)}) / {double_sql(SHRINK)}"
+        plain = f"{function}({name})"
+        return f"IF(max(abs({name})) > {double_sql(HUGE)}, {shrunk}, {plain})" if with_huge_values else plain
+
     # Rounding can leave a constant column a tiny deviation, which scaling would blow up.
-    sds = array_of(
-        f"CASE WHEN min({name}) = max({name}) THEN 0D"
-        f" WHEN stddev_pop({name}) >= double('inf') THEN raise_error('{name} has values too large to scale')"
-        f" ELSE stddev_pop({name}) END"
-        for name in columns
-    )
-    return [array_of(f"avg({name})" for name in columns).alias("_means"), sds.alias("_sds")]
+    sds = array_of(f"IF(min({name}) = max({name}), 0D, {measured('stddev_pop', name)})" for name in columns)
+    return [array_of(measured("avg", name) for name in columns).alias("_means"), sds.alias("_sds")]

@@ -5,12 +5,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 
 from gapscope.columns import FEATURES
 from gapscope.execution import small_table
+from gapscope.operators.correlation import correlation_matrix
 from gapscope.operators.sampling import bootstrap, held_out_quotas, hold_out_last, split_by_label, split_by_row
-from gapscope.operators.scaling import Scaler
+from gapscope.operators.scaling import Scaler, standardize_within
 from gapscope.operators.training_sets import TrainingSet
 from gapscope.plans import features_sql, sampling
 from gapscope.plans.inputs_sql import NODES
@@ -69,9 +69,16 @@ def test_splitting_copes_with_odd_keys_and_refuses_unlabelled_rows(spark):
         split_by_label(rows.replace("A", None, "risk_label"), ["node"])
 
 
-def test_values_whose_variance_overflows_fail_the_scaling(spark):
-    with pytest.raises(PySparkException, match="too large to scale"):
-        Scaler.fit(small_table(spark, [(1e200,), (0.0,)], "x double"), ["x"])
+@pytest.mark.parametrize("huge", [1e100, 1e200, -1.7e308])
+def test_one_huge_value_is_scaled_and_correlated_like_any_other(spark, huge):
+    values = [(0, huge, huge, None), (0, 1.0, 5.0, 2.0), (1, 2.0, 3.0, 1.0), (1, 4.0, 4.0, 7.0)]
+    rows = small_table(spark, values, "part int, x double, y double, z double")
+    scaled = np.stack(local(rows.select(Scaler.fit(rows, ["x", "y"]).vector().alias("features"))).features)
+    assert scaled.mean(axis=0) == pytest.approx(0) and scaled.std(axis=0) == pytest.approx(1)
+    assert np.abs(np.stack(local(standardize_within(rows, ["part"], ["x", "y"])).features)) == pytest.approx(1)
+    matrix = local(correlation_matrix(rows, ["x", "y", "z"])).set_index(["column_a", "column_b"]).correlation
+    assert matrix["x", "y"] == pytest.approx(1)
+    assert matrix["x", "z"] == pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1])
 
 
 def test_an_empty_test_side_falls_back_to_the_whole_table(spark):
