@@ -3,6 +3,8 @@
 The table is converted once into bounded blocks of NumPy arrays and cached on the executors. A pass sends
 the current parameters out, summarises every block, and merges the fixed-size summaries in a tree. Blocks
 lost with an executor are rebuilt from the source, which callers checkpoint.
+
+The blocks are an RDD: they are opaque to Catalyst, and a fit of hundreds of passes should not plan a query for each.
 """
 
 from __future__ import annotations
@@ -11,18 +13,22 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from gapscope.session import shared_folder
+
 BLOCK_ROWS = 32_768
 
 # Most summaries that one task, or the application, merges.
 FAN_IN = 32
 
-_SCHEMA = "slot bigint, value binary"
+# Updated blocks are checkpointed this often, which bounds the work of rebuilding a lost one.
+CHECKPOINT_EVERY = 8
 
 
 def add_summaries(left: Any, right: Any) -> Any:
@@ -37,10 +43,13 @@ class Blocks:
 
     def __init__(self, frame: DataFrame, prepare: Callable[[pa.Table], Any], block_rows: int = BLOCK_ROWS):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pickled(map(prepare, _runs_of_rows(batches, block_rows)))
+            for rows in _runs_of_rows(batches, block_rows):
+                yield pa.record_batch({"block": [pickle.dumps(prepare(rows), pickle.HIGHEST_PROTOCOL)]})
 
-        self._versions = [frame.mapInArrow(pack, _SCHEMA).persist()]
-        self._n_partitions = self._versions[0].rdd.getNumPartitions()
+        shared_folder(frame.sparkSession)
+        blocks = frame.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        self._versions, self._n_updates = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+        self._n_partitions = blocks.getNumPartitions()
 
     def __enter__(self) -> Blocks:
         return self
@@ -51,29 +60,29 @@ class Blocks:
     def fold(self, summarise: Callable[[Any], Any], merge: Callable[[Any, Any], Any] = add_summaries) -> Any:
         """Merge ``summarise(block)`` over all blocks, always in the same order; None without blocks."""
 
-        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = map(summarise, _unpickled(batches))
+        def summarise_partition(slot: int, blocks: Iterator) -> Iterator[tuple[int, Any]]:
+            summaries = map(summarise, blocks)
             first = next(summaries, None)
             if first is not None:
-                yield from _pickled([reduce(merge, summaries, first)], TaskContext.get().partitionId())
+                yield slot, reduce(merge, summaries, first)
 
-        def merge_siblings(rows: pa.Table) -> pa.Table:
-            merged = reduce(merge, _unpickled([rows.sort_by("slot")]))
-            return pa.Table.from_batches(_pickled([merged], rows["parent"][0].as_py()))
+        def merge_in_order(siblings: Iterable[tuple[int, Any]]) -> Any:
+            return reduce(merge, (summary for _, summary in sorted(siblings, key=itemgetter(0))))
 
-        level, width = self._versions[-1].mapInArrow(summarise_partition, _SCHEMA), self._n_partitions
+        level, width = self._versions[-1].mapPartitionsWithIndex(summarise_partition), self._n_partitions
         while width > FAN_IN:
             width = math.ceil(width / FAN_IN)
-            siblings = level.selectExpr("*", f"slot div {FAN_IN} AS parent").repartition(width, "parent")
-            level = siblings.groupBy("parent").applyInArrow(merge_siblings, _SCHEMA)
-        top = level.toArrow()
+            level = level.keyBy(lambda entry: entry[0] // FAN_IN).groupByKey(width).mapValues(merge_in_order)
+        top = level.collect()
         self._release(keep=1)
-        return reduce(merge, _unpickled([top.sort_by("slot")])) if top.num_rows else None
+        return merge_in_order(top) if top else None
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by ``change(block)``. The work is done within the next pass."""
-        changed = self._versions[-1].mapInArrow(lambda batches: _pickled(map(change, _unpickled(batches))), _SCHEMA)
-        self._versions.append(changed.persist())
+        self._versions.append(self._versions[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self._n_updates += 1
+        if self._n_updates % CHECKPOINT_EVERY == 0:
+            self._versions[-1].checkpoint()
 
     def _release(self, keep: int) -> None:
         while len(self._versions) > keep:
@@ -89,12 +98,3 @@ def _runs_of_rows(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa
             waiting = waiting.slice(n_rows)
     if waiting is not None and waiting.num_rows:
         yield waiting
-
-
-def _pickled(values: Iterable, slot: int = 0) -> Iterator[pa.RecordBatch]:
-    for value in values:
-        yield pa.record_batch({"slot": [slot], "value": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
-
-
-def _unpickled(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["value"])

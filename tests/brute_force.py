@@ -84,7 +84,15 @@ def davies_bouldin(vectors, labels):
 
 
 def logistic_optimum(vectors, codes):
-    """Newton's method. Gives the least objective and the class probabilities there."""
+    """The least objective, and the class probabilities there."""
+    weights = logistic_weights(vectors, codes)
+    logits = vectors @ weights[:, :-1].T + weights[:, -1]
+    log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    return np.square(weights[:, :-1]).sum() / 2 - log_chances[np.arange(len(codes)), codes].sum(), np.exp(log_chances)
+
+
+def logistic_weights(vectors, codes):
+    """Newton's method. Gives one row per class, with the intercept last."""
     inputs, truth = np.column_stack([vectors, np.ones(len(vectors))]), np.eye(codes.max() + 1)[codes]
     penalised = np.append(np.ones(vectors.shape[1]), 0)
     weights = np.zeros((truth.shape[1], inputs.shape[1]))
@@ -99,7 +107,7 @@ def logistic_optimum(vectors, codes):
         )
         hessian += np.diag(np.tile(penalised, len(weights)))
         weights -= 0.7 * np.linalg.lstsq(hessian, gradient.ravel(), rcond=1e-12)[0].reshape(weights.shape)
-    return -np.log(chances[truth > 0]).sum() + np.square(weights * penalised).sum() / 2, chances
+    return weights
 
 
 def isolation_depths(vectors, n_trees=100):
@@ -120,8 +128,11 @@ def isolation_depths(vectors, n_trees=100):
     return total / n_trees
 
 
-def boosted_logits(vectors, codes, n_trees, depth, rate):
-    """Greedy second-order boosting over all rows, features and thresholds, one tree after the other."""
+def boosted_logits(vectors, codes, n_trees, depth, rate, splits=None):
+    """Greedy second-order boosting over all rows, features and thresholds, one tree after the other.
+
+    Each split's feature and loss reduction are appended to ``splits``.
+    """
     truth = np.eye(codes.max() + 1)[codes]
     logits = np.zeros(truth.shape)
 
@@ -129,11 +140,15 @@ def boosted_logits(vectors, codes, n_trees, depth, rate):
         def quality(mask):
             return gradient[mask].sum() ** 2 / (curvature[mask].sum() + 1)
 
-        lefts = [rows & (column <= value) for column in vectors.T for value in np.unique(column)] if levels else []
-        lefts = [left for left in lefts if min(curvature[left].sum(), curvature[rows & ~left].sum()) >= 1]
-        left = max(lefts, key=lambda mask: quality(mask) + quality(rows & ~mask), default=None)
-        if left is None or quality(left) + quality(rows & ~left) <= quality(rows) + 2e-6:
+        cuts = [(n, value) for n, column in enumerate(vectors.T) for value in np.unique(column)] if levels else []
+        lefts = [(n, rows & (vectors[:, n] <= value)) for n, value in cuts]
+        lefts = [(n, left) for n, left in lefts if min(curvature[left].sum(), curvature[rows & ~left].sum()) >= 1]
+        gains = [(quality(left) + quality(rows & ~left) - quality(rows)) / 2 for _, left in lefts]
+        if max(gains, default=0) <= 1e-6:
             return rows * -rate * gradient[rows].sum() / (curvature[rows].sum() + 1)
+        feature, left = lefts[np.argmax(gains)]
+        if splits is not None:
+            splits.append((feature, max(gains)))
         return grow(left, gradient, curvature, levels - 1) + grow(rows & ~left, gradient, curvature, levels - 1)
 
     for _ in range(n_trees):

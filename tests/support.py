@@ -139,3 +139,9 @@ def stop_at(monkeypatch, owner, method, when):
 def data_files(folder):
     """The data files below a folder. Spark never reuses a file name, so equal sets mean untouched data."""
     return set(Path(folder).rglob("part-*"))
+
+
+def lose_cached_blocks(spark):
+    """Drop everything that the executors hold, as their loss would."""
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

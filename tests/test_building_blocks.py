@@ -9,7 +9,7 @@ from gapscope.operators import passes
 from gapscope.operators.components import connected_components
 from gapscope.operators.joins import join_lookup
 from gapscope.operators.ranking import order_statistic, with_row_index
-from tests.support import local
+from tests.support import local, lose_cached_blocks
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -24,6 +24,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert placed.task[placed.key == 7].nunique() > 1
 
 
+def test_more_hot_keys_than_can_be_broadcast_are_all_split(spark):
+    frame, lookup = spark.range(1200).selectExpr("id", "id % 6 AS key"), spark.range(6).selectExpr("id AS key", "-id AS x")
+    placed = local(join_lookup(frame, lookup, ["key"]).withColumn("task", F.spark_partition_id()), "id")
+    assert placed.id.tolist() == list(range(1200)) and (placed.x == -placed.key).all()
+    assert placed.groupby("key").task.nunique().min() > 1
+
+
 def test_rows_are_numbered_in_code_point_order(spark):
     codes = ["b", "B", "a", "", "\U0001f600", "\uffee", *(f"n{i}" for i in range(200))]
     frame = small_table(spark, zip(codes), "code string").repartition(5)
@@ -55,12 +62,17 @@ def test_order_statistics_with_ties_and_clumps(spark):
 
 def test_a_pass_merges_many_partitions_in_a_tree_and_sees_updates(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
+    monkeypatch.setattr(passes, "CHECKPOINT_EVERY", 2)
     with passes.Blocks(spark.range(0, 1000, 1, 11), lambda rows: rows["id"].to_numpy(), block_rows=40) as blocks:
         assert blocks.fold(lambda ids: {"sum": ids.sum(), "rows": len(ids)}) == {"sum": 499_500, "rows": 1000}
         blocks.update(lambda ids: ids * 2)
         assert blocks.fold(np.max, max) == 1998
-        spark.catalog.clearCache()
+        lose_cached_blocks(spark)
         assert blocks.fold(np.sum) == 999_000
+        blocks.update(lambda ids: ids + 1)
+        assert blocks.fold(np.sum) == 1_000_000
+        lose_cached_blocks(spark)
+        assert blocks.fold(np.sum) == 1_000_000
 
 
 @pytest.mark.parametrize("final_edges", [40, 10_000])
