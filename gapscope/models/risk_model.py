@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapscope.functions.arrays import map_vectors
 from gapscope.functions.measures import FEATURE_FORMULAS, RISK_BANDS
 from gapscope.functions.vectors import argmax
-from gapscope.models.scorers import SCORERS, Scorer
+from gapscope.models.scorers import SCORERS, LayerScorer, Scorer, TreeScorer
 from gapscope.operators.features import with_model_inputs
 from gapscope.operators.labels import decode_label
 from gapscope.operators.scaling import Scaler
@@ -19,30 +20,36 @@ from gapscope.sources.storage import Folder
 PROBABILITY_COLUMNS = {band: f"p_{band.lower()}" for band in sorted(RISK_BANDS)}
 PREDICTION_COLUMNS = (*PROBABILITY_COLUMNS.values(), "predicted_label")
 
-_DOCUMENT = "model.json"
+MODEL_DOCUMENT = "model.json"
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A gap-risk classifier. Its scorer's probabilities are in ``class_names`` order."""
+    """A gap-risk classifier. Its scorer's probabilities are in ``class_names`` order.
+
+    If it ``only_ranks`` the classes, they choose the label but are not to be read as chances.
+    """
 
     scaler: Scaler
     class_names: Sequence[str]
     scorer: Scorer
     formulas: Mapping[str, str] = field(default_factory=FEATURE_FORMULAS.copy)
+    only_ranks: bool = False
 
     @classmethod
     def load(cls, folder: Folder) -> RiskModel:
         """Read a model from the folder that :meth:`save` wrote."""
-        saved = folder.require_document(_DOCUMENT)
+        saved = folder.require_document(MODEL_DOCUMENT)
         scorer = SCORERS[saved["kind"]].load(folder, saved["parameters"])
-        return cls(Scaler(**saved["scaler"]), saved["class_names"], scorer, saved["formulas"])
+        scaler = Scaler(**saved["scaler"])
+        return cls(scaler, saved["class_names"], scorer, saved["formulas"], saved.get("only_ranks", False))
 
     def save(self, folder: Folder) -> None:
         """Write everything that scoring needs into one folder."""
-        fitted = {"kind": self.scorer.kind, "parameters": self.scorer.save(folder)}
+        folder.withdraw_document(MODEL_DOCUMENT)
+        fitted = {"kind": self.scorer.kind, "parameters": self.scorer.save(folder), "only_ranks": self.only_ranks}
         inputs = {"formulas": self.formulas, "scaler": asdict(self.scaler)}
-        folder.write_document(_DOCUMENT, {**inputs, "class_names": self.class_names, **fitted})
+        folder.write_document(MODEL_DOCUMENT, {**inputs, "class_names": self.class_names, **fitted})
 
     def transform(self, figures: DataFrame) -> DataFrame:
         """Add the columns of :meth:`predict` to rows of raw figures; they are null for unusable rows."""
@@ -53,21 +60,38 @@ class RiskModel:
 
         The earliest class wins a tie, and a risk band that the model never saw has probability 0.
         """
-        chances = {name: f"probability[{position}]" for position, name in enumerate(self.class_names)}
-        unseen = "IF(probability IS NULL, NULL, 0D)"
+        return self.scorer.with_probability(scaled).withColumns(self.verdict("probability"))
+
+    def verdict(self, probability: str) -> dict[str, Column]:
+        """The ``PREDICTION_COLUMNS``, given a column of the scorer's probabilities."""
+        chances = {name: f"{probability}[{position}]" for position, name in enumerate(self.class_names)}
+        unseen = f"IF({probability} IS NULL, NULL, 0D)"
         columns = {column: F.expr(chances.get(band, unseen)) for band, column in PROBABILITY_COLUMNS.items()}
-        columns["predicted_label"] = decode_label(self.class_names, argmax("probability"))
-        return self.scorer.with_probability(scaled).withColumns(columns)
+        return {**columns, "predicted_label": decode_label(self.class_names, argmax(probability))}
 
 
 def score_with_each(models: Mapping[str, RiskModel], figures: DataFrame) -> DataFrame:
-    """Score raw figures with several models in one pass: a row per input row and ``model_name``."""
-    scored, verdicts = figures, []
+    """Score raw figures with several models in one pass: a row per input row and ``model_name``.
+
+    All scorers that need Python share one round trip to it.
+    """
+    scored, in_python, verdicts = figures, {}, []
     for position, (name, model) in enumerate(models.items()):
-        verdict = F.struct(F.lit(name).alias("model_name"), *PREDICTION_COLUMNS).alias(f"_verdict{position}")
-        scored = model.transform(scored).select(*figures.columns, *verdicts, verdict)
-        verdicts.append(f"_verdict{position}")
-    return scored.select(*figures.columns, F.inline(F.array(*verdicts)))
+        column, inputs = f"_model{position}", with_model_inputs(scored, model.formulas, model.scaler)
+        if isinstance(model.scorer, (LayerScorer, TreeScorer)):
+            scored = inputs.selectExpr(*scored.columns, f"features AS {column}")
+            in_python[column] = map_vectors(model.scorer.probabilities, column)
+        else:
+            scored = model.scorer.with_probability(inputs).selectExpr(*scored.columns, f"probability AS {column}")
+        verdict = (value.alias(field_name) for field_name, value in model.verdict(column).items())
+        verdicts.append(F.struct(F.lit(name).alias("model_name"), *verdict))
+    return scored.withColumns(in_python).select(*figures.columns, F.inline(F.array(*verdicts)))
+
+
+def true_label_probability() -> Column:
+    """The probability that a prediction gave to the row's ``risk_label``."""
+    choices = " ".join(f"WHEN '{band}' THEN {column}" for band, column in PROBABILITY_COLUMNS.items())
+    return F.expr(f"CASE risk_label {choices} END")
 
 
 def without_predictions(frame: DataFrame) -> DataFrame:

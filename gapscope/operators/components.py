@@ -29,8 +29,9 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
         priority = keyed_hash(["neighbour"], "contraction", seed=len(contractions))
         merged, _ = materialize_step(ends.groupBy("point_id").agg(F.min_by("neighbour", priority).alias("to")))
         contractions.append(merged)
-        renamed = join_lookup(join_lookup(edges, merged.toDF("a", "new_a"), ["a"]), merged.toDF("b", "new_b"), ["b"])
-        edges, n_edges = materialize_step(_simple(renamed.selectExpr("new_a AS a", "new_b AS b")))
+        for end in "ab":
+            edges = join_lookup(edges, merged.toDF(end, f"new_{end}"), [end], is_stored=True)
+        edges, n_edges = materialize_step(_simple(edges.selectExpr("new_a AS a", "new_b AS b")))
 
     labels = edges.groupBy().applyInArrow(_label_vertices, "point_id bigint, component bigint")
     for merged in reversed(contractions):

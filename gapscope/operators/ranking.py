@@ -78,7 +78,7 @@ def order_statistic(
     ranges = frame.groupBy(*by).agg(*extent).withColumn("_rank", rank.cast("bigint"))
     while True:
         ranges = materialize(ranges)
-        candidates = join_lookup(frame, ranges, by).where(f"{value} BETWEEN _low AND _high")
+        candidates = join_lookup(frame, ranges, by, is_stored=True).where(f"{value} BETWEEN _low AND _high")
         if ranges.where(f"n_rows > {sortable_rows} AND _low < _high").isEmpty():
             break
         bucket = F.expr(f"width_bucket({value}, _low, _high, {_HISTOGRAM_BUCKETS}) AS _bucket")

@@ -86,8 +86,14 @@ class TrainingSet:
 def scale_without_split(labelled: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> TrainingSet:
     """Scale real rows and use them all for training."""
     rows = materialize(labelled.selectExpr(*keys, "risk_label", "'train' AS split_name", *features))
-    scaler = Scaler.fit(rows, features)
-    return TrainingSet.of(rows.withColumn("features", scaler.vector()).drop(*features), keys, scaler)
+    return scale_given_split(rows, keys, features)
+
+
+def scale_given_split(rows: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> TrainingSet:
+    """Scale rows that have a ``split_name``, and are cheap to read again, by their training side."""
+    scaler = Scaler.fit(rows.where("split_name = 'train'"), features)
+    scaled = rows.select(*keys, "risk_label", "split_name", scaler.vector().alias("features"))
+    return TrainingSet.of(scaled, keys, scaler)
 
 
 def split_then_scale(

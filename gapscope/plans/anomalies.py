@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.columns import NODE_KEY, SNAPSHOT_KEY
+from gapscope.functions.randomness import DEFAULT_SEED
 from gapscope.operators import isolation
 from gapscope.operators.joins import join_lookup
 from gapscope.operators.points import with_cohort
@@ -15,13 +16,20 @@ from gapscope.sources.saved_models import SavedModels
 from gapscope.sources.storage import Folder
 
 
-def isolation_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def isolation_forest_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contamination: float = isolation.CONTAMINATION,
+    n_trees: int = 100,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Score how isolated each of this week's nodes is, and flag the most unusual tenth with -1.
 
     Writes the flagged nodes to ``anomalies`` and their number to ``anomaly_count``.
     """
-    scored = _fit_and_score(*scaled_nodes(spark, data_dir), NODE_KEY)
-    flagged = isolation.flag_anomalies(scored, ["cohort"]).drop("cohort")
+    scored = _fit_and_score(*scaled_nodes(spark, data_dir), NODE_KEY, n_trees=n_trees, seed=seed)
+    flagged = isolation.flag_anomalies(scored, ["cohort"], contamination).drop("cohort")
     Folder.for_output(spark, output_dir).write_tables(**isolation.anomaly_tables(flagged, NODE_KEY))
     return flagged
 
@@ -48,7 +56,7 @@ def saved_isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(anomalous, counts, ["week_start"]).select(*SNAPSHOT_KEY, "anomaly_score", "n_anomalies")
 
 
-def _fit_and_score(rows: DataFrame, scaler: Scaler, keys: tuple[str, ...]) -> DataFrame:
+def _fit_and_score(rows: DataFrame, scaler: Scaler, keys: tuple[str, ...], **settings: int) -> DataFrame:
     rows = with_cohort(rows)
-    forests = isolation.fit_isolation_forests(rows, keys, {0: scaler.n_rows} if scaler.n_rows else {})
+    forests = isolation.fit_isolation_forests(rows, keys, {0: scaler.n_rows} if scaler.n_rows else {}, **settings)
     return isolation.with_anomaly_scores(rows, forests).select("cohort", *keys, "anomaly_score")

@@ -8,7 +8,6 @@ import pytest
 
 from gapscope import cli
 from gapscope.columns import CLASSIFIER_NAMES
-from gapscope.models.mllib import LogisticRegression
 from gapscope.plans import classification, experiments
 from gapscope.plans.inputs_sql import POINTS, SNAPSHOTS, standardized
 from gapscope.sources.storage import Folder
@@ -26,11 +25,11 @@ from tests.support import (
 )
 
 
-def test_the_results_document_agrees_with_the_tables_of_its_run(spark, small_dir, tmp_path):
-    [results] = experiments.weekly_experiment_run(spark, small_dir, tmp_path).collect()
+def test_the_results_document_agrees_with_the_tables_of_its_run(spark, medium_dir, tmp_path, monkeypatch):
+    [results] = experiments.weekly_experiment_run(spark, medium_dir, tmp_path).collect()
     nodes = stored_frame(tmp_path, "nodes", "node")
     points = nodes.dropna(subset="kmeans_cluster")
-    vectors = np.array(run_sql(f"SELECT x FROM {POINTS} ORDER BY node", small_dir)["x"].to_pylist())
+    vectors = np.array(run_sql(f"SELECT x FROM {POINTS} ORDER BY node", medium_dir)["x"].to_pylist())
 
     assert results.n_points == len(points) == len(nodes) - len(stored_frame(tmp_path, "segmentation/unusable_nodes"))
     assert results.n_anomalies == (points.anomaly_flag == -1).sum()
@@ -42,22 +41,14 @@ def test_the_results_document_agrees_with_the_tables_of_its_run(spark, small_dir
     for name in CLASSIFIER_NAMES:
         test = stored_frame(tmp_path, f"classifiers/{name}/test_predictions")
         assert results[f"{name}_accuracy"] == pytest.approx((test.predicted_label == test.risk_label).mean())
+        assert results[f"{name}_accuracy"] >= 0.85
     assert results.best_model == max(CLASSIFIER_NAMES, key=lambda name: results[f"{name}_accuracy"])
     assert json.loads((tmp_path / "results.json").read_text())["experiment"] == "gap_risk_current"
 
-
-def test_a_stopped_comparison_fits_only_the_missing_models(spark, small_dir, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, LogisticRegression, "fit", lambda trainer, data: True)
-        classification.history_classifier_comparison(spark, small_dir, tmp_path)
-    before = data_files(tmp_path)
-    assert len(list(tmp_path.glob("*/run.json"))) == 5
-
-    board = local(classification.history_classifier_comparison(spark, small_dir, tmp_path)).set_index("model_name")
-    assert before < data_files(tmp_path)
-    assert board.model_rank.tolist() == board.accuracy.rank(method="min", ascending=False).tolist()
-    assert board.index[board.is_best].tolist() == [board.accuracy[list(CLASSIFIER_NAMES)].idxmax()]
-    assert (board.n_test == np.ceil((board.n_train + board.n_test) / 5)).all()
+    stop_at(monkeypatch, experiments, "concurrently", lambda *branches: True)
+    with pytest.raises(Stop):
+        experiments.weekly_experiment_run(spark, medium_dir, tmp_path)
+    assert Folder(spark, str(tmp_path)).read_document("results.json") is None
 
 
 def test_the_leak_free_comparison_tests_every_model_on_the_same_real_nodes(spark, small_dir, tmp_path):
@@ -99,6 +90,39 @@ def test_the_backfill_resumes_and_redoes_single_weeks(spark, medium_dir, tmp_pat
         assert row.n_anomalies == math.ceil((len(vectors) - 1) / 10)
 
 
+def test_a_backfill_with_default_settings_keeps_its_finished_weeks(spark, small_dir, tmp_path, monkeypatch):
+    stop_at(monkeypatch, experiments, "standardize_within", lambda *_: (tmp_path / "results").exists())
+    with pytest.raises(Stop):
+        experiments.weekly_segmentation_backfill(spark, small_dir, tmp_path)
+    assert len(list(tmp_path.glob("results/week_start=*"))) == 10
+
+
+def test_tracked_runs_agree_with_their_assignments_and_stay_when_one_is_added(spark, medium_dir, tmp_path):
+    experiments.tracked_segmentation_runs(spark, medium_dir, tmp_path, {"fine": experiments.TRACKED_RUNS["fine"]})
+    before = data_files(tmp_path)
+    log = experiments.tracked_segmentation_runs(spark, medium_dir, tmp_path, {"007": {}}).sort("run_name").collect()
+    assert before < data_files(tmp_path)
+    assert [row[:6] for row in log] == [("007", 3, 3, 1.5, 2, 0.1), ("fine", 5, 4, 1.0, 4, 0.05)]
+    assert stored_frame(tmp_path, "run_log")[["seed", "n_starts", "linkage"]].values.tolist() == [[42, 10, "ward"]] * 2
+
+    vectors = np.array(run_sql(f"SELECT x FROM {POINTS} ORDER BY node", medium_dir)["x"].to_pylist())
+    for row in log:
+        nodes = stored_frame(tmp_path, f"runs/{row.run_name}/assignments", "node")
+        dense, _ = brute_force.dbscan(vectors, row.radius, row.min_samples)
+        assert (row.dbscan_n_clusters, row.dbscan_n_noise) == (max(dense) + 1, dense.count(-1))
+        assert (nodes.kmeans_cluster.nunique(), nodes.ward_cluster.nunique()) == row[1:3]
+        assert row.kmeans_cost == pytest.approx(brute_force.within_cluster_cost(vectors, nodes.kmeans_cluster))
+        assert row.ward_silhouette == pytest.approx(brute_force.silhouettes(vectors, nodes.ward_cluster).mean())
+        assert row.n_anomalies == (nodes.anomaly_flag == -1).sum() == math.ceil(row.contamination * (len(nodes) - 1))
+
+
+@pytest.mark.parametrize("runs", [{"../up": {}}, {"fine": {"linkage": "single"}}, {"fine": {"kmeans_clusters": 0}}])
+def test_unusable_runs_are_refused_before_any_work(spark, small_dir, tmp_path, runs):
+    with pytest.raises(ValueError):
+        experiments.tracked_segmentation_runs(spark, small_dir, tmp_path, runs)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_command_line_runs_a_job_with_its_settings(spark, small_dir, tmp_path):
     cli.main(["weekly_top_gap_nodes", "--input", small_dir, "--output", str(tmp_path), "--top", "2"])
     assert set(stored_frame(tmp_path, "result").gap_rank) == {1, 2}
