@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,9 @@ from gapscope.plans import (
     clustering,
     experiments,
     features,
+    forecasting,
     ingestion,
+    model_selection,
     run_logs,
     sampling,
     scoring,
@@ -36,24 +39,37 @@ _JOB_MODULES = (
     segment_quality,
     anomalies,
     classification,
+    model_selection,
+    forecasting,
     scoring,
     run_logs,
     monitoring,
 )
 
-# Every public function of a job module is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of a job module is a job."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_JOB_MODULES)
+
+
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    description: str = "Stock availability analytics on Spark.",
+) -> None:
     """Run one job and show its first rows. A result that the job did not store goes to the table ``result``."""
-    options = vars(_parser().parse_args(arguments))
-    job, data_dir = JOBS[options.pop("job")], options.pop("input")
+    options = vars(_parser(jobs, description).parse_args(arguments))
+    job, data_dir = jobs[options.pop("job")], options.pop("input")
     output = Folder(build_session(options.pop("master")), options.pop("output"))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output.path
@@ -63,10 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gapscope", description="Stock availability analytics on Spark.")
+def _parser(jobs: Mapping[str, Job], purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gapscope", description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(

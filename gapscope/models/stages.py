@@ -46,7 +46,7 @@ class RiskClassifier(Estimator):
         data = scale_without_split(labelled, self.keys, self.features)
         if not data.n_train:
             raise NoTrainingRows
-        return RiskClassifierModel(RiskModel(data.scaler, data.trained_classes, self.trainer.fit(data).scorer))
+        return RiskClassifierModel(self.trainer.fit(data).model(data))
 
 
 class RiskClassifierModel(Model, MLReadable, MLWritable):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields, is_dataclass, replace
 from fractions import Fraction
 from functools import partial
 from typing import Any, Protocol
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.execution import concurrently, small_table
-from gapscope.models.risk_model import PREDICTION_COLUMNS, RiskModel, without_predictions
+from gapscope.models.risk_model import MODEL_DOCUMENT, PREDICTION_COLUMNS, RiskModel, without_predictions
 from gapscope.models.scorers import Scorer
 from gapscope.operators.metrics import class_report, confusion_counts
 from gapscope.operators.training_sets import TrainingSet
@@ -28,6 +28,11 @@ class Fit:
     scorer: Scorer
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     facts: Mapping[str, Any] = field(default_factory=dict)
+    only_ranks: bool = False
+
+    def model(self, data: TrainingSet) -> RiskModel:
+        """The whole model, with the scaling and the classes of the set that it was fitted on."""
+        return RiskModel(data.scaler, data.trained_classes, self.scorer, only_ranks=self.only_ranks)
 
 
 class Trainer(Protocol):
@@ -52,11 +57,32 @@ class Run:
         return self.model.predict(scaled) if self.model else without_predictions(scaled)
 
 
+def configured(trainer: Trainer, settings: Mapping[str, Any] | None) -> Trainer:
+    """Change a trainer's settings by name. Those in its groups, such as its optimiser, need no prefix."""
+    for name, value in (settings or {}).items():
+        groups = {key: group for key, group in vars(trainer).items() if is_dataclass(group)}
+        owners = [key for key, group in groups.items() if name in vars(group)]
+        if owners:
+            trainer = replace(trainer, **{owners[0]: replace(groups[owners[0]], **{name: value})})
+        elif name in {setting.name for setting in fields(trainer)} - {"name", *groups}:
+            trainer = replace(trainer, **{name: value})
+        else:
+            raise ValueError(f"{trainer.name} has no setting {name!r}; it has {asdict(trainer)}.")
+    return trainer
+
+
+def withdraw_run(folder: Folder) -> None:
+    """Keep an earlier run's record and model in this folder from passing for those of the run that now begins."""
+    folder.withdraw_document(RUN_RECORD)
+    folder.child("model").withdraw_document(MODEL_DOCUMENT)
+
+
 def train_and_record(trainer: Trainer, data: TrainingSet, folder: Folder) -> Run:
     """Fit, then write the model, its test predictions, per-class report and training tables.
 
     The settings and the test accuracy go into ``run.json`` last, which marks the run as finished.
     """
+    withdraw_run(folder)
     record = {"model_name": trainer.name, "settings": asdict(trainer), "n_train": data.n_train}
     record.update(n_test=data.n_test, n_correct=None, accuracy=None)
     if not data.n_train:
@@ -64,7 +90,7 @@ def train_and_record(trainer: Trainer, data: TrainingSet, folder: Folder) -> Run
         return Run(None, record)
 
     fit = trainer.fit(data)
-    model = RiskModel(data.scaler, data.trained_classes, fit.scorer)
+    model = fit.model(data)
     n_correct, *_ = concurrently(
         folder.spark,
         partial(_evaluate, model, data, folder),

@@ -2,11 +2,13 @@
 
 Each fitted classifier gets a folder of its name. It holds the ``model`` with its scaling and class names,
 ``test_predictions``, a ``class_report``, any ``loss_curve`` or ``feature_importance``, and ``run.json``
-with the settings and the test accuracy.
+with the settings and the test accuracy. A job's ``settings`` change its trainer's by name, as in
+``{"max_depth": 8}``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,7 +23,7 @@ from gapscope.models.mllib import BoostedTrees, LogisticRegression, RandomForest
 from gapscope.models.network import EARLY_STOP_NETWORK, STEP_DECAY_NETWORK
 from gapscope.models.risk_model import PREDICTION_COLUMNS, RiskModel, without_predictions
 from gapscope.models.stages import AvailabilityMeasures, NoTrainingRows, RiskClassifier
-from gapscope.models.training import Run, Trainer, compare_classifiers, train_and_record
+from gapscope.models.training import Run, Trainer, compare_classifiers, configured, train_and_record
 from gapscope.operators.features import incomplete_rows, is_usable, with_measures
 from gapscope.operators.labels import class_sizes, encode_label, order_classes
 from gapscope.operators.leaderboards import gain_importance
@@ -43,60 +45,76 @@ COMPARED_TRAINERS = (
 )
 
 
-def random_forest_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def random_forest_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Train a forest of 200 trees on the weekly snapshots, and predict every snapshot's gap risk."""
     data = split_history(spark, data_dir)
-    return _predictions(_train(RandomForest(), data, output_dir), data)
+    return _predictions(_train(RandomForest(), settings, data, output_dir), data)
 
 
-def logistic_regression_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def logistic_regression_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Train a multinomial logistic regression on the weekly snapshots, and predict every snapshot's gap risk."""
     data = split_history(spark, data_dir)
-    return _predictions(_train(LogisticRegression(), data, output_dir), data)
+    return _predictions(_train(LogisticRegression(), settings, data, output_dir), data)
 
 
-def driver_only_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def driver_only_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Predict gap risk from the six loss drivers alone.
 
     ``demand_coverage`` is the gap in another unit, so models that see it hardly have to learn anything.
     This one shows how much the causes of loss really tell.
     """
     data = split_history(spark, data_dir).restricted_to(LOSS_DRIVERS)
-    return _predictions(_train(LogisticRegression(name="loss_driver_regression"), data, output_dir), data)
+    return _predictions(_train(LogisticRegression(name="loss_driver_regression"), settings, data, output_dir), data)
 
 
-def softmax_boosting_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def softmax_boosting_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Train multiclass boosted trees on the weekly snapshots, and predict every snapshot's gap risk."""
     data = split_history(spark, data_dir)
-    return _predictions(_train(SoftmaxBoosting(), data, output_dir), data)
+    return _predictions(_train(SoftmaxBoosting(), settings, data, output_dir), data)
 
 
-def boosting_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Track the boosted model's log loss on training and test rows as its trees are added."""
-    run = _train(SoftmaxBoosting(), split_history(spark, data_dir), output_dir)
+    run = _train(SoftmaxBoosting(), settings, split_history(spark, data_dir), output_dir)
     return run.tables["loss_curve"] if run.model else small_table(spark, [], boosting.CURVE_SCHEMA)
 
 
-def boosting_gap_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosting_gap_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Rank the features by their mean split gain in a boosted model trained on the history."""
-    run = _train(SoftmaxBoosting(), split_history(spark, data_dir), output_dir)
+    run = _train(SoftmaxBoosting(), settings, split_history(spark, data_dir), output_dir)
     if run.model:
         return run.tables["feature_importance"]
     return gain_importance(small_table(spark, [], boosting.SPLITS_SCHEMA), FEATURES)
 
 
-def network_early_stop_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def network_early_stop_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Train a neural network until its validation loss stalls, and predict with its best epoch's weights."""
     data = split_history(spark, data_dir)
-    run = _train(EARLY_STOP_NETWORK, data, output_dir)
+    run = _train(EARLY_STOP_NETWORK, settings, data, output_dir)
     epochs = {name: F.lit(run.record.get(name)).cast("int") for name in ("best_epoch", "epochs_run")}
     return _predictions(run, data).withColumns(epochs)
 
 
-def network_step_decay_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def network_step_decay_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Train a neural network with weight decay and a halving learning rate, and predict with its last weights."""
     data = split_history(spark, data_dir)
-    return _predictions(_train(STEP_DECAY_NETWORK, data, output_dir), data)
+    return _predictions(_train(STEP_DECAY_NETWORK, settings, data, output_dir), data)
 
 
 def network_training_resume(
@@ -114,7 +132,7 @@ def network_training_resume(
         if not data.n_train:
             return small_table(spark, [], network.CURVE_SCHEMA).drop("val_loss")
         fit = STEP_DECAY_NETWORK.fit(data, output, stop_after)
-    RiskModel(data.scaler, data.trained_classes, fit.scorer).save(output.child("model"))
+    fit.model(data).save(output.child("model"))
     return output.write_table("loss_curve", fit.tables["loss_curve"].drop("val_loss"))
 
 
@@ -160,7 +178,9 @@ def model_save_reload_score(spark: SparkSession, data_dir: str, output_dir: str
     return output.write_table("scored_nodes", report)
 
 
-def boosted_trees_node_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_trees_node_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | None = None
+) -> DataFrame:
     """Fit gradient-boosted trees on about four fifths of this week's real, unscaled nodes, and predict all.
 
     Labels are coded by falling frequency. Unusable and unlabelled nodes are written to ``set_aside``.
@@ -175,7 +195,7 @@ def boosted_trees_node_risk(spark: SparkSession, data_dir: str, output_dir: str
     data = TrainingSet.of(union_all(sides), NODE_KEY, unscaled)
     classes = order_classes(class_sizes(nodes), "frequency")
     data = replace(data, class_names=classes, trained_classes=[c for c in classes if c in data.trained_classes])
-    run = _train(BoostedTrees(), data, output.path)
+    run = _train(BoostedTrees(), settings, data, output.path)
     predicted = run.predict(nodes).withColumn("label_code", encode_label(classes))
     return predicted.select(*NODE_KEY, "risk_label", "label_code", "in_train", "in_test", "predicted_label")
 
@@ -206,9 +226,9 @@ def history_classifier_comparison(spark: SparkSession, data_dir: str, output_dir
     return compare_classifiers([*COMPARED_TRAINERS, BoostedTrees()], data, output, keep_finished=True)
 
 
-def _train(trainer: Trainer, data: TrainingSet, output_dir: str | None) -> Run:
+def _train(trainer: Trainer, settings: Mapping | None, data: TrainingSet, output_dir: str | None) -> Run:
     output = Folder.for_output(data.rows.sparkSession, output_dir)
-    return train_and_record(trainer, data, output.child(trainer.name))
+    return train_and_record(configured(trainer, settings), data, output.child(trainer.name))
 
 
 def _predictions(run: Run, data: TrainingSet) -> DataFrame:

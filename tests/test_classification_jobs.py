@@ -29,6 +29,12 @@ def test_held_out_accuracy(spark, medium_dir, tmp_path, job, lowest, highest):
     assert json.loads(record.read_text())["accuracy"] == pytest.approx(accuracy)
 
 
+def test_a_jobs_settings_take_effect_and_are_recorded(spark, small_dir, tmp_path):
+    curve = classification.boosting_loss_curve(spark, small_dir, tmp_path, {"n_iterations": 3, "max_depth": 1})
+    settings = json.loads((tmp_path / "softmax_boosting/run.json").read_text())["settings"]
+    assert (curve.count(), settings["n_iterations"], settings["trees"]["max_depth"]) == (3, 3, 1)
+
+
 def test_boosting_with_its_curve_and_importances(spark, medium_dir, tmp_path):
     rows = local(classification.softmax_boosting_risk(spark, medium_dir, tmp_path))
     assert (rows.predicted_label == rows.risk_label)[rows.split_name == "test"].mean() >= 0.95

@@ -54,7 +54,8 @@ def test_linear_scores_stay_in_the_jvm_and_can_be_filtered_cheaply(spark, small_
 
 
 def test_the_backtest_scans_the_history_once_for_all_models(spark, small_dir, plan_of):
-    assert operators(plan_of(scoring.saved_model_backtest(spark, small_dir))).count("Scan") == 1
+    steps = operators(plan_of(scoring.saved_model_backtest(spark, small_dir)))
+    assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1
 
 
 def test_accuracy_does_not_read_probabilities(spark, small_dir, plan_of):
