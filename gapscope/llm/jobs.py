@@ -19,12 +19,19 @@ from gapscope.llm.jaccard_join import JaccardJoin
 from gapscope.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger
 from gapscope.llm.quality import ACCEPTED_SCORE, fit_quality, is_held_out, trusted_documents
 from gapscope.llm.repeated_spans import remove_repeated_spans
+from gapscope.llm.revisits import resolve_revisits
 from gapscope.llm.tables import BYTE_PAIR_RANKS, PIECE_MODEL, read_corpus_table, vocabulary_path
 from gapscope.llm.top_k import quantise, top_k
 from gapscope.llm.training_shards import SEQUENCE_LENGTH, SHARD_SEQUENCES, write_training_shards
+from gapscope.llm.warc import read_warc
 from gapscope.sources.storage import Folder
 
 
+def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every not-modified revisit in a folder of WARC files the headers and the payload that it stands for."""
+    return resolve_revisits(read_warc(spark, data_dir))
+
+
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Encode every document with SentencePiece and an end id, decode it again, and give digests of both."""
     model = sentence_pieces.PieceModel.load(spark, vocabulary_path(PIECE_MODEL, tokenizer_dir))
