@@ -11,6 +11,8 @@ import math
 import re
 from bisect import bisect
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -78,7 +80,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     ``spans`` holds all strong findings and the linked weak ones as ``kind, start, end`` in code points, ordered by
     start and then as the detectors are listed. ``links`` holds the pairs ``first, second`` of complementary spans that
     share a scope and follow each other within ``reach``. A null or empty text has neither. Rows are judged one by
-    one, also where ids are repeated or null. An empty table gives no rows, and other columns are ignored.
+    one, also where ids are repeated or null, and texts are scanned whole. An empty table gives no rows, and other
+    columns are ignored.
     """
     scanned = with_text_columns(docs.select("doc_id", "text"), _parts, _PARTS)
     scanned = materialize(scanned.select("doc_id", "parts", F.monotonically_increasing_id().alias("row")))
@@ -111,8 +114,8 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _complementary() -> Column:
-    pairs = [(a, b) for left, right in COMPLEMENTS for a in left for b in right]
-    return F.concat_ws(" ", "first.kind", "second.kind").isin([" ".join(p) for pair in pairs for p in (pair, pair[::-1])])
+    sides = [ordered for kinds in COMPLEMENTS for ordered in (kinds, kinds[::-1])]
+    return reduce(or_, (F.col("first.kind").isin(*left) & F.col("second.kind").isin(*right) for left, right in sides))
 
 
 def _parts(texts: pa.Array) -> dict:

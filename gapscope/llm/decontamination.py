@@ -44,9 +44,11 @@ def find_contamination(
     ``spans``, the maximal runs of hit words as word positions with exclusive ends; ``n_hit``, the words in those;
     ``item_ids``, distinct and sorted as strings; and ``contaminated``. They replace columns of the same names.
 
-    Every row is kept and judged by its text alone; a null text has no words. An item with a null id hits words but
-    is not listed. Without items nothing is hit. Documents are not shuffled while the items fit ``portion_bytes``;
-    a larger benchmark takes one scan per portion, and the findings are merged by a join.
+    Every row, repeated or not, is kept and judged by its whole text alone; a null text has no words. An item with a
+    null id hits words but is not listed. Without items nothing is hit, and without documents there are no rows.
+
+    Documents are not shuffled while the items fit ``portion_bytes``. A larger benchmark takes one scan per portion,
+    and the findings are merged by a join.
     """
     portions = _portions(items, portion_bytes)
     found = with_text_columns(docs, _Benchmark(next(portions), window_words).search, _FINDINGS)

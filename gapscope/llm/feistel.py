@@ -44,7 +44,7 @@ class FeistelPermutation:
         while len(outside):
             left, right = arrange(values[outside] >> half, values[outside] & mask)
             for step_key in step_keys:
-                left, right = right, left ^ mix(right ^ step_key) & mask
+                left, right = right, left ^ (mix(right ^ step_key) & mask)
             high, low = arrange(left, right)
             values[outside] = high << half | low
             outside = outside[values[outside] >= self.size]

@@ -52,7 +52,8 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, with A-Z in lower case. A document of fewer words than a shingle has
     them as its one shingle; one without words, or with a null text, has none and links with nothing. Every row is
-    a document of its own, also where ids are repeated or null. Other columns are ignored.
+    a document of its own, also where ids are repeated or null. Texts count whole, however long. An empty table gives
+    no rows, and other columns are ignored.
     """
 
     threshold: Fraction
@@ -149,7 +150,7 @@ class JaccardJoin:
         homes = members.where("member = group").selectExpr("group AS leader", "component AS home")
         entries = join_lookup(self.postings, homes, ["leader"], is_stored=True).join(cells.hint("merge"), "group")
         entries = entries.withColumn("is_outsider", F.expr("coalesce(component != home, true)"))
-        entries = materialize(entries.select("shingle", "is_outsider", "is_indexed", "cell", "component", "size", "rest"))
+        entries = materialize(entries.drop("group", "leader", "leader_size", "home"))
 
         sides = F.expr("explode(if(is_outsider, array(true, false), array(true)))")
         indexed = entries.where("is_indexed").withColumn("is_outsider", sides)
@@ -158,7 +159,8 @@ class JaccardJoin:
         pairs = pairs.where(self._may_link("least(a.rest, b.rest)", "a.size", "b.size"))
         pairs = pairs.selectExpr("least(a.cell, b.cell) AS cell_a", "greatest(a.cell, b.cell) AS cell_b").distinct()
         for end in "ab":
-            pairs = pairs.join(members.selectExpr(f"cell AS cell_{end}", f"member AS {end}").hint("merge"), f"cell_{end}")
+            expansion = members.selectExpr(f"cell AS cell_{end}", f"member AS {end}")
+            pairs = pairs.join(expansion.hint("merge"), f"cell_{end}")
         return pairs.where("cell_a < cell_b OR a < b").select("a", "b")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
@@ -201,13 +203,16 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners, words.window_hashes(firsts, stops)
 
 
-def _profiles(block: pa.Table, owners: np.ndarray, hashes: np.ndarray, magnitudes: np.ndarray, threshold: Fraction) -> dict:
+def _profiles(
+    block: pa.Table, owners: np.ndarray, hashes: np.ndarray, magnitudes: np.ndarray, threshold: Fraction
+) -> dict:
     """Size every document, and profile those that share enough shingles to have any link.
 
     Only a block's first row with a profile carries its shingles. ``centrality`` is highest for a text that has all of
     its family's common shingles and none of its own.
     """
-    ordered, slots = np.unique(magnitudes.astype(np.uint64) << _HASH_BITS | hashes >> 64 - _HASH_BITS, return_inverse=True)
+    places = (magnitudes.astype(np.uint64) << _HASH_BITS) | (hashes >> (64 - _HASH_BITS))
+    ordered, slots = np.unique(places, return_inverse=True)
     owners, slots = distinct_pairs(owners, slots)
     shingles = ordered[slots].view(np.int64)
     is_shared = shingles >> _HASH_BITS > 1
@@ -268,7 +273,8 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
         F.bit_xor(F.xxhash64("group")).alias("roster"),
     )
     lists = lists.where("is_useful").groupBy("leader", "leader_size", "roster").agg(F.min("shingle").alias("shingle"))
-    return join_lookup(postings.select("shingle", "group", "size", "rest", "is_indexed"), lists.drop("roster"), ["shingle"])
+    postings = postings.select("shingle", "group", "size", "rest", "is_indexed")
+    return join_lookup(postings, lists.drop("roster"), ["shingle"])
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

@@ -30,7 +30,8 @@ def with_running_total(frame: DataFrame, order_by: Sequence[str], amount: str, n
         passed = 0
         for batch in batches:
             totals = passed + offsets_of(batch[amount].to_numpy())
-            yield batch.drop_columns([name]).append_column(name, pa.array(start_of[batch[name][0].as_py()] + totals[:-1]))
+            start = start_of[batch[name][0].as_py()]
+            yield batch.drop_columns([name]).append_column(name, pa.array(start + totals[:-1]))
             passed = totals[-1]
 
     return ordered.mapInArrow(add_totals, StructType([*frame.schema, StructField(name, LongType())])), total

@@ -53,8 +53,9 @@ def fit_tagger(docs: DataFrame, n_examples: int = N_EXAMPLES) -> SpanTagger:
 def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Add ``pattern_spans``, and ``spans``, which also holds the tagger's entities that those do not cover.
 
-    Spans are ``kind, start, end`` in code points, ordered by kind and then by start. Every row is kept and judged by
-    its text alone; a null or empty text has no spans. Columns of the same names are replaced.
+    Spans are ``kind, start, end`` in code points, ordered by kind and then by start. Every row, repeated or not, is
+    kept and judged by its whole text alone; a null or empty text has no spans. An empty table gives no rows. Columns
+    of the same names are replaced.
     """
     schema = f"pattern_spans array<{SPAN_TYPE}>, spans array<{SPAN_TYPE}>"
     return with_text_columns(docs, partial(_findings, tagger=tagger), schema)

@@ -63,6 +63,7 @@ LOOK_ALIKES = (
 )
 
 _FILLER = "please find the details of our next meeting and write back to us when you have time".split()
+_ENDINGS = [" "] * 8 + [", ", ". ", ".\n", "\n", "! ", "* ", "% ", ") ", " | "]
 _PLACEHOLDER = re.compile(r"#|\{\w\}")
 _INNERMOST_CHOICE = re.compile(r"\[([^\[\]]*)\]")
 _EXAMPLES = f"text string, spans array<{SPAN_TYPE}>"
@@ -107,7 +108,7 @@ def _example(rng: random.Random, backgrounds: list[list[str]]) -> dict:
         before, personal, after = re.split("[<>]", value) if "<" in value else ("", value, "")
         if kind:
             spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + personal)})
-        text += before + personal + after + rng.choice([" "] * 8 + [", ", ". ", ".\n", "\n", "! ", "* ", "% ", ") ", " | "])
+        text += before + personal + after + rng.choice(_ENDINGS)
         text += context((0, 2, 3, 5))
     return {"text": text, "spans": spans}
 
@@ -133,4 +134,5 @@ def _filled(template: str, rng: random.Random, names: list[str]) -> str:
         "{w}": lambda: rng.choice(names),
         "{W}": lambda: rng.choice(names).capitalize(),
     }
-    return _PLACEHOLDER.sub(lambda placeholder: draws[placeholder[0]](), template).replace("⟦", "[").replace("⟧", "]")
+    filled = _PLACEHOLDER.sub(lambda placeholder: draws[placeholder[0]](), template)
+    return filled.replace("⟦", "[").replace("⟧", "]")

@@ -5,7 +5,8 @@ seeing one: it is the loss of calling all unlabelled rows negative, minus ``prio
 A flexible model can push this estimate below zero by overfitting, so it is clipped there (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017):
 
-    risk = prior * loss(positives as positive) + max(0, loss(unlabelled as negative) - prior * loss(positives as negative))
+    risk = prior * loss(positives as positive)
+           + max(0, loss(unlabelled as negative) - prior * loss(positives as negative))
 
 With the logistic loss this is the larger of two convex functions, so Newton steps minimise it in about ten passes.
 Every pass covers all rows and returns only sums of a fixed size.
@@ -94,7 +95,7 @@ def _penalty(n_trusted: float) -> float:
 def _distance_counts(block: dict, scaling: np.ndarray) -> dict:
     distances = {name: np.abs(rows @ scaling[:, 1:]).max(axis=1, initial=0) for name, rows in block.items()}
     bins = {name: np.digitize(values, _DISTANCE_EDGES) for name, values in distances.items()}
-    return {f"{name}_counts": np.bincount(numbers, minlength=len(_DISTANCE_EDGES) + 1) for name, numbers in bins.items()}
+    return {f"{name}_counts": np.bincount(bins[name], minlength=len(_DISTANCE_EDGES) + 1) for name in bins}
 
 
 def _estimate_prior(all_counts: np.ndarray, trusted_counts: np.ndarray) -> float:

@@ -117,6 +117,6 @@ def _word_counts(words: Words) -> np.ndarray:
 
 def _repeats(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct hash of each text: the text, and how often the hash occurs again."""
-    keys = np.sort(owners << _KEY_BITS | (hashes >> 64 - _KEY_BITS).view(np.int64))
+    keys = np.sort((owners << _KEY_BITS) | (hashes >> (64 - _KEY_BITS)).view(np.int64))
     firsts = np.flatnonzero(run_starts(keys))
     return keys[firsts] >> _KEY_BITS, np.diff(firsts, append=len(keys)) - 1

@@ -54,7 +54,8 @@ def remove_repeated_spans(
     document and position of its original. Runs with different originals may overlap.
 
     A null text has no words. Rows with equal ids are not earlier than one another, and a row with a null id is
-    neither earlier nor later than any. An empty table gives no rows, and other columns are ignored.
+    neither earlier nor later than any. Texts count whole, however long. An empty table gives no rows, and other
+    columns are ignored.
     """
     if window_words < 2:
         raise ValueError("A window needs at least two words.")
@@ -69,8 +70,10 @@ def remove_repeated_spans(
     paths = scratch.store(paths.select("digest", "earliest.*", "words", F.monotonically_increasing_id().alias("path")))
     unitigs = scratch.store(_compact(paths, window_words))
 
-    originals = unitigs.groupBy("unitig").agg(earliest, F.max("doc_id").alias("latest")).where("earliest.doc_id < latest")
-    originals = originals.selectExpr("unitig", "earliest.doc_id AS source_doc_id", "earliest.start AS source_start")
+    originals = unitigs.groupBy("unitig").agg(earliest, F.max("doc_id").alias("latest"))
+    originals = originals.where("earliest.doc_id < latest").selectExpr(
+        "unitig", "earliest.doc_id AS source_doc_id", "earliest.start AS source_start"
+    )
     older_parts = join_lookup(unitigs, originals, ["unitig"]).where("source_doc_id < doc_id")
     first_sightings = paths.selectExpr("digest", "doc_id AS source_doc_id", "start AS source_start")
     sightings = join_lookup(stretches.drop("words"), first_sightings, ["digest"], is_stored=True)

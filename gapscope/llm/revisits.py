@@ -33,7 +33,14 @@ HOP_BY_HOP = (
 )
 
 # Fields that describe the stored bytes, which a 304 therefore must not change (RFC 9111, section 3.2).
-PAYLOAD_FIELDS = ("content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type")
+PAYLOAD_FIELDS = (
+    "content-digest",
+    "content-encoding",
+    "content-length",
+    "content-md5",
+    "content-range",
+    "content-type",
+)
 
 # A response with more revisits than this is copied to several tasks.
 PORTION_REVISITS = 1000
@@ -53,26 +60,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_earlier_response``; or ``invalid_record`` without a usable URL or date.
 
     A revisit without any validator is resolved: the server's 304 is all the evidence there is. Repeated revisits each
-    get a row. Records of other or null types give none, and so does an empty table. Other columns are ignored.
+    get a row. Records of other or null types give none, and so does an empty table. Payloads, empty or very long,
+    are passed on whole. Other columns are ignored.
     """
     captures = Scratch.create(records.sparkSession).store(_captures(records))
-    timeline = captures.select("row", "url", "warc_date", "is_response", "record_id", "tie_break")
-    timeline, _ = with_running_total(timeline, timeline.columns[1:] + ["row"], "is_response", "rank")
-    timeline = materialize(timeline.select("row", "url", "is_response", "rank"))
-    originals = timeline.where("is_response = 1").selectExpr("url", "rank + 1 AS rank", "row AS original_row")
-    asking = timeline.where("is_response = 0 AND url IS NOT NULL").select("row", "url", "rank")
-    matches = join_salted(asking, originals, ["url", "rank"], portion_rows=PORTION_REVISITS).select("row", "original_row")
-
     revisits = captures.where("is_response = 0").select("row", "record_id", "target_uri", "url", "warc_date", "headers")
-    revisits = revisits.join(matches.hint("merge"), "row", "left")
+    revisits = revisits.join(_latest_earlier_responses(captures).hint("merge"), "row", "left")
     # A revisit without an original gets a key of its own that matches nothing; null would be one hot key.
     revisits = materialize(revisits.withColumn("original_row", F.expr("coalesce(original_row, -1 - row)")))
-    responses = captures.where("is_response = 1").selectExpr(
-        "row AS original_row", "record_id AS original_record_id", "warc_date AS original_date", "headers AS stored", "payload"
-    )
-    pairs = join_salted(revisits, responses, ["original_row"], "left", PORTION_REVISITS).withColumn("outcome", _outcome())
+    responses = captures.where("is_response = 1").select("row", "record_id", "warc_date", "headers", "payload")
+    responses = responses.toDF("original_row", "original_record_id", "original_date", "stored", "payload")
+    pairs = join_salted(revisits, responses, ["original_row"], "left", PORTION_REVISITS)
     is_resolved = F.col("outcome") == "resolved"
-    return pairs.select(
+    return pairs.withColumn("outcome", _outcome()).select(
         *("record_id", "target_uri", "url", "warc_date", "outcome", "original_record_id", "original_date"),
         F.when(is_resolved, _merged_headers()).alias("headers"),
         F.when(is_resolved, F.col("payload")).alias("payload"),
@@ -101,12 +101,22 @@ def _captures(records: DataFrame) -> DataFrame:
     )
 
 
+def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
+    """The as-of join: each revisit's ``row`` with its ``original_row``, if it has one."""
+    order = ["url", "warc_date", "is_response", "record_id", "tie_break", "row"]
+    timeline, _ = with_running_total(captures.select(*order), order, "is_response", "rank")
+    timeline = materialize(timeline.select("row", "url", "is_response", "rank"))
+    originals = timeline.where("is_response = 1").selectExpr("url", "rank + 1 AS rank", "row AS original_row")
+    asking = timeline.where("is_response = 0 AND url IS NOT NULL").select("row", "url", "rank")
+    return join_salted(asking, originals, ["url", "rank"], portion_rows=PORTION_REVISITS).select("row", "original_row")
+
+
 def _values(headers: str, name: str) -> Column:
     return F.filter(headers, lambda field: F.lower(field["name"]) == name)["value"]
 
 
 def _outcome() -> Column:
-    """Compare validators as in RFC 9111, section 4.3.4: a strong tag needs its equal, a weak one only the same value."""
+    """Compare validators (RFC 9111, section 4.3.4): a strong tag needs its equal, a weak one only the same value."""
     (tag, date), (stored_tag, stored_date) = (
         [F.get(_values(headers, name), 0) for name in ("etag", "last-modified")] for headers in ("headers", "stored")
     )

@@ -23,7 +23,8 @@ def best_segments(scores: np.ndarray, transitions: np.ndarray) -> Iterator[tuple
     stops, labels = np.full(len(sequences), len(scores)), np.full(len(sequences), OUTSIDE)
     widths = np.arange(scores.shape[1])[:, None]
     while len(sequences):
-        options = entered[(stops - 1 - widths).clip(0), sequences, labels] + scores[stops - 1, widths, sequences, labels]
+        before = entered[(stops - 1 - widths).clip(0), sequences, labels]
+        options = before + scores[stops - 1, widths, sequences, labels]
         firsts = stops - 1 - np.where(widths < stops, options, -np.inf).argmax(axis=0)
         yield from np.column_stack([sequences, firsts, stops - 1, labels])[labels != OUTSIDE].tolist()
         labels = (ended[firsts, sequences] + transitions.T[labels]).argmax(axis=1)

@@ -58,7 +58,8 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True, block_bytes
     """Return ``doc_id, ids`` for every row: the ids that the library gives for the whole text, without sampling.
 
     A null text is empty, and has only the end id. Repeated rows and null ids each keep their row, an empty table
-    gives no rows, and other columns are ignored. A model whose pieces can cross a word start is refused.
+    gives no rows, and other columns are ignored. A text longer than a block is still encoded whole. A model whose
+    pieces can cross a word start is refused.
     """
     library = model.processor()
     pieces = library.id_to_piece(list(range(library.vocab_size())))

@@ -54,10 +54,17 @@ class Candidates:
 
 
 class _Tokens:
+    """The tokens of texts that are joined by line breaks, as one array per property.
+
+    ``words`` hashes a token without its case or the values of its digits. ``shapes`` keeps only its casing, its number
+    of digits or its sign. ``gaps`` is 1 after white space and 2 after a line break.
+    """
+
     def __init__(self, joined: str, origins: np.ndarray):
         self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         alphabet, letters = np.unique(self.points, return_inverse=True)
-        kinds, is_capital, folded = np.array([_describe(chr(point)) for point in alphabet.tolist()], np.uint32)[letters].T
+        described = np.array([_describe(chr(point)) for point in alphabet.tolist()], np.uint32)
+        kinds, is_capital, folded = described[letters].T
         opens = run_starts(kinds) | (kinds == _SIGN)
         self.starts = np.flatnonzero(opens & (kinds != _SPACE))
         self.ends = np.flatnonzero(opens[1:] & (kinds[:-1] != _SPACE)) + 1
@@ -89,8 +96,9 @@ class _Tokens:
             return np.minimum(_sums(values, first, last), cap)
 
         is_digits, is_letters, initials = self.kinds == _DIGIT, self.kinds == _LETTER, self.points[self.starts]
-        n_digits, n_words, n_signs = count(is_digits * self.lengths, 24), count(is_letters, 4), count(self.kinds == _SIGN, 5)
+        n_digits, n_words = count(is_digits * self.lengths, 24), count(is_letters, 4)
         n_lower, n_spaces = count(is_letters & (self.casing == 0), 2), _sums(self.gaps, first + 1, last)
+        n_signs = count(self.kinds == _SIGN, 5)
         n_ats, n_dots = count(initials == ord("@"), 2), count(initials == ord("."), 4)
         spaced_shapes = (4 * self.shapes + self.gaps).astype(np.uint32).view(np.uint8)
         outline = hash_spans(spaced_shapes, 4 * first + 4, 4 * (last - first)) + self.shapes[first].view(np.uint64)
@@ -119,14 +127,14 @@ class _Tokens:
         return np.where(self.position[others] == self.position[tokens] + distance, values[others], missing)
 
     def _exceeds_a_byte(self) -> np.ndarray:
-        digits = self.points[np.minimum(self.starts[:, None] + [0, 1, 2], len(self.points) - 1)].astype(np.int64) - ord("0")
+        digits = self.points.take(self.starts[:, None] + [0, 1, 2], mode="clip").astype(np.int64) - ord("0")
         return (self.kinds == _DIGIT) & ((self.lengths > 3) | ((self.lengths == 3) & (digits @ [100, 10, 1] > 255)))
 
     def _passes_luhn(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Whether the digits of each run have a valid check digit; every second one from the right is doubled."""
         digits = self.points[(self.points >= ord("0")) & (self.points <= ord("9"))] - ord("0")
         parities = np.arange(len(digits)) % 2
-        sums = np.stack([offsets_of(np.where(parities == parity, _DOUBLED_DIGITS[digits], digits)) for parity in (0, 1)])
+        sums = np.stack([offsets_of(np.where(parities == odd, _DOUBLED_DIGITS[digits], digits)) for odd in (0, 1)])
         bounds = offsets_of((self.kinds == _DIGIT) * self.lengths)
         starts, stops = bounds[first], bounds[last + 1]
         return (sums[stops % 2, stops] - sums[stops % 2, starts]) % 10 == 0

@@ -104,8 +104,8 @@ class SpanTagger:
             moves[OUTSIDE, OUTSIDE] = 0
             move_squares += moves**2
             tagger.transitions[:] -= rate * moves / np.sqrt(move_squares)
-        n_batches = len(batches)
-        return {"n_batches": n_batches, "weights": n_batches * tagger.weights, "transitions": n_batches * tagger.transitions}
+        share = len(batches)
+        return {"n_batches": share, "weights": share * tagger.weights, "transitions": share * tagger.transitions}
 
 
 def _pieces(text: str) -> Iterator[tuple[int, int]]:
@@ -145,4 +145,4 @@ def _annotated(examples: pa.Table, kinds: tuple[str, ...]) -> dict:
     moves = np.zeros((len(kinds) + 1,) * 2, np.float32)
     np.add.at(moves, (ending, entering), 1)
     slots, uses = np.unique(candidates.features.ravel(), return_inverse=True)
-    return {"candidates": vars(candidates), "gold": gold, "labels": labels, "moves": moves, "slots": slots, "uses": uses}
+    return dict(candidates=vars(candidates), gold=gold, labels=labels, moves=moves, slots=slots, uses=uses)

@@ -103,8 +103,8 @@ class TextBlocks:
         n_owners = self.n_owners
 
         def fingerprints(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            owners = (keys >> 32) * n_owners >> 32
-            return np.unique(owners << 32 | keys & 0xFFFFFFFF, return_inverse=True)
+            owners = ((keys >> 32) * n_owners) >> 32
+            return np.unique((owners << 32) | (keys & 0xFFFFFFFF), return_inverse=True)
 
         def ask(block: pa.Table) -> tuple[np.ndarray, pa.Array]:
             texts, keys = keys_of(block["text"].combine_chunks())

@@ -57,9 +57,9 @@ def top_k(
 ) -> DataFrame:
     """Return ``query_id, rank, vec_id, score`` for the ``k`` best rows of each query, or for all if they are fewer.
 
-    Both inputs are results of :func:`quantise`; other columns are ignored. Ties go to the smaller id. With ``skip_own``,
-    the row that has the query's id is no candidate. Shorter vectors are padded with zeros. An id counts once, with the
-    least of its vectors, and null ids take no part. If either input is empty, so is the result.
+    Both inputs are results of :func:`quantise`; other columns are ignored. Ties go to the smaller id. With
+    ``skip_own``, the row that has the query's id is no candidate. Shorter vectors are padded with zeros. An id counts
+    once, with the least of its vectors, and null ids take no part. If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -125,8 +125,8 @@ def write_training_shards(
 
     The files depend on the rows and the seed, not on the layout of the input. Every token is written once; the last
     sequence of the stream is filled up with ``pad_id``. Repeated rows are each written, null ids come first, equal ids
-    are ordered by a hash of their tokens, null tokens add nothing, and other columns are ignored. An empty table gives
-    no shards.
+    are ordered by a hash of their tokens, null tokens add nothing, and other columns are ignored. A long document runs
+    on over many sequences, and an empty table gives no shards.
 
     The shards are written in ``n_waves`` waves, each of which shuffles only its own share of the tokens. A second run
     into the same folder skips the waves that are done. It fails if its tokens or settings differ.
@@ -161,12 +161,11 @@ def read_sequences(shard_folder: str, layout: Layout, first_slot: int = 0) -> It
 def _placed_in_stream(tokens: DataFrame, id_bytes: int) -> tuple[DataFrame, int, str]:
     """Store the tokens and give each row its ``start`` in the stream. Only ids and counts are shuffled for that."""
     rows = tokens.selectExpr("doc_id", "coalesce(tokens, X'') AS tokens", "monotonically_increasing_id() AS row")
-    rows = rows.selectExpr(
-        "*", f"row div {_BLOCK_ROWS} AS block", f"length(tokens) div {id_bytes} AS n", "xxhash64(doc_id, tokens) AS hash"
-    )
+    measures = [f"length(tokens) div {id_bytes} AS n", "xxhash64(doc_id, tokens) AS hash"]
+    rows = rows.selectExpr("*", f"row div {_BLOCK_ROWS} AS block", *measures)
     rows = Scratch.create(tokens.sparkSession).store_bucketed(rows, "block")
     starts, n_tokens = with_running_total(rows.drop("tokens"), ["doc_id", "hash", "row"], "n", "start")
-    starts = starts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("row", "start")))["start"].alias("starts"))
+    starts = starts.groupBy("block").agg(F.expr("sort_array(collect_list(struct(row, start))).start AS starts"))
     placed = rows.join(materialize(starts).hint("shuffle_hash"), "block")
     checksum = rows.agg(F.sum(F.col("hash").cast("decimal(38)"))).first()[0]
     return placed.selectExpr("tokens", f"starts[int(row % {_BLOCK_ROWS})] AS start"), n_tokens, str(checksum or 0)

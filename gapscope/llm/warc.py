@@ -26,7 +26,10 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 
-_WEB_URL = re.compile(r"(?is)(https?)://(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]+)(?::0*(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_WEB_URL = re.compile(
+    r"(?is)(?P<scheme>https?)://(?:[^/?#]*@)?(?P<host>\[[^\]/]*\]|[^/?#:]+)(?::0*(?P<port>\d*))?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?"
+)
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 _ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
 _UNRESERVED = frozenset(string.ascii_letters + string.digits + "-._~")
@@ -43,14 +46,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         while some := list(islice(records, _RECORDS_AT_ONCE)):
             yield pa.record_batch({"record": some})
 
-    return parse_records(spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary"))
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return parse_records(files.mapInArrow(split, "record binary"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse the binary column ``record``, one whole WARC record per row, into ``RECORD_SCHEMA``.
 
-    ``status`` and ``headers`` are those of the HTTP response in the record, if it holds one. A record is truncated if it
-    says so or is shorter than it declares. Whatever is missing or malformed, even a whole record, becomes null.
+    ``status`` and ``headers`` are those of the HTTP response in the record, if it holds one. A record is truncated
+    if it says so or is shorter than it declares. Whatever is missing or malformed, even a whole record, becomes null.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 

@@ -95,4 +95,5 @@ class _ShiftTable:
         return suffixes << 31 | prefixes
 
     def _block_hashes(self, eights: np.ndarray, ends: np.ndarray, bits: int) -> np.ndarray:
-        return (leading_bytes(eights[ends - self.block], self.block) * _HASH_MULTIPLIER >> 64 - bits).view(np.int64)
+        products = leading_bytes(eights[ends - self.block], self.block) * _HASH_MULTIPLIER
+        return (products >> (64 - bits)).view(np.int64)

@@ -26,7 +26,8 @@ def test_strong_findings_equal_the_plain_patterns(spark):
     rng = random.Random(1)
     parts = ["token", "PassWord", "api_key", "APIKEY", "ſecret", "toKen", "=", ": ", " ", '"', "'", "\n", "🙂", "abc"]
     parts += ["0123456789ab", ACCESS_ID, ACCESS_ID[:-1], "x/y+z.1"]
-    texts = ODD_TEXTS + ["".join(rng.choices(parts, k=25)) for _ in range(500)] + ["f" * 500_000, "token" + " " * 500_000]
+    texts = ODD_TEXTS + ["".join(rng.choices(parts, k=25)) for _ in range(500)]
+    texts += ["f" * 500_000, "token" + " " * 500_000]
     for row, text in zip(scan(spark, texts), texts, strict=True):
         assert [tuple(span) for span in row.spans if span.kind in STRONG_KINDS] == strong_spans(text or "")
 
@@ -42,7 +43,7 @@ def test_weak_candidates_need_a_counterpart_in_scope_and_reach(spark):
         f"{ACCESS_ID}\r\n\r\n{RANDOM_KEY}": [("access", ACCESS_ID)],
         "[one]\nuser = alice\n[two]\npwd = hunter2": [],
         "🙂 login: alice, pwd: h!nter": [("user", "alice"), ("passphrase", "h!nter")],
-        "db://bob:open-up@db.example:5432/x": [("user", "bob"), ("passphrase", "open-up"), ("endpoint", "db.example:5432")],
+        "db://bob:open-up@db.test:5432/x": [("user", "bob"), ("passphrase", "open-up"), ("endpoint", "db.test:5432")],
         "host=db.example password=made-up": [("endpoint", "db.example"), ("assign", "password=made-up")],
     }
     rows = scan(spark, list(expected))
@@ -59,6 +60,7 @@ def test_links_grow_linearly_in_a_text_full_of_parts(spark):
 
 
 def test_repeated_rows_null_ids_extra_columns_and_an_empty_table(spark):
-    docs = with_clashing_columns(documents(spark, ["user=alice", "pwd=hunter2", ACCESS_ID, ACCESS_ID], [1, 1, None, None]))
+    texts = ["user=alice", "pwd=hunter2", ACCESS_ID, ACCESS_ID]
+    docs = with_clashing_columns(documents(spark, texts, [1, 1, None, None]))
     assert rows_of(find_credentials(docs).selectExpr("doc_id", "size(spans)")) == [(1, 0), (1, 0), (None, 1), (None, 1)]
     assert scan(spark, []) == []

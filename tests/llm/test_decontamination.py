@@ -47,7 +47,7 @@ def test_search_finds_every_occurrence(patterns, filler, n_repeats):
     text = (filler + filler.join(patterns)) * n_repeats
     lengths = np.array(list(map(len, patterns)), int)
     search = PatternSet(np.frombuffer("".join(patterns).encode(), np.uint8), offsets_of(lengths)[:-1], lengths)
-    expected = [(at, n) for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(text)) for n, one in enumerate(patterns) if text.startswith(one, at)]
     assert sorted(zip(*search.find(np.frombuffer(text.encode(), np.uint8)))) == expected
 
 
@@ -66,7 +66,8 @@ def test_findings_equal_brute_force_in_one_scan_or_several(spark, portion_bytes)
         "ha " * 40,
         " ".join(prose(5, 60_000) + second[-10:]),
     ]
-    found = find_contamination(documents(spark, texts, n_partitions=1), benchmark(spark, items), portion_bytes=portion_bytes)
+    docs = documents(spark, texts, n_partitions=1)
+    found = find_contamination(docs, benchmark(spark, items), portion_bytes=portion_bytes)
     assert findings(found) == in_order((n, *brute_force(text, items)) for n, text in enumerate(texts))
 
 

@@ -3,8 +3,6 @@
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
-
 from gapscope.llm import jaccard_join
 from gapscope.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, rows_of, with_clashing_columns

@@ -99,7 +99,8 @@ def test_every_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spar
     assert masked[~is_personal].equals(clean[~is_personal])
     assert any(map(plain_pattern_spans, clean.text)) and not any(map(plain_pattern_spans, masked.text))
     assert masked.n_chars.tolist() == masked.text.str.len().tolist()
-    assert {row.doc_id: row.ids for row in encoded} == {n: library.encode(t, add_eos=True) for n, t in masked.text.items()}
+    expected = {doc_id: library.encode(text, add_eos=True) for doc_id, text in masked.text.items()}
+    assert {row.doc_id: row.ids for row in encoded} == expected
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["no rows", "odd rows"])

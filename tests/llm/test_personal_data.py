@@ -11,7 +11,7 @@ from gapscope.llm.personal_data import find_personal_data, fit_tagger, mask_pers
 from gapscope.llm.personal_examples import planted_examples
 from gapscope.llm.semi_markov import IMPOSSIBLE, OUTSIDE, best_segments, expected_counts
 from gapscope.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
 CARD = "4111111111111111"
 
@@ -71,7 +71,8 @@ def plain_pattern_spans(text):
 
 def test_pattern_spans_equal_the_plain_patterns_and_always_stay(spark, tagger):
     rng = random.Random(1)
-    parts = ["a", "b.c", "@", "@x.y", ".", ".", "-", " ", "+", "(", "1", "007", "256", "1.2", "5551234", CARD, "é", "🙂", "٣"]
+    parts = ["a", "b.c", "@", "@x.y", ".", ".", "-", " ", "+", "(", "1", "007", "256", "1.2", "5551234"]
+    parts += [CARD, "é", "🙂", "٣"]
     texts = ODD_TEXTS[:-1] + ["".join(rng.choices(parts, k=20)) for _ in range(1000)]
     for row in find_personal_data(with_clashing_columns(documents(spark, texts)), tagger).collect():
         assert list(map(tuple, row.pattern_spans)) == plain_pattern_spans(row.text or "")

@@ -44,7 +44,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
 def test_signals_by_hand():
     signals = dict(zip(SIGNALS, signals_of(pa.array(["", "Go go GO go!\n42 | go go go"]))[1]))
     assert signals["capitals"] ** 2 * (26 + 48) == pytest.approx(3)
-    assert [signals[name] ** 2 * (9 + 8) for name in ("doubled_words", "top_word", "repeated_trigrams")] == pytest.approx([4, 5, 1])
+    repeats = [signals[name] ** 2 * (9 + 8) for name in ("doubled_words", "top_word", "repeated_trigrams")]
+    assert repeats == pytest.approx([4, 5, 1])
     assert not signals_of(pa.array([""])).any()
 
 

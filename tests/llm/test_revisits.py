@@ -6,7 +6,7 @@ import random
 import pytest
 
 from gapscope.execution import small_table
-from gapscope.llm import revisits
+from gapscope.llm import jobs, revisits
 from gapscope.llm.revisits import resolve_revisits
 from gapscope.llm.warc import canonical_url, parse_records, read_warc
 from tests.llm.corpus import in_order, rows_of, with_clashing_columns
@@ -30,7 +30,7 @@ def resolve(spark, records):
     "url, expected",
     [
         ("HTTPS://me@WWW.Example.COM.:443", "example.com/"),
-        ("http://example.com:8080/a/./b/../%7Ec%2f/?b=2&utm_source=x&a=2&a=1#top", "example.com:8080/a/~c%2F/?a=2&a=1&b=2"),
+        ("http://a.test:8080/a/./b/../%7Ec%2f/?b=2&utm_source=x&a=2&a=1#top", "a.test:8080/a/~c%2F/?a=2&a=1&b=2"),
         ("<http://[::1]:80/Case/..>", "[::1]/"),
         ("mailto:someone@example.com", None),
         ("", None),
@@ -43,11 +43,13 @@ def test_canonical_urls(url, expected):
 
 def test_plain_and_gzipped_files_are_read(spark, tmp_path):
     payload = b"\xff\r\n\r\nWARC/1.1\r\n" * 20_000
-    records = [record("a", "http://a.example", 1, 200, ["X-Long: one", "\ttwo"], payload), record("b", "http://a.example", 2, 304)]
+    records = [record("a", "http://a.example", 1, 200, ["X-Long: one", "\ttwo"], payload)]
+    records.append(record("b", "http://a.example", 2, 304))
     (tmp_path / "one.warc").write_bytes(b"".join(records))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     rows = rows_of(read_warc(spark, str(tmp_path)), "record_id", "status", "headers.value", "payload")
     assert rows == [("a", 200, ["one two"], payload)] * 2 + [("b", 304, [], b"")] * 2
+    assert rows_of(jobs.warc_revisits(spark, str(tmp_path)), "record_id", "payload") == [("b", payload)] * 2
 
 
 def test_outcomes_and_merged_headers(spark):
@@ -99,7 +101,8 @@ def test_a_dominant_url_over_many_partitions_equals_brute_force(spark, as_if_lar
     captures = [(f"r{n:03d}", rng.choice(urls), rng.randint(1, 20), rng.choice([200, 304, 304])) for n in range(600)]
 
     def original(url, day):
-        return max(((d, n) for n, u, d, status in captures if (u, status) == (url, 200) and d < day), default=[None])[-1]
+        earlier = [(d, n) for n, u, d, status in captures if (u, status) == (url, 200) and d < day]
+        return max(earlier)[1] if earlier else None
 
     result = resolve(spark, [record(*capture, payload=capture[0].encode()) for capture in captures])
     expected = [(name, original(url, day)) for name, url, day, status in captures if status == 304]

@@ -17,7 +17,8 @@ def embeddings(spark, rows):
 def brute_force(vectors, query_ids, k):
     whole = {vec_id: [math.floor(64 * float(np.float32(x))) for x in vector] for vec_id, vector in vectors.items()}
     for query in query_ids:
-        scored = sorted((-sum(a * b for a, b in zip(whole[query], v)), other) for other, v in whole.items() if other != query)
+        others = whole.keys() - {query}
+        scored = sorted((-sum(a * b for a, b in zip(whole[query], whole[other])), other) for other in others)
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1))
 
 
