@@ -2,7 +2,7 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so that no stage is
 recomputed for a later one and each can be inspected. All stages but the last return the columns that they were given.
-The operators' docstrings say what becomes of null, empty and repeated rows.
+Every stage works on whole texts, however long, passes nulls in other columns on, and turns an empty table into one.
 """
 
 from __future__ import annotations
@@ -20,28 +20,43 @@ from gapscope.sources.storage import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that was fitted on these documents and their good labels. Without any, keep all."""
+    """Fit a classifier on these documents and their good labels, and drop what it rejects.
+
+    A null text is judged as an empty one, and repeated rows are judged alike. Without a good label, all rows stay.
+    """
     model, _ = fit_quality(docs, trusted_documents(read_corpus_table(spark, sf_dir, "labels")))
     return drop_low_quality(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of exact or near copies."""
+    """Keep the document with the least id of every group of exact or near copies.
+
+    Rows without words or without an id stay, and rows with the same id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and restate the length of every text."""
+    """Replace personal data by the name of its kind, and restate the length of every text.
+
+    Every row stays. A null text remains null, and so is its length.
+    """
     return mask_personal_data(docs, fit_tagger(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id, ids, n_tokens``: the SentencePiece ids of every text, with an end id."""
+    """Return ``doc_id, ids, n_tokens``: the SentencePiece ids of every text, with an end id.
+
+    Every row gives one, and a null or empty text has only the end id.
+    """
     encoded = encode(docs, PieceModel.load(spark, vocabulary_path(PIECE_MODEL)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
