@@ -60,9 +60,9 @@ class RiskModel:
 
         The earliest class wins a tie, and a risk band that the model never saw has probability 0.
         """
-        return self.scorer.with_probability(scaled).withColumns(self.verdict("probability"))
+        return self.scorer.with_probability(scaled).withColumns(self.prediction_columns("probability"))
 
-    def verdict(self, probability: str) -> dict[str, Column]:
+    def prediction_columns(self, probability: str) -> dict[str, Column]:
         """The ``PREDICTION_COLUMNS``, given a column of the scorer's probabilities."""
         chances = {name: f"{probability}[{position}]" for position, name in enumerate(self.class_names)}
         unseen = f"IF({probability} IS NULL, NULL, 0D)"
@@ -75,7 +75,7 @@ def score_with_each(models: Mapping[str, RiskModel], figures: DataFrame) -> Data
 
     All scorers that need Python share one round trip to it.
     """
-    scored, in_python, verdicts = figures, {}, []
+    scored, in_python, predictions = figures, {}, []
     for position, (name, model) in enumerate(models.items()):
         column, inputs = f"_model{position}", with_model_inputs(scored, model.formulas, model.scaler)
         if isinstance(model.scorer, (LayerScorer, TreeScorer)):
@@ -83,9 +83,9 @@ def score_with_each(models: Mapping[str, RiskModel], figures: DataFrame) -> Data
             in_python[column] = map_vectors(model.scorer.probabilities, column)
         else:
             scored = model.scorer.with_probability(inputs).selectExpr(*scored.columns, f"probability AS {column}")
-        verdict = (value.alias(field_name) for field_name, value in model.verdict(column).items())
-        verdicts.append(F.struct(F.lit(name).alias("model_name"), *verdict))
-    return scored.withColumns(in_python).select(*figures.columns, F.inline(F.array(*verdicts)))
+        prediction = (value.alias(key) for key, value in model.prediction_columns(column).items())
+        predictions.append(F.struct(F.lit(name).alias("model_name"), *prediction))
+    return scored.withColumns(in_python).select(*figures.columns, F.inline(F.array(*predictions)))
 
 
 def true_label_probability() -> Column:

@@ -35,22 +35,23 @@ def join_salted(
 ) -> DataFrame:
     """Shuffle both sides, with the rows of every hot key dealt into portions of about ``portion_rows``.
 
-    Only the lookup rows of hot keys are repeated. A row's portion follows from its content, so that a retried
-    task deals it alike; rows that would otherwise be equal must therefore carry their own key.
+    Only the lookup rows of hot keys are repeated. A row's portion follows from its content, maps aside, so that a
+    retried task deals it alike; rows that would otherwise be equal must therefore carry their own key.
     """
     on, portion_rows = list(on), portion_rows or SALT_ROWS
     sizes = frame.groupBy(*on).agg(F.expr(f"ceil(count(*) / {portion_rows}) AS _salts"))
     hot = materialize(sizes.where("_salts > 1"))
     n_salts = F.coalesce("_salts", F.lit(1))
+    content = [name for name, kind in frame.dtypes if "map<" not in kind]
     if hot.count() <= BROADCAST_ROWS:
         salted, repeated = (side.join(F.broadcast(hot), on, "left") for side in (frame, lookup))
     else:
         # Too many hot keys to tell every executor: spread all keys thinly, just to look their portions up.
         spread = frame.sparkSession.sparkContext.defaultParallelism
         copies = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-        salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(spread)))
+        salted = frame.withColumn("_salt", F.pmod(F.hash(*content), F.lit(spread)))
         salted = salted.join(copies.hint("merge"), [*on, "_salt"], "left")
         repeated = lookup.join(hot.hint("merge"), on, "left")
-    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), n_salts))
+    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*content), n_salts))
     repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")

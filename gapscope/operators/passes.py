@@ -17,7 +17,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from gapscope.session import shared_folder
@@ -38,6 +38,12 @@ def add_summaries(left: Any, right: Any) -> Any:
     return {**left, **right, **{key: add_summaries(left[key], right[key]) for key in left.keys() & right.keys()}}
 
 
+def serialised_once(function: Callable) -> Callable:
+    """Wrap a function that goes out with hundreds of passes, so that its code is not pickled again for each."""
+    code = cloudpickle.dumps(function)
+    return lambda *arguments: pickle.loads(code)(*arguments)
+
+
 class Blocks:
     """A table cached as ``prepare(rows)`` for runs of up to ``block_rows`` rows. Use it in a ``with`` block."""
 

@@ -66,7 +66,10 @@ def _fit(trainer: Trainer, pairs: DataFrame) -> RiskModel | None:
 def _backtest(trainer: Trainer, pairs: DataFrame, output: Folder) -> dict[str, float | None]:
     is_latest = F.col("week_start") == pairs.agg(F.max("week_start")).first()[0]
     model, latest = _fit(trainer, pairs.where(~is_latest)), pairs.where(is_latest)
-    latest = model.predict(latest.withColumn("features", model.scaler.vector())) if model else without_predictions(latest)
+    if model:
+        latest = model.predict(latest.withColumn("features", model.scaler.vector()))
+    else:
+        latest = without_predictions(latest)
     latest = latest.select(*SNAPSHOT_KEY, "current_label", "risk_label", *PREDICTION_COLUMNS)
     scores = output.write_table("backtest_predictions", latest).selectExpr(
         "avg(int(predicted_label = risk_label)) AS backtest_accuracy",

@@ -25,7 +25,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
 
 
 def test_more_hot_keys_than_can_be_broadcast_are_all_split(spark):
-    frame, lookup = spark.range(1200).selectExpr("id", "id % 6 AS key"), spark.range(6).selectExpr("id AS key", "-id AS x")
+    frame = spark.range(1200).selectExpr("id", "id % 6 AS key")
+    lookup = spark.range(6).selectExpr("id AS key", "-id AS x")
     placed = local(join_lookup(frame, lookup, ["key"]).withColumn("task", F.spark_partition_id()), "id")
     assert placed.id.tolist() == list(range(1200)) and (placed.x == -placed.key).all()
     assert placed.groupby("key").task.nunique().min() > 1

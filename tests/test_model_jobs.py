@@ -32,8 +32,8 @@ CHANCES = ["p_high", "p_low", "p_medium"]
 
 def optimal_chances(train, test):
     """The probabilities that the exact logistic optimum for ``train`` gives to ``test``."""
-    vectors = train[list(FEATURES)].to_numpy()
-    scaled, unseen = ((rows[list(FEATURES)].to_numpy() - vectors.mean(axis=0)) / vectors.std(axis=0) for rows in (train, test))
+    sides = [rows[list(FEATURES)].to_numpy() for rows in (train, test)]
+    scaled, unseen = ((vectors - sides[0].mean(axis=0)) / sides[0].std(axis=0) for vectors in sides)
     weights = brute_force.logistic_weights(scaled, LABELS.searchsorted(train.risk_label))
     return softmax_of(unseen @ weights[:, :-1].T + weights[:, -1])
 
@@ -56,12 +56,14 @@ def test_a_stopped_comparison_is_completed_and_its_models_score_new_nodes(spark,
     given = {"kmeans": ["cluster_no", "centre_distance"], "boosted_trees": ["predicted_label"]}
     assert set(scored.model_name) == {*CLASSIFIER_NAMES, "kmeans"}
     for name, rows in scored.groupby("model_name"):
+        filled = given.get(name, [*CHANCES, "predicted_label"])
         for column in scored.columns[4:]:
-            assert rows[column].notna().equals(rows.is_scored & (column in given.get(name, [*CHANCES, "predicted_label"])))
+            assert rows[column].notna().equals(rows.is_scored & (column in filled))
         labelled = rows.dropna(subset=["risk_label", "predicted_label"])
         assert name == "kmeans" or (labelled.predicted_label == labelled.risk_label).mean() >= 0.9
 
-    only_nodes = write_tables(tmp_path / "data", fulfilment_nodes=stored_rows(medium_dir, "fulfilment_nodes.parquet")[::9])
+    some_nodes = stored_rows(medium_dir, "fulfilment_nodes.parquet")[::9]
+    only_nodes = write_tables(tmp_path / "data", fulfilment_nodes=some_nodes)
     folders = {name: str(models / name / "model") for name in set(scored.model_name)}
     again = local(scoring.model_folder_scoring(spark, only_nodes, model_dirs=folders), "model_name", "node")
     expected = scored[scored.node.isin(again.node)].reset_index(drop=True)
@@ -81,7 +83,7 @@ def test_cross_validation_scores_unseen_nodes_and_refits_the_first_best(spark, m
     trials = model_selection.cross_validated_model_selection(spark, medium_dir, tmp_path, candidates)
     trials = local(trials, "candidate_no", "fold_no")
     assert trials.is_best.tolist() == [False] * 3 + [True] * 3 + [False] * 3
-    assert trials.mean_accuracy.tolist() == pytest.approx(trials.groupby("candidate_no").accuracy.transform("mean").tolist())
+    assert np.allclose(trials.mean_accuracy, trials.groupby("candidate_no").accuracy.transform("mean"))
 
     rows = run_sql(features_sql.FEATURE_VECTORS, medium_dir).to_pandas().dropna()
     folds = rows.node.factorize(sort=True)[0] % 3

@@ -63,7 +63,8 @@ def test_weekly_labels(check, tmp_path):
 
 def test_upload_audit(check, tmp_path):
     header, figures = ",".join(NODE_TYPES), ",1" * 11
-    files = [("csv", f"{header}\nA{figures}\n\n A {figures}\na{figures}\n{header}\n"), ("csv", header), ("json", "{"), ("xml", "x")]
+    files = [("csv", f"{header}\nA{figures}\n\n A {figures}\na{figures}\n{header}\n"), ("csv", header)]
+    files += [("json", "{"), ("xml", "x")]
     uploads = [
         {"upload_id": number, "received_at": NOON, "week_start": MONDAY, "file_format": file_format, "body": body}
         for number, (file_format, body) in enumerate(files)
@@ -102,7 +103,7 @@ def test_a_three_way_tie_goes_to_the_model_trained_first(check, tmp_path):
     n_correct = {"network_step_decay": 49, "network_early_stop": 44, "softmax_boosting": 44}
     n_correct |= {"logistic_regression": 49, "random_forest": 49}
     runs = [run_row(run_id, name) for run_id, name in enumerate(n_correct)]
-    log = [log_row(run_id, n, 0, int(n >= right)) for run_id, right in enumerate(n_correct.values()) for n in range(100)]
+    log = [log_row(run, n, 0, int(n >= right)) for run, right in enumerate(n_correct.values()) for n in range(100)]
     data_dir = write_tables(tmp_path, model_runs=runs, prediction_log=log)
     check("best_model", data_dir, [("e", "random_forest", 4, 0.49, 3)])
     board = [
@@ -120,9 +121,10 @@ def test_loss_curves(check, tmp_path):
     batches += [(1, "val", 2, 10, 4.0), (2, "train", 1, 30, math.nan), (2, "val", 1, 30, 2.5)]
     batches += [(epoch, "train", 1, 30, 5.0) for epoch in range(3, 12)]
     names = ("epoch_no", "phase", "batch_no", "n_rows", "loss")
-    rows = [{"run_id": 1, "logged_at": NOON + timedelta(n), **dict(zip(names, batch))} for n, batch in enumerate(batches)]
+    rows = [{"run_id": 1, "logged_at": NOON + timedelta(n), **dict(zip(names, row))} for n, row in enumerate(batches)]
     data_dir = write_tables(tmp_path, batch_losses=rows)
-    check("training_curves", data_dir, [(1, 1, 2, 3, 2.5, 3), (1, 2, 1, None, 2.5, 3), (1, 3, 1, 5, None, 3)], "epoch_no < 4")
+    curve = [(1, 1, 2, 3, 2.5, 3), (1, 2, 1, None, 2.5, 3), (1, 3, 1, 5, None, 3)]
+    check("training_curves", data_dir, curve, "epoch_no < 4")
     check("training_run_summary", data_dir, [(1, 11, 3, 5, 2.5, 1, True)])
 
 
@@ -165,7 +167,10 @@ def saved_dir(spark, tmp_path_factory):
     ]
     return write_tables(
         tmp_path_factory.mktemp("saved"),
-        node_reports=[report_row(1, "A", gap_pct=90.0, **PLAIN), report_row(2, "B", gap_pct=50.0, **{**PLAIN, "mix_change_pct": 4.0})],
+        node_reports=[
+            report_row(1, "A", gap_pct=90.0, **PLAIN),
+            report_row(2, "B", gap_pct=50.0, **{**PLAIN, "mix_change_pct": 4.0}),
+        ],
         saved_models=[
             {"model_name": name, "class_names": CLASSES, "centres": centres, **scaling}
             for name in [*names, "kmeans", "isolation_forest"]
