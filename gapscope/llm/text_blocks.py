@@ -28,7 +28,7 @@ BLOCK_BYTES = 8 << 20
 
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
-_PARCELS = "block bigint, owner bigint, content binary"
+_PARCELS = "block bigint, owner int, content binary"
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,16 @@ class TextBlocks:
 
         def send(block: pa.Table) -> pa.Table:
             owners, parcels = ask(block.sort_by("row"))
-            return pa.table({"block": pa.repeat(block["block"][0], len(owners)), "owner": owners, "content": parcels})
+            sender = pa.repeat(block["block"][0], len(owners))
+            return pa.table({"block": sender, "owner": owners.astype(np.int32), "content": parcels})
 
         def reply(parcels: pa.Table) -> pa.Table:
             return parcels.select(["block", "owner"]).append_column("content", answer(parcels["content"]))
 
-        return self.rows.groupBy("block").applyInArrow(send, _PARCELS).groupBy("owner").applyInArrow(reply, _PARCELS)
+        parcels = self.rows.groupBy("block").applyInArrow(send, _PARCELS)
+        # Owners are equally heavy, so they are dealt to the tasks in turn; hashing would pile some of them up.
+        n_tasks = min(self.n_owners, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return parcels.repartitionById(n_tasks, "owner").groupBy("owner").applyInArrow(reply, _PARCELS)
 
     def apply_with(self, other: DataFrame, finish: Callable[[pa.Table, pa.Table], dict], schema: str) -> DataFrame:
         """Turn each block, together with the rows of ``other`` that name it in ``block``, into columns."""
