@@ -34,8 +34,8 @@ _VERBATIM_SPEC = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 
 _CROSSES_WORD_START = re.compile(f"[^{MARKER}]{MARKER}")
 
-# Most bytes of chunks, or ids, that exist as Python objects at once.
-_PYTHON_BATCH = 1 << 18
+# Most chunks, bytes of chunks or ids that are expanded at once.
+_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,7 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True, block_bytes
         asked = pc.split_pattern(parcels.combine_chunks(), b"\xff")
         table = asked.flatten().dictionary_encode()
         replies = _segment(table.dictionary, model.processor(verbatim=True), separator, id_type).take(table.indices)
+        _release_memory()
         return cells_of(replies.values.to_numpy(), replies.offsets.to_numpy()[asked.offsets.to_numpy()])
 
     def assemble(block: pa.Table, replies: pa.Table) -> dict:
@@ -93,9 +94,13 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True, block_bytes
         lengths = np.append(np.diff(ends, prepend=-1) - 1, len(ending))
         values = np.concatenate([ids[ids != separator], np.array(ending, id_type)]).astype(np.int32)
         table = pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
-        placed = table.take(np.insert(chunks.positions, chunks.bounds[1:], len(table) - 1))
-        offsets = placed.offsets.to_numpy()[chunks.bounds + np.arange(len(chunks.bounds))]
-        return {"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(offsets, placed.values)}
+        positions = np.insert(chunks.positions, chunks.bounds[1:], len(table) - 1)
+        bounds, lists = chunks.bounds + np.arange(len(chunks.bounds)), []
+        for texts in bounded_runs(np.diff(bounds), _AT_ONCE):
+            own = bounds[texts.start : texts.stop + 1]
+            placed = table.take(positions[own[0] : own[-1]])
+            lists.append(pa.ListArray.from_arrays(placed.offsets.to_numpy()[own - own[0]], placed.values))
+        return {"doc_id": block["doc_id"], "ids": pa.chunked_array(lists)}
 
     return blocks.apply_with(blocks.exchange(ask, segment), assemble, "doc_id bigint, ids array<int>")
 
@@ -110,8 +115,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
         for lists in batches:
+            _release_memory()
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            runs = bounded_runs(lengths, _PYTHON_BATCH)
+            runs = bounded_runs(lengths, _AT_ONCE)
             yield pa.concat_arrays([pa.array(_decoded(lists[run], processor), pa.string()) for run in runs])
 
     return encoded.withColumn("decoded", decoded("ids"))
@@ -130,6 +136,8 @@ class _Chunks:
     def of(cls, texts: pa.ChunkedArray, processor: SentencePieceProcessor, n_owners: int) -> _Chunks:
         parts, counts = zip(*(_cut(processor.normalize(part.to_pylist())) for part in text_slices(texts)))
         coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        del parts
+        _release_memory()
         data, offsets = bytes_of(coded.dictionary)
         owners = (hash_spans(data, offsets[:-1], np.diff(offsets)) % n_owners).view(np.int64)
         keys = pa.record_batch({"owner": owners, "chunk": coded.dictionary})
@@ -140,6 +148,11 @@ class _Chunks:
         return cls(coded.dictionary.take(order), owners[order], ranks[coded.indices.to_numpy()], bounds)
 
 
+def _release_memory() -> None:
+    """Workers are reused in changing roles, and Arrow's allocator would keep the peak of each of them."""
+    pa.default_memory_pool().release_unused()
+
+
 def _cut(marked_texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before every run of markers; return all chunks, and how many each text has."""
     data, offsets = bytes_of(pa.array(marked_texts, pa.string()))
@@ -156,7 +169,7 @@ def _cut(marked_texts: list[str]) -> tuple[pa.Array, np.ndarray]:
 def _segment(chunks: pa.Array, processor: SentencePieceProcessor, separator: int, id_type: np.dtype) -> pa.ListArray:
     """The ids of each chunk, followed by ``separator``."""
     parts = []
-    for run in bounded_runs(pc.binary_length(chunks).to_numpy(), _PYTHON_BATCH):
+    for run in bounded_runs(pc.binary_length(chunks).to_numpy(), _AT_ONCE):
         lists = processor.encode(chunks[run].cast(pa.string()).to_pylist(), num_threads=1)
         for ids in lists:
             ids.append(separator)
