@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import tempfile
 from collections.abc import Mapping
@@ -23,10 +24,15 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Over TCP, every Python task waits some 40 ms for a delayed acknowledgement, and a fit has hundreds of passes. Unix
+# sockets need a short temporary path, which the containers of a cluster may not have, so only local sessions get them.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on a session of your own."""
-    builder = SparkSession.builder.appName("gapscope").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and _is_local(master) else {})
+    builder = SparkSession.builder.appName("gapscope").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -41,7 +47,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current and posixpath.dirname(current).endswith(posixpath.normpath(urlsplit(configured).path))):
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gapscope-"))
     return context.getCheckpointDir()
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
