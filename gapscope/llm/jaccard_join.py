@@ -29,12 +29,12 @@ from gapscope.llm.scratch import Scratch
 from gapscope.llm.text_blocks import BLOCK_BYTES, TextBlocks
 from gapscope.llm.words import LOWER_CASED, Words
 from gapscope.operators.components import connected_components
-from gapscope.operators.joins import join_lookup
+from gapscope.operators.joins import join_lookup, join_salted
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# Large groups, and the groups of a frequent shingle, are paired in tiles of about this many.
+# Large groups, the groups of a frequent shingle and the pairs of one member are cut into tiles of about this many.
 TILE_ROWS = 256
 
 # Most links that are left to one task when components are found.
@@ -148,7 +148,8 @@ class JaccardJoin:
         members = materialize(members.select("member", "group", "component", cell.alias("cell")))
         cells = members.where("member = cell").drop("member")
         homes = members.where("member = group").selectExpr("group AS leader", "component AS home")
-        entries = join_lookup(self.postings, homes, ["leader"], is_stored=True).join(cells.hint("merge"), "group")
+        postings = join_lookup(self.postings, homes, ["leader"], is_stored=True)
+        entries = join_salted(cells, postings, ["group"], portion_rows=TILE_ROWS)
         entries = entries.withColumn("is_outsider", F.expr("coalesce(component != home, true)"))
         entries = materialize(entries.drop("group", "leader", "leader_size", "home"))
 
@@ -157,22 +158,16 @@ class JaccardJoin:
         pairs = _tiled_pairs(indexed, entries, ["shingle", "is_outsider"])
         pairs = pairs.where("coalesce(a.component != b.component, true)")
         pairs = pairs.where(self._may_link("least(a.rest, b.rest)", "a.size", "b.size"))
-        pairs = pairs.selectExpr("least(a.cell, b.cell) AS cell_a", "greatest(a.cell, b.cell) AS cell_b").distinct()
-        for end in "ab":
-            expansion = members.selectExpr(f"cell AS cell_{end}", f"member AS {end}")
-            pairs = pairs.join(expansion.hint("merge"), f"cell_{end}")
-        return pairs.where("cell_a < cell_b OR a < b").select("a", "b")
+        pairs = pairs.selectExpr("least(a.cell, b.cell) AS a", "greatest(a.cell, b.cell) AS b").distinct()
+        expanded = _join_both_ends(pairs, members.select("cell", "member"), "cell")
+        return expanded.where("a < b OR member_a < member_b").selectExpr("member_a AS a", "member_b AS b")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         return self._overlaps(pairs.where("a != b").distinct())
 
     def _overlaps(self, pairs: DataFrame) -> DataFrame:
         """Intersect the sets of each pair of members, and keep the links as ``a, b, similarity``."""
-        pairs = materialize(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-        sets = join_lookup(self.documents.where("shared IS NOT NULL").select("row", "size", "shared"), wanted, ["row"])
-        for end in "ab":
-            pairs = pairs.join(sets.toDF(end, f"size_{end}", f"shared_{end}").hint("merge"), end)
+        pairs = _join_both_ends(pairs, self.documents.select("row", "size", "shared").dropna(), "row")
         # A generator keeps the optimiser from repeating the intersection in the filter.
         overlap = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")))).alias("overlap")
         links = pairs.select("a", "b", "size_a", "size_b", overlap).where(self._may_link("overlap", "size_a", "size_b"))
@@ -277,6 +272,26 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return join_lookup(postings, lists.drop("roster"), ["shingle"])
 
 
+def _join_both_ends(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Join pairs ``a, b`` to the ``details`` of either end, as the columns ``<name>_a`` and ``<name>_b``.
+
+    The leader of a family of near copies is in nearly all of its pairs. The details of such an end are repeated, so
+    that its pairs spread over the tasks. Details that no pair needs are not shuffled.
+    """
+    pairs, names = materialize(pairs), [name for name in details.columns if name != key]
+    ends = pairs.select(F.explode(F.array("a", "b")).alias(key))
+    ends = materialize(ends.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles")))
+    details = join_lookup(details, ends, [key], is_stored=True)
+    details = details.select(key, F.expr("explode(sequence(0, n_tiles - 1))"), *names)
+    for end in "ab":
+        pairs = join_lookup(pairs, ends.where("n_tiles > 1").toDF(end, "n_tiles"), [end], "left", is_stored=True)
+        pairs = pairs.withColumn(f"tile_{end}", F.expr("pmod(xxhash64(a, b), coalesce(n_tiles, 1))")).drop("n_tiles")
+    for end in "ab":
+        own = details.toDF(end, *(f"{name}_{end}" for name in ("tile", *names)))
+        pairs = pairs.join(own.hint("merge"), [end, f"tile_{end}"])
+    return pairs.drop("tile_a", "tile_b")
+
+
 def _tiled_pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Join many to many as structs ``a, b``, with the right rows of each key spread over tiles of bounded size."""
     tiles = materialize(right.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles")))

@@ -76,6 +76,15 @@ def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_the_pairs_of_a_familys_leader_spread_over_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 10)
+    pairs = spark.range(1, 1001).selectExpr("id AS a", "0L AS b")
+    joined = jaccard_join._join_both_ends(pairs, spark.range(2000).selectExpr("id", "id + 7 AS size"), "id")
+    partitions = joined.select("a", "size_a", "size_b").rdd.glom().collect()
+    assert sorted(tuple(row) for rows in partitions for row in rows) == [(a, a + 7, 7) for a in range(1, 1001)]
+    assert max(map(len, partitions)) < 500
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin.of(documents(spark, [])).components().count() == 0
 
