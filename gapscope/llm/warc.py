@@ -21,9 +21,11 @@ RECORD_SCHEMA = """
 """
 
 _RECORDS_AT_ONCE = 256
+_READ_BYTES = 1 << 20
+_GZIP_START = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
+_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})\b")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 
 _WEB_URL = re.compile(
@@ -39,7 +41,11 @@ _TRACKING = re.compile(r"(?i)(utm_\w+|gclid|fbclid|msclkid)(=|$)")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain or gzipped WARC files into the columns of :func:`parse_records`. A task holds one file at a time."""
+    """Read plain or gzipped WARC files into the columns of :func:`parse_records`. A task holds one file at a time.
+
+    A crawler that is stopped leaves a file that breaks off. Its whole records are read, and the last one is truncated.
+    Compressed data that is corrupt fails the job.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for file in batch["content"] for record in _records_of(file.as_py()))
@@ -99,14 +105,37 @@ def _without_dot_segments(path: str) -> str:
     return "/" + "/".join(kept + [""] * path.endswith(("/.", "/..")))
 
 
+class _GzipUntilCut(io.RawIOBase):
+    """Gzipped bytes as a stream that simply ends where they break off."""
+
+    def __init__(self, content: bytes):
+        self._file = gzip.open(io.BytesIO(content))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto1(buffer)
+        except EOFError:
+            return 0
+
+
 def _records_of(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    stream = io.BufferedReader(_GzipUntilCut(content)) if content.startswith(_GZIP_START) else io.BytesIO(content)
     while head := stream.readline():
         if head.startswith(b"WARC/"):
             while (line := stream.readline()).strip():
                 head += line
             length = _CONTENT_LENGTH.search(head)
-            yield head + line + stream.read(int(length[1]) if length else 0)
+            yield b"".join([head, line, *_read_up_to(stream, int(length[1]) if length else 0)])
+
+
+def _read_up_to(stream: io.BufferedIOBase, n_bytes: int) -> Iterator[bytes]:
+    """Read in pieces, so that a wrongly declared length reserves no memory."""
+    while piece := stream.read(min(n_bytes, _READ_BYTES)):
+        n_bytes -= len(piece)
+        yield piece
 
 
 def _split_message(message: bytes, encoding: str) -> tuple[list[tuple[str, str]], bytes]:
@@ -141,6 +170,6 @@ def _parsed(record: bytes | None) -> dict:
 def _instant(text: str) -> datetime | None:
     try:
         instant = datetime.fromisoformat(text)
-    except ValueError:
+        return instant.astimezone(timezone.utc) if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+    except (ValueError, OverflowError):
         return None
-    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

@@ -52,6 +52,19 @@ def test_plain_and_gzipped_files_are_read(spark, tmp_path):
     assert rows_of(jobs.warc_revisits(spark, str(tmp_path)), "record_id", "payload") == [("b", payload)] * 2
 
 
+def test_files_that_break_off_give_their_whole_records_and_a_truncated_one(spark, tmp_path):
+    # The damage to these files is made up for the test.
+    payload = random.Random(0).randbytes(50_000)
+    whole, cut = (record(name, "http://a.example", 1, 200, payload=payload) for name in ("whole", "cut"))
+    overstated = b"WARC/1.1\r\nWARC-Record-ID: cut\r\nContent-Length: 999999999999999\r\n\r\nshort"
+    (tmp_path / "plain.warc").write_bytes(whole + cut[:-100])
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(whole) + gzip.compress(cut)[:-100])
+    (tmp_path / "overstated.warc.gz").write_bytes(gzip.compress(whole + overstated))
+    records = read_warc(spark, str(tmp_path))
+    assert rows_of(records, "record_id", "is_truncated") == [("cut", True)] * 3 + [("whole", False)] * 3
+    assert rows_of(records.where("NOT is_truncated"), "payload") == [(payload,)] * 3
+
+
 def test_outcomes_and_merged_headers(spark):
     stored = ['ETag: "1"', "Last-Modified: Monday", "Content-Length: 4", "Vary: a", "Vary: b", "Server: old"]
     fresh = ['etag: W/"1"', "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 1", "VARY: c"]
