@@ -31,9 +31,10 @@ BLOCK_QUERIES = 4096
 _LONGEST_SQUARED = float(2**62)
 
 # The share of each list that is still unread whenever the bounds are checked.
-_UNREAD_SHARES = (1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32)
+_UNREAD_SHARES = (1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 0)
 _SHORT_LIST_FACTOR = 4
 _QUERIES_AT_ONCE = 64
+_SCORES_AT_ONCE = 4096
 
 
 def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -96,19 +97,17 @@ class SortedLists:
         k = min(k, len(self.vectors))
         found, waiting = [np.zeros((3, 0), np.int64)], np.arange(len(weights) if k else 0)
         reader = self.read()
-        while len(waiting) and (intervals := next(reader, None)):
-            undecided = []
-            for queries in _in_batches(waiting):
-                contenders = self._contenders(weights[queries], *intervals, k)
-                stops = np.count_nonzero(contenders, axis=1) <= _SHORT_LIST_FACTOR * k
+        while len(waiting):
+            (centres, radii), undecided = next(reader), []
+            # Once every value is known, a long list of contenders is a tie, which further reading cannot break.
+            longest = _SHORT_LIST_FACTOR * k if radii.any() else len(self.vectors)
+            for queries in _in_batches(waiting, _QUERIES_AT_ONCE):
+                contenders = self._contenders(weights[queries], centres, radii, k)
+                stops = np.count_nonzero(contenders, axis=1) <= longest
                 asked, rows = np.nonzero(contenders[stops])
                 found.append(self._resolve(weights, queries[stops][asked], rows, k))
                 undecided.append(queries[~stops])
             waiting = np.concatenate(undecided)
-        # What is left ties with too many rows for bounds to decide, and needs the lists to their ends.
-        for queries in _in_batches(waiting):
-            rows = np.argsort(-(weights[queries] @ self.vectors.T), axis=1, kind="stable")[:, :k]
-            found.append(self._resolve(weights, np.repeat(queries, k), rows.ravel(), k))
         return np.hstack(found)
 
     def read(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,11 +115,11 @@ class SortedLists:
         n_rows, width = self.values.shape
         known, is_read, depth = np.zeros_like(self.values), np.zeros(self.values.shape, bool), 0
         for unread in _UNREAD_SHARES:
-            earlier, depth = depth, int(n_rows * (1 - unread) / 2)
+            earlier, depth = depth, math.ceil(n_rows * (1 - unread) / 2)
             for entries in (slice(earlier, depth), slice(n_rows - depth, n_rows - earlier)):
                 known[self.rows[entries], np.arange(width)] = self.values[entries]
                 is_read[self.rows[entries], np.arange(width)] = True
-            low, high = self.values[depth], self.values[n_rows - 1 - depth]
+            low, high = self.values.take([depth, n_rows - 1 - depth], axis=0, mode="clip")
             yield np.where(is_read, known, (low + high) / 2), np.where(is_read, 0, (high - low) / 2)
 
     def _contenders(self, weights: np.ndarray, centres: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
@@ -135,13 +134,15 @@ class SortedLists:
         return middle >= (lower[:, -k] - rounding)[:, None]
 
     def _resolve(self, weights: np.ndarray, asked: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-        scores = np.einsum("ij,ij->i", weights[asked], self.vectors[rows])
+        scores = np.empty(len(asked), np.int64)
+        for pairs in _in_batches(np.arange(len(asked)), _SCORES_AT_ONCE):
+            scores[pairs] = np.einsum("ij,ij->i", weights[asked[pairs]], self.vectors[rows[pairs]])
         ranked = np.stack([asked, rows, scores])[:, np.lexsort((rows, -scores, asked))]
         return ranked[:, np.arange(len(asked)) - np.searchsorted(ranked[0], ranked[0]) < k]
 
 
-def _in_batches(queries: np.ndarray) -> Iterator[np.ndarray]:
-    return (queries[first : first + _QUERIES_AT_ONCE] for first in range(0, len(queries), _QUERIES_AT_ONCE))
+def _in_batches(numbers: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (numbers[first : first + size] for first in range(0, len(numbers), size))
 
 
 def _dealt(vectors: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, int]:
