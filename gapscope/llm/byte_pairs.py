@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,10 @@ from gapscope.llm.batches import text_slices
 from gapscope.llm.tables import read_vocabulary
 
 # How texts are split before merging, for rank files in the style of GPT-2.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+# Unicode white space, in runs so long that matching them by lookahead could overflow the tokeniser's stack.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}+(?!\Z)")
 
 
 @dataclass(frozen=True)
@@ -56,9 +61,16 @@ def packed_tokens(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
         encoding = vocabulary.encoding()
 
         def pack(text: str) -> bytes:
-            return encoding.encode_to_numpy(text, disallowed_special=()).astype(id_type).tobytes() + ending
+            parts = (encoding.encode_to_numpy(part, disallowed_special=()) for part in _cut_at_long_blanks(text))
+            return b"".join(ids.astype(id_type).tobytes() for ids in parts) + ending
 
         for texts in batches:
             yield pa.concat_arrays([pa.array(map(pack, part.to_pylist()), pa.binary()) for part in text_slices(texts)])
 
     return docs.select("doc_id", packed("text").alias("tokens"))
+
+
+def _cut_at_long_blanks(text: str) -> Iterator[str]:
+    """Cut before the last character of each long blank. The pattern splits there too, so the ids do not change."""
+    cuts = (blank.end() - 1 for blank in _LONG_BLANK.finditer(text))
+    return (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))

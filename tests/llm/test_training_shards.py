@@ -4,9 +4,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 
 from gapscope.llm import training_shards
-from gapscope.llm.byte_pairs import BytePairVocabulary, packed_tokens
+from gapscope.llm.byte_pairs import SPLIT_PATTERN, BytePairVocabulary, packed_tokens
 from gapscope.llm.feistel import FeistelPermutation
 from gapscope.llm.tables import BYTE_PAIR_RANKS, vocabulary_path
 from gapscope.llm.training_shards import TrainingShards, write_training_shards
@@ -79,3 +80,16 @@ def test_a_stopped_run_resumes_into_the_same_files_under_another_layout(spark, v
 def test_an_empty_table_gives_no_shards(spark, vocabulary, tmp_path):
     shards = write(documents(spark, []), tmp_path, vocabulary)
     assert shards.index().count() == 0 and not list(shards.read())
+
+
+def test_very_long_blanks_get_the_ids_of_the_plain_pattern(spark, vocabulary):
+    def blanks(n):
+        return ["a" + " " * n + "b\x1c" + "\n" * n + "c", "　 " * (n // 2) + "\x1c", "it's" + "\t" * n]
+
+    bearable, overflowing = blanks(150_000) + TEXTS, blanks(1_200_000)
+    rows = packed_tokens(documents(spark, bearable + overflowing), vocabulary).collect()
+    ids = [np.frombuffer(row.tokens, vocabulary.id_type)[:-1].tolist() for row in sorted(rows)]
+    pattern = SPLIT_PATTERN.replace(r"\s++$|", "")
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    assert ids[: len(bearable)] == [plain.encode_ordinary(text or "") for text in bearable]
+    assert list(map(plain.decode, ids[len(bearable) :])) == overflowing
