@@ -21,7 +21,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from gapscope.execution import materialize, union_all
 from gapscope.functions.randomness import DEFAULT_SEED
 from gapscope.llm.batches import bytes_of, cells_of, expand_runs, offsets_of
 from gapscope.llm.feistel import FeistelPermutation
+from gapscope.llm.file_systems import locate
 from gapscope.llm.ordering import with_running_total
 from gapscope.llm.scratch import Scratch
 from gapscope.sources.storage import Folder
@@ -149,7 +149,7 @@ def write_training_shards(
 
 def read_sequences(shard_folder: str, layout: Layout, first_slot: int = 0) -> Iterator[np.ndarray]:
     """What a data loader does, without Spark: seek to ``first_slot`` and read on, one sequence at a time."""
-    file_system, path = _open_folder(shard_folder)
+    file_system, path = locate(shard_folder)
     first_shard, skipped = divmod(first_slot, layout.shard_sequences)
     for shard_no in range(first_shard, layout.n_shards):
         with file_system.open_input_file(_shard_path(path, shard_no)) as file:
@@ -200,7 +200,7 @@ def _fragments(batches: Iterator[pa.RecordBatch], layout: Layout, shards: range)
 
 def _write_shards(batches: Iterator[pa.RecordBatch], layout: Layout, shard_folder: str) -> Iterator[pa.RecordBatch]:
     """Stream sorted fragments into their files. A file appears only when whole, and a retry writes the same bytes."""
-    file_system, path = _open_folder(shard_folder)
+    file_system, path = locate(shard_folder)
     padding = np.full(layout.sequence_length, layout.pad_id, layout.id_type).tobytes()
     fragments = (row for batch in batches for row in zip(batch["slot"].to_pylist(), batch["tokens"].to_pylist()))
     for shard_no, own in groupby(fragments, key=lambda fragment: fragment[0] // layout.shard_sequences):
@@ -223,10 +223,5 @@ def _write_shards(batches: Iterator[pa.RecordBatch], layout: Layout, shard_folde
         })
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow knows the schemes of Hadoop, except that it has a single one for S3."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _shard_path(folder: str, shard_no: int) -> str:
     return f"{folder}/shard-{shard_no:08d}.bin"

@@ -6,21 +6,32 @@ import gzip
 import io
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from gapscope.llm.file_systems import can_open, open_stream, uri_of
+
+_RECORD_FIELDS = pa.schema({
+    "record_id": pa.string(),
+    "warc_type": pa.string(),
+    "target_uri": pa.string(),
+    "warc_date": pa.timestamp("us", "UTC"),
+    "profile": pa.string(),
+    "is_truncated": pa.bool_(),
+    "status": pa.int32(),
+    "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+    "payload": pa.binary(),
+})
+RECORD_SCHEMA = from_arrow_schema(_RECORD_FIELDS)
+
+# A batch of parsed records is closed at either of these sizes.
+BATCH_RECORDS = 256
+BATCH_BYTES = 8 << 20
 
-RECORD_SCHEMA = """
-    record_id string, warc_type string, target_uri string, warc_date timestamp, profile string, is_truncated boolean,
-    status int, headers array<struct<name: string, value: string>>, payload binary
-"""
-
-_RECORDS_AT_ONCE = 256
 _READ_BYTES = 1 << 20
 _GZIP_START = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\n\r?\n")
@@ -41,19 +52,24 @@ _TRACKING = re.compile(r"(?i)(utm_\w+|gclid|fbclid|msclkid)(=|$)")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain or gzipped WARC files into the columns of :func:`parse_records`. A task holds one file at a time.
+    """Read plain or gzipped WARC files into the columns of :func:`parse_records`.
+
+    Spark lists the files and deals them to tasks by size. A task streams its files, so it holds a few megabytes or one
+    record, however large they are. Only on a file system that Arrow cannot open does Spark hand over each file whole,
+    which it does up to 2 GB.
 
     A crawler that is stopped leaves a file that breaks off. Its whole records are read, and the last one is truncated.
-    Compressed data that is corrupt fails the job.
+    Empty files and folders give no rows. Compressed data that is corrupt fails the job.
     """
+    files = spark.read.format("binaryFile").load(path)
+    is_streamed = all(can_open(uri_of(file.path)) for file in files.select("path").take(1))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for file in batch["content"] for record in _records_of(file.as_py()))
-        while some := list(islice(records, _RECORDS_AT_ONCE)):
-            yield pa.record_batch({"record": some})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _cells(batches):
+            with open_stream(uri_of(file)) if is_streamed else pa.BufferReader(file) as stream:
+                yield from _parsed_batches(_records_of(stream))
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return parse_records(files.mapInArrow(split, "record binary"))
+    return files.select("path" if is_streamed else "content").mapInArrow(read, RECORD_SCHEMA)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -62,15 +78,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``status`` and ``headers`` are those of the HTTP response in the record, if it holds one. A record is truncated
     if it says so or is shorter than it declares. Whatever is missing or malformed, even a whole record, becomes null.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _RECORDS_AT_ONCE):
-                some = batch["record"].slice(first, _RECORDS_AT_ONCE).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(map(_parsed, some)), schema)
-
-    return records.select("record").mapInArrow(parse, RECORD_SCHEMA)
+    return records.select("record").mapInArrow(lambda batches: _parsed_batches(_cells(batches)), RECORD_SCHEMA)
 
 
 def canonical_url(url: str | None) -> str | None:
@@ -108,8 +116,8 @@ def _without_dot_segments(path: str) -> str:
 class _GzipUntilCut(io.RawIOBase):
     """Gzipped bytes as a stream that simply ends where they break off."""
 
-    def __init__(self, content: bytes):
-        self._file = gzip.open(io.BytesIO(content))
+    def __init__(self, packed: io.BufferedIOBase):
+        self._file = gzip.open(packed)
 
     def readable(self) -> bool:
         return True
@@ -121,9 +129,15 @@ class _GzipUntilCut(io.RawIOBase):
             return 0
 
 
-def _records_of(content: bytes) -> Iterator[bytes]:
-    stream = io.BufferedReader(_GzipUntilCut(content)) if content.startswith(_GZIP_START) else io.BytesIO(content)
-    while head := stream.readline():
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    return (cell.as_py() for batch in batches for cell in batch.column(0))
+
+
+def _records_of(file: pa.NativeFile) -> Iterator[bytes]:
+    stream = io.BufferedReader(file, _READ_BYTES)
+    if stream.peek().startswith(_GZIP_START):
+        stream = io.BufferedReader(_GzipUntilCut(stream))
+    while head := stream.readline(_READ_BYTES):
         if head.startswith(b"WARC/"):
             while (line := stream.readline()).strip():
                 head += line
@@ -145,6 +159,18 @@ def _split_message(message: bytes, encoding: str) -> tuple[list[tuple[str, str]]
     return [(name.strip(), value.strip()) for name, colon, value in lines if colon], b"".join(body)
 
 
+def _parsed_batches(records: Iterable[bytes | None]) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for record in records:
+        rows.append(_parsed(record))
+        n_bytes += len(record or b"")
+        if len(rows) == BATCH_RECORDS or n_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _RECORD_FIELDS)
+            rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _RECORD_FIELDS)
+
+
 def _parsed(record: bytes | None) -> dict:
     if not record or not record.startswith(b"WARC/"):
         return {}

@@ -65,6 +65,33 @@ def test_files_that_break_off_give_their_whole_records_and_a_truncated_one(spark
     assert rows_of(records.where("NOT is_truncated"), "payload") == [(payload,)] * 3
 
 
+def test_a_file_too_large_for_one_value_is_streamed(spark, tmp_path):
+    records = [record(str(n), "http://a.example", 1, 200, payload=bytes([n]) * 3_000_000) for n in range(7)]
+    (tmp_path / "crawl 100% für #1.warc").write_bytes(b"".join(records))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        read = read_warc(spark, str(tmp_path)).selectExpr("record_id", "length(payload)")
+        assert rows_of(read) == [(str(n), 3_000_000) for n in range(7)]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+def test_files_on_a_mount_that_only_spark_knows_are_read(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(record("a", "http://a.example", 1, 200, payload=b"body")))
+    spark.conf.set("fs.viewfs.mounttable.archive.link./crawl", tmp_path.as_uri())
+    try:
+        assert rows_of(read_warc(spark, "viewfs://archive/crawl"), "record_id", "payload") == [("a", b"body")]
+    finally:
+        spark.conf.unset("fs.viewfs.mounttable.archive.link./crawl")
+
+
+def test_empty_folders_and_files_give_no_records(spark, tmp_path):
+    assert read_warc(spark, str(tmp_path)).count() == 0
+    (tmp_path / "empty.warc").touch()
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    assert read_warc(spark, str(tmp_path)).count() == 0
+
+
 def test_outcomes_and_merged_headers(spark):
     stored = ['ETag: "1"', "Last-Modified: Monday", "Content-Length: 4", "Vary: a", "Vary: b", "Server: old"]
     fresh = ['etag: W/"1"', "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 1", "VARY: c"]
