@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscope.execution import materialize
@@ -35,6 +35,7 @@ _UNREAD_SHARES = (1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 0)
 _SHORT_LIST_FACTOR = 4
 _QUERIES_AT_ONCE = 64
 _SCORES_AT_ONCE = 4096
+_HITS = "query bigint, query_id bigint, vec_id bigint, score bigint, is_own boolean"
 
 
 def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -59,8 +60,9 @@ def top_k(
     """Return ``query_id, rank, vec_id, score`` for the ``k`` best rows of each query, or for all if they are fewer.
 
     Both inputs are results of :func:`quantise`; other columns are ignored. Ties go to the smaller id. With
-    ``skip_own``, the row that has the query's id is no candidate. Shorter vectors are padded with zeros. An id counts
-    once, with the least of its vectors, and null ids take no part. If either input is empty, so is the result.
+    ``skip_own``, the query's own row, one with its id and its vector, is no candidate. Every row counts, also where ids
+    or whole rows repeat: each such query gets a ranking, and each such candidate a rank. Shorter vectors are padded
+    with zeros, and null ids take no part. If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -72,16 +74,20 @@ def top_k(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (shard, block))
-        asked, found, scores = SortedLists(_padded(shard, width)).best(_padded(block, width), k + skip_own)
-        return pa.table({"query_id": block["id"].take(asked), "vec_id": shard["id"].take(found), "score": scores})
+        vectors, weights = _padded(shard, width), _padded(block, width)
+        asked, found, scores = SortedLists(vectors).best(weights, k + skip_own)
+        query_ids, vec_ids = block["id"].to_numpy()[asked], shard["id"].to_numpy()[found]
+        is_own = (query_ids == vec_ids) & skip_own
+        is_own[is_own] = (weights[asked[is_own]] == vectors[found[is_own]]).all(axis=1)
+        hits = {"query_id": query_ids, "vec_id": vec_ids, "score": scores, "is_own": is_own}
+        return pa.table({"query": block["row"].take(asked), **hits})
 
     # A tile is small but slow, so adaptive execution must not merge these partitions by their size.
     n_tasks = min(2 * n_shards * n_blocks, 100 * rows.sparkSession.sparkContext.defaultParallelism)
     shards, blocks = (side.repartition(n_tasks, "shard", "block").groupBy("shard", "block") for side in (rows, queries))
-    hits = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    hits = hits.where("query_id != vec_id") if skip_own else hits
-    ranked = top_rows(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    hits = shards.cogroup(blocks).applyInArrow(search, _HITS)
+    ranked = top_rows(hits, ["query"], [F.desc("score"), F.asc("vec_id")], k + skip_own, "rank")
+    return _without_own_row(ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 class SortedLists:
@@ -141,16 +147,23 @@ class SortedLists:
         return ranked[:, np.arange(len(asked)) - np.searchsorted(ranked[0], ranked[0]) < k]
 
 
+def _without_own_row(ranked: DataFrame) -> DataFrame:
+    """Take one row that equals the query out of each ranking, and move the later ones up."""
+    own_rank = F.min(F.when(F.col("is_own"), F.col("rank"))).over(Window.partitionBy("query"))
+    others = ranked.withColumn("own_rank", own_rank).where("rank IS DISTINCT FROM own_rank")
+    return others.withColumn("rank", F.expr("if(rank > own_rank, rank - 1, rank)"))
+
+
 def _in_batches(numbers: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (numbers[first : first + size] for first in range(0, len(numbers), size))
 
 
 def _dealt(vectors: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, int]:
-    """Deal the distinct ids at random into groups of about ``rows_each``, numbered in column ``name``."""
+    """Key the vectors by ``row``, and deal them into groups of about ``rows_each``, numbered in column ``name``."""
     vectors = vectors.selectExpr("cast(vec_id AS bigint) AS id", "cast(vector AS array<bigint>) AS vector")
-    vectors = materialize(vectors.where("id IS NOT NULL").groupBy("id").agg(F.min("vector").alias("vector")))
+    vectors = materialize(vectors.where("id IS NOT NULL").withColumn("row", F.monotonically_increasing_id()))
     n_groups = max(1, math.ceil(vectors.count() / rows_each))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n_groups))), n_groups
+    return vectors.withColumn(name, F.pmod(F.xxhash64("row"), F.lit(n_groups))), n_groups
 
 
 def _padded(table: pa.Table, width: int) -> np.ndarray:

@@ -14,12 +14,13 @@ def embeddings(spark, rows):
     return small_table(spark, rows, "vec_id bigint, embedding array<float>").repartition(3)
 
 
-def brute_force(vectors, query_ids, k):
-    whole = {vec_id: [math.floor(64 * float(np.float32(x))) for x in vector] for vec_id, vector in vectors.items()}
-    for query in query_ids:
-        others = whole.keys() - {query}
-        scored = sorted((-sum(a * b for a, b in zip(whole[query], whole[other])), other) for other in others)
-        yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1))
+def brute_force(rows, query_ids, k):
+    whole = [(vec_id, [math.floor(64 * float(np.float32(x))) for x in vector]) for vec_id, vector in rows]
+    for own, (query, weights) in enumerate(whole):
+        if query in query_ids:
+            others = whole[:own] + whole[own + 1 :]
+            scored = sorted((-sum(a * b for a, b in zip(weights, vector)), other) for other, vector in others)
+            yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1))
 
 
 @pytest.mark.parametrize("spread", [1, 8, 3e7])
@@ -47,10 +48,20 @@ def test_shards_and_blocks_merge_into_the_global_ranking(spark):
     vectors = {n: rng.normal(0, 0.1, 16).tolist() for n in range(300)}
     vectors |= {n: vectors[0] for n in range(0, 300, 3)} | {20: [0.0] * 16, 40: [0.5, -0.5], 80: [], 100: [1e6] * 16}
     unusable = [(320, None), (340, [1.0, None]), (360, [math.nan]), (380, [math.inf]), (400, [1e30]), (None, [9.0])]
-    rows = with_clashing_columns(quantise(embeddings(spark, [*vectors.items(), *unusable, (5, vectors[5])])))
+    usable = [*vectors.items(), (5, vectors[5])]
+    rows = with_clashing_columns(quantise(embeddings(spark, usable + unusable)))
     found = top_k(rows.where("vec_id % 20 = 0"), rows, 20, shard_rows=100, block_queries=6)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert rows_of(found) == in_order(brute_force(vectors, range(0, 300, 20), 20))
+    assert rows_of(found) == in_order(brute_force(usable, range(0, 300, 20), 20))
+
+
+def test_every_row_of_a_repeated_id_is_a_query_and_a_candidate(spark):
+    rng = np.random.default_rng(2)
+    usable = [(n if n % 3 else 0, rng.normal(0, 0.3, 4).tolist()) for n in range(90)]
+    usable += [usable[20]] * 2 + [(40, [5.0] * 4)] * 9
+    rows = quantise(embeddings(spark, usable))
+    found = top_k(rows.where("vec_id % 20 = 0"), rows, 5, shard_rows=25, block_queries=10)
+    assert rows_of(found) == in_order(brute_force(usable, range(0, 90, 20), 5))
 
 
 def test_fewer_rows_than_k_and_empty_tables(spark):
