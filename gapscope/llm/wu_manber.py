@@ -4,13 +4,19 @@ A cursor looks at the block of bytes that ends under it. The shift table says ho
 passing a pattern. Where that distance is zero, the block's hash selects a bucket of patterns, their first bytes
 narrow it down, and direct comparison confirms. The text is cut into lanes whose cursors all move together, so that
 one step is a few array operations.
+
+Patterns from one template begin alike, and can crowd a bucket by the thousand. A bucket therefore lists each length
+only once, and the hash of so many bytes of the text picks the pattern that is compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from gapscope.llm.words import leading_bytes, octets
+from gapscope.llm.batches import run_starts
+from gapscope.llm.words import hash_spans, leading_bytes, octets
 
 _LANE_BYTES = 512
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -26,21 +32,18 @@ class PatternSet:
         self.data, self.starts, self.lengths = data, starts, lengths
         eights, classes = octets(data), np.digitize(lengths, _LENGTH_CLASSES)
         members = (np.flatnonzero(classes == number) for number in np.unique(classes))
-        self.tables = [_ShiftTable(eights, starts[ids], int(lengths[ids].min()), ids) for ids in members]
+        self.tables = [_ShiftTable(eights, starts[ids], lengths[ids]) for ids in members]
+        self.by_content = _Buckets(hash_spans(data, starts, lengths), np.arange(len(starts)))
 
     def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern number of every occurrence in ``text``, overlapping ones included."""
         text_eights, pattern_eights = octets(text), octets(self.data)
         found = [np.zeros((2, 0), np.int64)]
         for table in self.tables:
-            starts = table.possible_starts(text_eights, len(text))
-            cursors, stops = table.buckets(text_eights, starts)
-            while (waiting := cursors < stops).any():
-                starts, cursors, stops = starts[waiting], cursors[waiting], stops[waiting]
-                ids = table.pattern_ids[cursors]
-                equal = spans_equal(text_eights, starts, pattern_eights, self.starts[ids], self.lengths[ids])
-                found.append(np.stack([starts[equal], ids[equal]]))
-                cursors += 1
+            for starts, lengths in table.possible_runs(text_eights, len(text)):
+                for runs, ids in self.by_content.entries(hash_spans(text, starts, lengths)):
+                    equal = spans_equal(text_eights, starts[runs], pattern_eights, self.starts[ids], self.lengths[ids])
+                    found.append(np.stack([starts[runs][equal], ids[equal]]))
         return tuple(np.hstack(found))
 
 
@@ -58,22 +61,44 @@ def spans_equal(
     return equal
 
 
+class _Buckets:
+    """The distinct values of each key."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.lexsort((values, keys))
+        order = order[run_starts(keys[order]) | run_starts(values[order])]
+        self.keys, self.values = keys[order], values[order]
+
+    def entries(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk the buckets of many keys side by side. Each step gives positions in ``keys``, and a value for each."""
+        cursors, stops = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+        waiting = np.arange(len(keys))
+        while len(waiting := waiting[cursors[waiting] < stops[waiting]]):
+            yield waiting, self.values[cursors[waiting]]
+            cursors[waiting] += 1
+
+
 class _ShiftTable:
     """The shifts and buckets for the first ``window`` bytes of patterns that have at least so many."""
 
-    def __init__(self, eights: np.ndarray, starts: np.ndarray, shortest: int, pattern_ids: np.ndarray):
-        self.window = min(shortest, 255)
+    def __init__(self, eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        self.window = min(int(lengths.min()), 255)
         self.block = min(8, (self.window + 1) // 2)
         n_shifts = self.window - self.block + 1
         self.bits = min(26, max(16, (4 * n_shifts * len(starts)).bit_length()))
         self.shifts = np.full(1 << self.bits, n_shifts, np.uint8)
         for shift in reversed(range(n_shifts)):
             self.shifts[self._block_hashes(eights, starts + self.window - shift, self.bits)] = shift
-        keys = self._bucket_keys(eights, starts)
-        order = np.argsort(keys)
-        self.keys, self.pattern_ids = keys[order], pattern_ids[order]
+        self.lengths = _Buckets(self._bucket_keys(eights, starts), lengths)
 
-    def possible_starts(self, eights: np.ndarray, n_bytes: int) -> np.ndarray:
+    def possible_runs(self, eights: np.ndarray, n_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and lengths, in batches, of the runs of a text that the shifts and buckets cannot rule out."""
+        starts = self._possible_starts(eights, n_bytes)
+        for windows, lengths in self.lengths.entries(self._bucket_keys(eights, starts)):
+            fits = starts[windows] + lengths <= n_bytes
+            yield starts[windows][fits], lengths[fits]
+
+    def _possible_starts(self, eights: np.ndarray, n_bytes: int) -> np.ndarray:
         """Skip through a text, and return the starts of the windows that end in a block with no shift."""
         cursors = np.arange(self.window, n_bytes + 1, _LANE_BYTES)
         limits, stopped = np.minimum(cursors + _LANE_BYTES, n_bytes + 1), [cursors[:0]]
@@ -85,11 +110,6 @@ class _ShiftTable:
             cursors, limits = cursors[in_lane], limits[in_lane]
         return np.concatenate(stopped) - self.window
 
-    def buckets(self, eights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each window, the range of ``pattern_ids`` that share the hashes of its last and first block."""
-        keys = self._bucket_keys(eights, starts)
-        return np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
-
     def _bucket_keys(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
         suffixes, prefixes = (self._block_hashes(eights, starts + end, 31) for end in (self.window, self.block))
         return suffixes << 31 | prefixes
