@@ -23,9 +23,14 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def corpus_table_path(data_dir: str, name: str) -> str:
+    """Where a table of the corpus lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, and fail on a missing or mistyped column."""
-    path = f"{data_dir}/{name}.parquet"
+    path = corpus_table_path(data_dir, name)
     return conform(spark.read.parquet(path), CORPUS_TYPES[name], path)
 
 
