@@ -15,6 +15,7 @@ from gapscope.llm.jaccard_join import drop_near_duplicates
 from gapscope.llm.personal_data import fit_tagger, mask_personal_data
 from gapscope.llm.quality import drop_low_quality, fit_quality, trusted_documents
 from gapscope.llm.sentence_pieces import PieceModel, encode
+from gapscope.llm.stages import run_stages
 from gapscope.llm.tables import PIECE_MODEL, read_corpus_table, vocabulary_path
 from gapscope.sources.storage import Folder
 
@@ -71,9 +72,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, write a table per stage, and return the last."""
-    folder = Folder.for_output(spark, output_dir)
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = folder.write_table(name, stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents in ``sf_dir``, write a table per stage, and return the last.
+
+    A second run into the same ``output_dir`` skips the stages that are finished, and fails if the input has changed.
+    """
+    return run_stages(STAGES, sf_dir, Folder.for_output(spark, output_dir), side_tables=["labels", "benchmark"])
