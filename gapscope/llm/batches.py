@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,8 +18,16 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 
 
+def readable_text() -> Column:
+    """The column ``text`` as all operators read it: null is the empty text, and bytes that are no UTF-8 are U+FFFD.
+
+    Spark and Parquet let such bytes into strings, and a single one would fail the Python task that decodes it.
+    """
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+
+
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, computed from bounded slices of ``text`` in which null is the empty text.
+    """Add the columns of ``schema``, computed from bounded slices of the :func:`readable_text`.
 
     Only the text travels to Python. Input columns that have the name of a new one are replaced.
     """
@@ -35,7 +43,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], sche
 
     # Unless marked so, the function would run a second time under any filter on its result.
     name = f"_{uuid.uuid4().hex}"
-    docs = docs.withColumn(name, computed.asNondeterministic()("text"))
+    docs = docs.withColumn(name, computed.asNondeterministic()(readable_text()))
     return docs.withColumns({field.name: F.col(name)[field.name] for field in fields}).drop(name)
 
 

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapscope.llm.batches import text_slices
+from gapscope.llm.batches import readable_text, text_slices
 from gapscope.llm.tables import read_vocabulary
 
 # How texts are split before merging, for rank files in the style of GPT-2.
@@ -67,7 +67,7 @@ def packed_tokens(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
         for texts in batches:
             yield pa.concat_arrays([pa.array(map(pack, part.to_pylist()), pa.binary()) for part in text_slices(texts)])
 
-    return docs.select("doc_id", packed("text").alias("tokens"))
+    return docs.select("doc_id", packed(readable_text()).alias("tokens"))
 
 
 def _cut_at_long_blanks(text: str) -> Iterator[str]:

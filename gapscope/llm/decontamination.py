@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.execution import materialize, union_all
-from gapscope.llm.batches import distinct_pairs, expand_runs, lists_by_owner, with_text_columns
+from gapscope.llm.batches import distinct_pairs, expand_runs, lists_by_owner, readable_text, with_text_columns
 from gapscope.llm.ordering import with_running_total
 from gapscope.llm.words import ALPHANUMERIC, Words, octets
 from gapscope.llm.wu_manber import PatternSet, spans_equal
@@ -120,7 +120,7 @@ def _covered_spans(owners: np.ndarray, firsts: np.ndarray, stops: np.ndarray, bo
 
 def _portions(items: DataFrame, portion_bytes: int) -> Iterator[pa.Table]:
     """Fetch the items in at least one portion; none exceeds ``portion_bytes`` by more than one item."""
-    items = items.selectExpr("cast(item_id AS string) AS item_id", "text").where("text IS NOT NULL")
+    items = items.select(F.col("item_id").cast("string"), readable_text().alias("text"))
     items = items.withColumn("n_bytes", F.octet_length("text") + _ITEM_BYTES)
     if (items.agg(F.sum("n_bytes")).first()[0] or 0) <= portion_bytes:
         yield items.toArrow()

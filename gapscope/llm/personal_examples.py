@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gapscope.functions.randomness import DEFAULT_SEED, keyed_hash, keyed_uniform
+from gapscope.llm.batches import readable_text
 from gapscope.llm.detectors import SPAN_TYPE, passes_luhn
 from gapscope.llm.span_features import NAME_CUES
 
@@ -85,7 +86,8 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int =
 
 def _backgrounds(docs: DataFrame, seed: int) -> list[list[str]]:
     """The words of a bounded sample of snippets, without any that might be real personal data."""
-    sample = docs.where(keyed_uniform(["doc_id"], "background", seed) * docs.count() < N_SNIPPETS).where("text != ''")
+    sample = docs.where(keyed_uniform(["doc_id"], "background", seed) * docs.count() < N_SNIPPETS)
+    sample = sample.select(readable_text().alias("text")).where("text != ''")
     start = F.pmod(keyed_hash(["text"], "snippet", seed), F.greatest(F.lit(1), F.length("text") - _SNIPPET_LENGTH // 2))
     snippets = sample.select(F.substring("text", start + 1, _SNIPPET_LENGTH).alias("snippet"))
     rows = snippets.sort(F.xxhash64("snippet")).limit(N_SNIPPETS).collect()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gapscope.llm.batches import cells_of, distinct_pairs, offsets_of, run_starts, values_of
+from gapscope.llm.batches import cells_of, distinct_pairs, offsets_of, readable_text, run_starts, values_of
 from gapscope.llm.scratch import Scratch
 
 BLOCK_BYTES = 8 << 20
@@ -49,7 +49,7 @@ class TextBlocks:
                 yield batch.append_column("block", pa.array(first_block + offsets[:-1] // block_bytes))
                 passed = offsets[-1]
 
-        texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
+        texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
         texts = texts.withColumn("n_bytes", F.octet_length("text") + _ROW_BYTES)
         rows = texts.mapInArrow(add_blocks, "doc_id bigint, text string, n_bytes int, block bigint")
         rows = scratch.store_bucketed(rows.withColumn("row", F.monotonically_increasing_id()), "block")

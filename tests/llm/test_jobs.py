@@ -71,6 +71,29 @@ def test_span_reports(spark, medium_dir, job, spans_of, kinds):
         assert [span for span in row.spans.split(",") if span in spelled] == spelled
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.sentence_piece_round_trip,
+        jobs.benchmark_contamination,
+        jobs.repeated_span_removal,
+        jobs.secret_scan,
+        jobs.personal_data_scan,
+        jobs.shuffled_training_shards,
+    ],
+)
+def test_bytes_that_are_no_text_count_as_replacement_characters(spark, tmp_path, job):
+    # The corruption, the address and the password are made up for the test.
+    broken = b"caf\xe9 \xff write to ann@example.com password=hunter22 \xe2\x82"
+    for name, content in {"broken": broken, "mended": broken.decode(errors="replace").encode()}.items():
+        row = spark.range(1).selectExpr(
+            "id AS doc_id", "id AS item_id", f"string(X'{content.hex()}') AS text", "'' AS lang", "'' AS source"
+        )
+        for table in ("documents", "benchmark"):
+            row.selectExpr("*", "0L AS n_chars").write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+    assert rows_of(job(spark, f"{tmp_path}/broken")) == rows_of(job(spark, f"{tmp_path}/mended"))
+
+
 def test_the_command_line_writes_shards_whose_index_describes_them(spark, small_dir, tmp_path):
     arguments = ["shuffled_training_shards", "--input", small_dir, "--output", str(tmp_path), "--shard-sequences", "30"]
     cli.main(arguments, cli.jobs_of(jobs))
