@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from gapscope.functions.randomness import DEFAULT_SEED, keyed_hash, keyed_uniform
 from gapscope.llm.batches import readable_text
 from gapscope.llm.detectors import SPAN_TYPE, passes_luhn
-from gapscope.llm.span_features import NAME_CUES
 
 N_EXAMPLES = 6144
 
@@ -28,6 +27,9 @@ N_SNIPPETS = 2000
 _SNIPPET_LENGTH = 300
 _PARTITION_EXAMPLES = 1024
 
+# Titles and phrases after which a name is expected.
+NAME_CUES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear", "Name", "name is")
+
 # In a template, # is a digit, {w} and {W} are a lower-case and a capitalised word, {b} is a number up to 255,
 # [a|b] is a choice, ⟦ ⟧ are square brackets, and < > enclose the personal part if that is not all of it.
 TEMPLATES = {
@@ -58,6 +60,7 @@ LOOK_ALIKES = (
     "[{b}.{b}.[3|5|9]##.{b}|[3|7]##.{b}.{b}.{b}|{b}.{b}.{b}.[4|8]##]",
     "[## ## ##|### ###|#### ####|# # # # #]",
     "[#|##|###] {W} {W}",
+    "{W} {W}[| {W}| {W} {W} {W}]",
     "[@{w}|{w} @ {w}]",
     '{w} = "##a#f###bc##e#d####fa##c#b###de##"',
     "Dear [Customer|Reader|Sir|All]",

@@ -8,7 +8,8 @@ labels are chosen together in linear time. Every sequence begins after, and ends
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from heapq import heappop, heappush
 
 import numpy as np
 
@@ -31,6 +32,37 @@ def best_segments(scores: np.ndarray, transitions: np.ndarray) -> Iterator[tuple
         sequences, stops, labels = sequences[firsts > 0], firsts[firsts > 0], labels[firsts > 0]
 
 
+def best_among(segments: Sequence[tuple[int, int, int, float]], transitions: np.ndarray) -> list[int]:
+    """The positions in ``segments`` of the best labelling of one sequence, in which all other tokens are outside.
+
+    Segments are ``first token, last token, label, score``, ordered by their first token. Outside tokens and staying
+    outside must score 0. The result is that of :func:`best_segments`, but the work grows with the segments only.
+    """
+    moves, previous, pending = transitions.tolist(), [], []
+    # The best score that has returned to outside, and its last segment.
+    settled = (0.0, -1)
+    for number, (first, last, label, score) in enumerate([*segments, (np.inf, np.inf, OUTSIDE, 0)]):
+        while pending and pending[0][0] + 1 < first:
+            _, total, earlier, before = heappop(pending)
+            settled = max(settled, (total + moves[before][OUTSIDE], earlier), key=_score)
+        options = [(settled[0] + moves[OUTSIDE][label], settled[1])]
+        options += [(total + moves[before][label], n) for end, total, n, before in pending if end + 1 == first]
+        total, earlier = max(options, key=_score)
+        previous.append(earlier)
+        heappush(pending, (last, total + score, number, label))
+    chosen = [previous[-1]]
+    while chosen[-1] >= 0:
+        chosen.append(previous[chosen[-1]])
+    return chosen[-2::-1]
+
+
+def least_useful_scores(transitions: np.ndarray) -> np.ndarray:
+    """Per label, the score below which a segment is worse than outside tokens, whatever its neighbours are."""
+    entering = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
+    leaving = (transitions - transitions[OUTSIDE]).max(axis=1)
+    return -(entering + leaving)
+
+
 def expected_counts(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of every labelled segment, and how often each transition is expected in all sequences."""
     ended, entered = _forward(scores, transitions, _log_sum_exp)
@@ -61,6 +93,10 @@ def _forward(scores: np.ndarray, transitions: np.ndarray, combine: Callable) ->
     return ended, entered
 
 
+def _score(option: tuple[float, int]) -> float:
+    return option[0]
+
+
 def _recent(rows: np.ndarray, token: int, longest: int) -> np.ndarray:
     """A view of the rows at which a segment that ends with ``token`` can start, by rising length."""
     return rows[max(0, token + 1 - longest) : token + 1][::-1]

@@ -1,29 +1,35 @@
-"""The candidate segments of short texts, and the whole-span features by which a random field scores them.
+"""The candidate segments of texts, and the whole-span features by which a random field scores them.
 
-A token is a run of letters, a run of digits or one other visible character. Personal data always includes an
-anchor: a digit, an at sign, or the word after a title or greeting. A candidate is any run of up to ``MAX_TOKENS``
-tokens with an anchor, so the long stretches of a corpus that have none need no decoding.
+A token is a run of letters, a run of digits or one other visible character. A candidate is any run of up to
+``MAX_TOKENS`` tokens within a line that begins and ends as personal data can, wherever in a text it lies.
+
+A feature is known by a 64-bit key and has weights of its own. If features shared hashed slots, some of the millions of
+words in a corpus would pass for titles, and what follows them for names.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from copy import copy
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 
 from gapscope.llm.batches import offsets_of, run_starts
 from gapscope.llm.words import hash_spans, mix
 
 MAX_TOKENS = 18
-N_FEATURE_SLOTS = 1 << 16
 
-# Titles and phrases after which a name is expected.
-NAME_CUES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear", "Name", "name is")
+# Tokens whose runs are scored at once, and how far the features of a run look beyond it.
+_WINDOW_TOKENS = 16_384
+_CONTEXT_TOKENS = 3
+
+# The largest counts that the features of a run tell apart.
+_CAPS = {"n_digits": 24, "n_words": 4, "n_lower": 2, "n_signs": 5, "n_ats": 2, "n_dots": 1}
 
-# The last character of a match lies in the anchor. The pattern means the same to Python and to RE2.
-ANCHOR = rf"[0-9]+|@|[\[(]at[\])]|\b(?:{'|'.join(NAME_CUES)})[.:]? [^\x00-\x40\x5B-\x7F]"
+# The low bits of a key hold the number of tokens if it is of the outline of a run without digits, and 0 otherwise.
+_LENGTH_BITS = MAX_TOKENS.bit_length()
 
 _SPACE, _LETTER, _DIGIT, _SIGN = range(4)
 _DOUBLED_DIGITS = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -52,6 +58,73 @@ class Candidates:
         shape = (int(tokens.position.max(initial=0)) + 2, MAX_TOKENS, len(texts))
         return cls(text, tokens.position[last], last - first, start, end, tokens.features(first, last), shape)
 
+    def numbered(self, known: pd.Index) -> Candidates:
+        """Replace the key of every feature by its position in ``known``, or by -1."""
+        slots = known.get_indexer(self.features.ravel()).astype(np.int32)
+        return replace(self, features=slots.reshape(self.features.shape))
+
+
+class SegmentSearch:
+    """Finds every candidate whose score reaches the floor of some kind.
+
+    ``weights`` has a row for each of ``keys``, and a last one of zeros for all other features. The score of a run
+    without digits is a sum over its first token, its last token, its counts and its outline. The first three come from
+    tables. With the best outline of the same length they give an upper bound, and a run is spared the costly features
+    only if even that bound stays below all floors.
+    """
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray, floors: np.ndarray):
+        self.known, self.weights, self.floors = pd.Index(keys), weights, floors
+        sizes = {"further": MAX_TOKENS, "n_spaces": MAX_TOKENS} | {name: cap + 1 for name, cap in _CAPS.items()}
+        sizes["n_digits"] = 1
+        counts = dict(zip(sizes, np.indices(sizes.values()).reshape(len(sizes), -1)))
+        by_counts = self._summed(_count_keys(**counts, passes_luhn=counts["n_digits"] == 0))
+        best = np.zeros((MAX_TOKENS + 1, len(floors)), weights.dtype)
+        np.maximum.at(best, keys % (1 << _LENGTH_BITS), weights[:-1])
+        # An outline gives two features.
+        self._headroom = by_counts.reshape(MAX_TOKENS, -1, len(floors)) + 2 * best[1:, None] - floors
+
+    def find(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, float, int, int]]:
+        """Yield the text, first and last token, label, score, start and end of each, by text and first token."""
+        origins = offsets_of(np.array([len(text) + 1 for text in texts]))
+        for tokens, own in _Tokens("\n".join(texts) + "\n", origins).windows():
+            opening, closing = map(self._summed, tokens.edge_keys())
+            first, last = self._promising_runs(tokens, opening, closing)
+            kept = (own.start <= first) & (first < own.stop) & tokens.is_candidate(first, last)
+            first, last = first[kept], last[kept]
+            scores = self._summed(tokens.run_keys(first, last)) + opening[first] + closing[last]
+            runs, kinds = np.nonzero(scores >= self.floors)
+            order = np.argsort(first[runs], kind="stable")
+            runs, kinds = runs[order], kinds[order]
+            first, last, text = first[runs], last[runs], tokens.text[first[runs]]
+            columns = [text, tokens.position[first], tokens.position[last], kinds + 1, scores[runs, kinds]]
+            columns += [tokens.starts[first] - origins[text], tokens.ends[last] - origins[text]]
+            yield from zip(*(column.tolist() for column in columns))
+
+    def _promising_runs(self, tokens: _Tokens, opening: np.ndarray, closing: np.ndarray) -> np.ndarray:
+        """The first and last token of the runs that hold a digit, or whose bound reaches a floor."""
+        tallies = {name: np.minimum(values, _CAPS[name]).astype(np.int16) for name, values in tokens.tallies().items()}
+        counts = {name: np.zeros_like(values) for name, values in tallies.items()}
+        spaces = np.cumsum(tokens.gaps > 0, dtype=np.int32)
+        runs = []
+        for further, headroom in enumerate(self._headroom[: len(opening)]):
+            n_runs = len(opening) - further
+            cells = (spaces[further:] - spaces[:n_runs]).astype(np.int16)
+            for name, cap in _CAPS.items():
+                counts[name] = counts[name][:n_runs] + tallies[name][further:]
+                if name != "n_digits":
+                    cells = cells * (cap + 1) + counts[name].clip(np.int16(0), np.int16(cap))
+            bounds = headroom.take(cells, axis=0)
+            bounds += opening[:n_runs]
+            bounds += closing[further:]
+            promising = counts["n_digits"] > 0
+            promising[np.flatnonzero(bounds >= 0) // len(self.floors)] = True
+            runs.append(np.flatnonzero(promising) + [[0], [further]])
+        return np.hstack(runs)
+
+    def _summed(self, features: list[np.ndarray]) -> np.ndarray:
+        return sum(self.weights.take(self.known.get_indexer(keys), axis=0) for keys in features)
+
 
 class _Tokens:
     """The tokens of texts that are joined by line breaks, as one array per property.
@@ -62,9 +135,10 @@ class _Tokens:
 
     def __init__(self, joined: str, origins: np.ndarray):
         self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        alphabet, letters = np.unique(self.points, return_inverse=True)
-        described = np.array([_describe(chr(point)) for point in alphabet.tolist()], np.uint32)
-        kinds, is_capital, folded = described[letters].T
+        occurrences = np.bincount(self.points)
+        alphabet, described = np.flatnonzero(occurrences), np.zeros((3, len(occurrences)), np.uint32)
+        described[:, alphabet] = np.transpose([_describe(chr(point)) for point in alphabet.tolist()])
+        kinds, is_capital, folded = (values.take(self.points) for values in described)
         opens = run_starts(kinds) | (kinds == _SIGN)
         self.starts = np.flatnonzero(opens & (kinds != _SPACE))
         self.ends = np.flatnonzero(opens[1:] & (kinds[:-1] != _SPACE)) + 1
@@ -77,62 +151,91 @@ class _Tokens:
         details = np.choose(self.kinds, [0, self.casing, np.minimum(self.lengths, 20), folded[self.starts]])
         self.shapes = 4 * details + self.kinds
         self.gaps = (kinds[self.starts - 1] == _SPACE).astype(np.int64) + (self.points[self.starts - 1] == ord("\n"))
-        anchors = np.array([match.end() - 1 for match in re.finditer(ANCHOR, joined, re.ASCII)], np.int64)
-        self.n_anchors = np.searchsorted(anchors, self.ends) - np.searchsorted(anchors, self.starts)
+        self.lines = np.cumsum((self.gaps == 2) | (self.position == 0))
+
+    def windows(self) -> Iterator[tuple[_Tokens, range]]:
+        """Overlapping parts, each with the tokens that it owns. It holds all that the runs from those depend on."""
+        for first in range(0, len(self.starts), _WINDOW_TOKENS):
+            part = slice(max(0, first - _CONTEXT_TOKENS), first + _WINDOW_TOKENS + MAX_TOKENS + _CONTEXT_TOKENS)
+            window = copy(self)
+            vars(window).update({name: values[part] for name, values in vars(self).items() if name != "points"})
+            yield window, range(first - part.start, first - part.start + _WINDOW_TOKENS)
 
     def candidate_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last token of the anchored runs within one line that begin and end as personal data can."""
-        last = np.flatnonzero(self.kinds != _SIGN)[:, None]
-        first = last - np.minimum(np.arange(MAX_TOKENS), self.position[last])
+        """The first and last token of every candidate."""
+        last, further = np.nonzero(np.arange(MAX_TOKENS) <= self.position[:, None])
+        possible = self.is_candidate(last - further, last)
+        return (last - further)[possible], last[possible]
+
+    def is_candidate(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether runs lie within one line, and begin and end as personal data can."""
         may_open = (self.kinds != _SIGN) | np.isin(self.points[self.starts], [ord("+"), ord("(")])
-        possible = (np.arange(MAX_TOKENS) <= self.position[last]) & may_open[first]
-        possible &= (_sums(self.n_anchors, first, last) > 0) & (_sums(self.gaps == 2, first + 1, last) == 0)
-        return first[possible], np.broadcast_to(last, first.shape)[possible]
+        return may_open[first] & (self.kinds[last] != _SIGN) & (self.lines[first] == self.lines[last])
 
     def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The hashed features of runs of tokens: of each run as a whole, of its two ends and of its context."""
+        """The keys of the features of runs of tokens: of each run as a whole, of its two ends and of its context."""
+        parts = zip((self.run_keys(first, last), *self.edge_keys()), (slice(None), first, last))
+        return np.column_stack([keys[rows] for features, rows in parts for keys in features])
 
-        def count(values: np.ndarray, cap: int) -> np.ndarray:
-            return np.minimum(_sums(values, first, last), cap)
+    def tallies(self) -> dict[str, np.ndarray]:
+        """What each token adds to the counts of a run."""
+        is_letters, initials = self.kinds == _LETTER, self.points[self.starts]
+        return {
+            "n_digits": (self.kinds == _DIGIT) * self.lengths,
+            "n_words": is_letters,
+            "n_lower": is_letters & (self.casing == 0),
+            "n_signs": self.kinds == _SIGN,
+            "n_ats": initials == ord("@"),
+            "n_dots": initials == ord("."),
+        }
 
-        is_digits, is_letters, initials = self.kinds == _DIGIT, self.kinds == _LETTER, self.points[self.starts]
-        n_digits, n_words = count(is_digits * self.lengths, 24), count(is_letters, 4)
-        n_lower, n_spaces = count(is_letters & (self.casing == 0), 2), _sums(self.gaps, first + 1, last)
-        n_signs = count(self.kinds == _SIGN, 5)
-        n_ats, n_dots = count(initials == ord("@"), 2), count(initials == ord("."), 4)
+    def run_keys(self, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        """The features of runs as a whole: two of the outline, and those of the counts."""
+        counts = {name: np.minimum(_sums(values, first, last), _CAPS[name]) for name, values in self.tallies().items()}
         spaced_shapes = (4 * self.shapes + self.gaps).astype(np.uint32).view(np.uint8)
         outline = hash_spans(spaced_shapes, 4 * first + 4, 4 * (last - first)) + self.shapes[first].view(np.uint64)
-        before, after = np.minimum(self.gaps[first], 1), np.minimum(self._near(self.gaps, last, 1, missing=1), 1)
-        cues = [self._near(self.words, first, -distance) for distance in (1, 2)]
-        groups = [
-            (outline,),
-            (outline, count(self._exceeds_a_byte(), 1)),
-            (last - first,),
-            (n_digits, n_words, n_signs),
-            (n_digits >= 13, n_words > 0, n_dots > 0, self._passes_luhn(first, last)),
-            (n_ats, n_spaces, n_dots > 0),
-            (n_words, n_lower, n_digits > 0, n_signs > 0),
-            (self.words[first],),
-            (self.words[last],),
-            (self.kinds[first], before, self._near(self.shapes, first, -1) * (1 - before)),
-            (self.kinds[last], after, self._near(self.shapes, last, 1)),
-            (after, self._near(self.gaps, last, 2, missing=1) > 0),
-            (cues[0],),
-            (*cues,),
+        length = (last - first + 1) * (counts["n_digits"] == 0)
+        exceeds, n_spaces = _sums(self._exceeds_a_byte(), first, last) > 0, _sums(self.gaps, first + 1, last)
+        by_counts = _count_keys(last - first, n_spaces, **counts, passes_luhn=self._passes_luhn(first, last))
+        return [_keys(1, outline) + length, _keys(2, outline, exceeds) + length, *by_counts]
+
+    def edge_keys(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The features that each token and its context give a run that it opens, and one that it closes."""
+        tokens = np.arange(len(self.starts))
+        before, after = np.minimum(self.gaps, 1), np.minimum(self._near(self.gaps, tokens, 1, missing=1), 1)
+        cues = [self._near(self.words, tokens, -distance) for distance in (1, 2, 3)]
+        # A title says the same with a full stop or a colon after it as without.
+        phrase = np.where(self._near(self.kinds, tokens, -1) == _SIGN, cues[1:], cues[:2])
+        opening = [
+            _keys(8, self.words),
+            _keys(10, self.kinds, before, self._near(self.shapes, tokens, -1) * (1 - before)),
+            _keys(13, cues[0]),
+            _keys(14, *cues[:2]),
+            _keys(15, phrase[0], self.shapes),
+            _keys(16, *phrase),
+        ]
+        closing = [
+            _keys(9, self.words),
+            _keys(11, self.kinds, after, self._near(self.shapes, tokens, 1)),
+            _keys(12, after, self._near(self.gaps, tokens, 2, missing=1) > 0),
         ]
-        return np.column_stack([_slots(number, group) for number, group in enumerate(groups, 1)])
+        return opening, closing
 
     def _near(self, values: np.ndarray, tokens: np.ndarray, distance: int, missing: int = 0) -> np.ndarray:
         others = (tokens + distance).clip(0, max(0, len(values) - 1))
         return np.where(self.position[others] == self.position[tokens] + distance, values[others], missing)
 
     def _exceeds_a_byte(self) -> np.ndarray:
-        digits = self.points.take(self.starts[:, None] + [0, 1, 2], mode="clip").astype(np.int64) - ord("0")
-        return (self.kinds == _DIGIT) & ((self.lengths > 3) | ((self.lengths == 3) & (digits @ [100, 10, 1] > 255)))
+        exceeds = (self.kinds == _DIGIT) & (self.lengths >= 3)
+        triples = np.flatnonzero(exceeds & (self.lengths == 3))
+        digits = self.points[self.starts[triples, None] + [0, 1, 2]].astype(np.int64) - ord("0")
+        exceeds[triples] = digits @ [100, 10, 1] > 255
+        return exceeds
 
     def _passes_luhn(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Whether the digits of each run have a valid check digit; every second one from the right is doubled."""
-        digits = self.points[(self.points >= ord("0")) & (self.points <= ord("9"))] - ord("0")
+        points = self.points[self.starts.min(initial=len(self.points)) : self.ends.max(initial=0)]
+        digits = points[(points >= ord("0")) & (points <= ord("9"))] - ord("0")
         parities = np.arange(len(digits)) % 2
         sums = np.stack([offsets_of(np.where(parities == odd, _DOUBLED_DIGITS[digits], digits)) for odd in (0, 1)])
         bounds = offsets_of((self.kinds == _DIGIT) * self.lengths)
@@ -140,6 +243,26 @@ class _Tokens:
         return (sums[stops % 2, stops] - sums[stops % 2, starts]) % 10 == 0
 
 
+def _count_keys(
+    further: np.ndarray,
+    n_spaces: np.ndarray,
+    n_digits: np.ndarray,
+    n_words: np.ndarray,
+    n_lower: np.ndarray,
+    n_signs: np.ndarray,
+    n_ats: np.ndarray,
+    n_dots: np.ndarray,
+    passes_luhn: np.ndarray,
+) -> list[np.ndarray]:
+    return [
+        _keys(3, further),
+        _keys(4, n_digits, n_words, n_signs),
+        _keys(5, n_digits >= 13, n_words > 0, n_dots > 0, passes_luhn),
+        _keys(6, n_ats, n_spaces, n_dots > 0),
+        _keys(7, n_words, n_lower, n_digits > 0, n_signs > 0),
+    ]
+
+
 def _describe(character: str) -> tuple[int, bool, int]:
     """A character's kind, whether it is a capital, and what stands for it when words are compared."""
     if "0" <= character <= "9":
@@ -153,8 +276,8 @@ def _sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray
     return totals[last + 1] - totals[first]
 
 
-def _slots(number: int, group: Sequence[np.ndarray]) -> np.ndarray:
+def _keys(number: int, *group: np.ndarray) -> np.ndarray:
     hashes = np.full(len(group[0]), number << 40, np.uint64)
     for values in group:
         hashes = mix(hashes + values.astype(np.uint64))
-    return (hashes % N_FEATURE_SLOTS).astype(np.uint16)
+    return (hashes << _LENGTH_BITS).view(np.int64)

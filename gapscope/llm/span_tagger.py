@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapscope.execution import materialize
 from gapscope.llm.batches import bounded_runs
-from gapscope.llm.detectors import Span, texts_matching
-from gapscope.llm.semi_markov import IMPOSSIBLE, OUTSIDE, best_segments, expected_counts
-from gapscope.llm.span_features import ANCHOR, N_FEATURE_SLOTS, Candidates
+from gapscope.llm.detectors import Span
+from gapscope.llm.semi_markov import IMPOSSIBLE, OUTSIDE, best_among, expected_counts, least_useful_scores
+from gapscope.llm.span_features import Candidates, SegmentSearch
 from gapscope.operators.passes import Blocks
 
-# Code points on either side of an anchor that are decoded with it, and so the farthest that an entity reaches.
-MARGIN = 80
+# Far more than sums of the same weights in another order can differ by.
+_ROUNDING = 1e-3
 
-# A longer run of anchors is decoded in pieces of this many code points, each with the margins around it.
-PIECE = 2048
-
-_DECODED_AT_ONCE = 32_768
+_DECODED_AT_ONCE = 65_536
 _SHARD_EXAMPLES = 1024
 _BATCH_EXAMPLES = 32
 _LEARNING_RATE = 0.3
@@ -34,9 +34,13 @@ _LEARNING_RATE = 0.3
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """One weight per feature slot and kind, and the scores of label transitions. Label 0 is outside."""
+    """One weight per feature and kind, and the scores of label transitions. Label 0 is outside.
+
+    ``weights`` has a row for each of ``keys``, and a last one of zeros for the features that it does not know.
+    """
 
     kinds: tuple[str, ...]
+    keys: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -49,36 +53,31 @@ class SpanTagger:
         """
         examples = materialize(examples.select("text", "spans").where("text IS NOT NULL"))
         transitions = np.zeros((len(kinds) + 1, len(kinds) + 1), np.float32)
-        tagger = cls(tuple(kinds), np.zeros((N_FEATURE_SLOTS, len(kinds)), np.float32), transitions)
+        keys = _recurring_keys(examples)
+        tagger = cls(tuple(kinds), keys, np.zeros((len(keys) + 1, len(kinds)), np.float32), transitions)
         if examples.isEmpty():
             return tagger
-        with Blocks(examples, partial(_mini_batches, kinds=tagger.kinds), _SHARD_EXAMPLES) as shards:
+        with Blocks(examples, partial(_mini_batches, kinds=tagger.kinds, keys=keys), _SHARD_EXAMPLES) as shards:
             for epoch in range(n_epochs):
                 sums = shards.fold(partial(tagger._trained_on, rate=_LEARNING_RATE / math.sqrt(epoch + 1)))
-                tagger = cls(tagger.kinds, sums["weights"] / sums["n_batches"], sums["transitions"] / sums["n_batches"])
+                weights, transitions = sums["weights"] / sums["n_batches"], sums["transitions"] / sums["n_batches"]
+                tagger = cls(tagger.kinds, keys, weights, transitions)
         return tagger
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
-        """The entities of each whole text."""
-        pieces = [(row, text, *bounds) for row, text in texts_matching(texts, ANCHOR) for bounds in _pieces(text)]
-        pieces.sort(key=lambda piece: piece[3] - piece[2])
+        """The entities of the best labelling of each whole text."""
         found = [[] for _ in range(len(texts))]
-        for run in bounded_runs(np.array([end - start + 2 * MARGIN for *_, start, end in pieces]), _DECODED_AT_ONCE):
-            batch = pieces[run]
-            candidates = Candidates.of([text[max(0, start - MARGIN) : end + MARGIN] for _, text, start, end in batch])
-            for number, label in self._decode(candidates):
-                row, _, start, end = batch[candidates.text[number]]
-                span = [max(0, start - MARGIN) + int(edges[number]) for edges in (candidates.start, candidates.end)]
-                # An entity across the cut between two pieces is seen by both.
-                if span[0] < end and span[1] > start:
-                    found[row].append((self.kinds[label - 1], *span))
-        return [sorted(set(spans), key=lambda span: span[1:]) for spans in found]
-
-    def _decode(self, candidates: Candidates) -> Iterator[tuple[int, int]]:
-        numbers = np.zeros(candidates.shape, np.int32)
-        numbers[candidates.last, candidates.further, candidates.text] = np.arange(len(candidates.text))
-        for text, first, last, label in best_segments(self._scores(candidates), self.transitions):
-            yield numbers[last, last - first, text], label
+        for rows in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), _DECODED_AT_ONCE):
+            for text, segments in groupby(self._search.find(texts[rows].fill_null("").to_pylist()), itemgetter(0)):
+                segments = list(segments)
+                for number in best_among([segment[1:5] for segment in segments], self.transitions):
+                    *_, label, _, start, end = segments[number]
+                    found[rows.start + text].append((self.kinds[label - 1], start, end))
+        return found
+
+    @cached_property
+    def _search(self) -> SegmentSearch:
+        return SegmentSearch(self.keys, self.weights, least_useful_scores(self.transitions)[1:] - _ROUNDING)
 
     def _scores(self, candidates: Candidates) -> np.ndarray:
         scores = np.full((*candidates.shape, len(self.transitions)), IMPOSSIBLE)
@@ -88,7 +87,7 @@ class SpanTagger:
         return scores
 
     def _trained_on(self, batches: list[dict], rate: float) -> dict:
-        tagger = SpanTagger(self.kinds, self.weights.copy(), self.transitions.copy())
+        tagger = SpanTagger(self.kinds, self.keys, self.weights.copy(), self.transitions.copy())
         squares, move_squares = np.full_like(self.weights, 0.1), np.full_like(self.transitions, 0.1)
         for batch in batches:
             candidates = Candidates(**batch["candidates"])
@@ -99,6 +98,7 @@ class SpanTagger:
             gradient = np.column_stack([np.bincount(batch["uses"], by_kind.repeat(n_features)) for by_kind in excess.T])
             squares[slots] += gradient**2
             tagger.weights[slots] -= rate * gradient / np.sqrt(squares[slots])
+            tagger.weights[-1] = 0
             moves -= batch["moves"]
             # Padding is outside, so staying outside must cost nothing.
             moves[OUTSIDE, OUTSIDE] = 0
@@ -108,28 +108,30 @@ class SpanTagger:
         return {"n_batches": share, "weights": share * tagger.weights, "transitions": share * tagger.transitions}
 
 
-def _pieces(text: str) -> Iterator[tuple[int, int]]:
-    """Cover the anchors of a text with ranges of bounded length; anchors whose margins touch share one."""
-    start = end = None
-    for match in re.finditer(ANCHOR, text, re.ASCII):
-        if start is not None and (match.end() > end + 2 * MARGIN or match.end() > start + PIECE):
-            yield start, end
-            start = None
-        start, end = match.end() - 1 if start is None else start, match.end()
-    if start is not None:
-        yield start, end
+def _recurring_keys(examples: DataFrame) -> np.ndarray:
+    """The sorted keys of the features that more than one candidate of the examples has."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            for rows in bounded_runs(pc.binary_length(texts).to_numpy(), _DECODED_AT_ONCE):
+                keys = Candidates.of(texts[rows].to_pylist()).features
+                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
+
+    counts = examples.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.sort(counts.where("n > 1").select("key").toArrow()["key"].to_numpy())
 
 
-def _mini_batches(examples: pa.Table, kinds: tuple[str, ...]) -> list[dict]:
+def _mini_batches(examples: pa.Table, kinds: tuple[str, ...], keys: np.ndarray) -> list[dict]:
     """Batch examples of similar length, in a fixed random order."""
     examples = examples.take(pc.sort_indices(pc.utf8_length(examples["text"])))
     firsts = np.random.default_rng(0).permutation(range(0, len(examples), _BATCH_EXAMPLES))
-    return [_annotated(examples.slice(first, _BATCH_EXAMPLES), kinds) for first in firsts]
+    known = pd.Index(keys)
+    return [_annotated(examples.slice(first, _BATCH_EXAMPLES), kinds, known) for first in firsts]
 
 
-def _annotated(examples: pa.Table, kinds: tuple[str, ...]) -> dict:
+def _annotated(examples: pa.Table, kinds: tuple[str, ...], known: pd.Index) -> dict:
     """The candidates of some examples, which of them are annotated, and the transitions of that labelling."""
-    candidates = Candidates.of(examples["text"].to_pylist())
+    candidates = Candidates.of(examples["text"].to_pylist()).numbered(known)
     places = zip(candidates.text.tolist(), candidates.start.tolist(), candidates.end.tolist())
     numbers = {place: number for number, place in enumerate(places)}
     annotated = {

@@ -4,14 +4,25 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
+from gapscope.llm import span_features
+from gapscope.llm.detectors import SPAN_TYPE
 from gapscope.llm.personal_data import find_personal_data, fit_tagger, mask_personal_data
 from gapscope.llm.personal_examples import planted_examples
-from gapscope.llm.semi_markov import IMPOSSIBLE, OUTSIDE, best_segments, expected_counts
+from gapscope.llm.semi_markov import (
+    IMPOSSIBLE,
+    OUTSIDE,
+    best_among,
+    best_segments,
+    expected_counts,
+    least_useful_scores,
+)
+from gapscope.llm.span_tagger import SpanTagger
 from gapscope.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 CARD = "4111111111111111"
 
@@ -52,6 +63,17 @@ def test_inference_equals_enumeration(seed):
         np.testing.assert_allclose(actual, np.tensordot(weights / weights.sum(), counts, 1), atol=1e-9)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_useful_segments_give_the_best_labelling_of_all_segments(seed):
+    rng = np.random.default_rng(seed)
+    scores, transitions = rng.normal(-3, 3, size=(300, 4, 1, 3)), rng.normal(size=(3, 3))
+    scores[:, 0, :, OUTSIDE], scores[:, 1:, :, OUTSIDE], transitions[OUTSIDE, OUTSIDE] = 0, IMPOSSIBLE, 0
+    useful = np.argwhere(scores[:-1, :, 0] >= least_useful_scores(transitions)).tolist()
+    segments = sorted((t - n, t, label, scores[t, n, 0, label]) for t, n, label in useful if label and n <= t)
+    best = [[0, *segments[number][:3]] for number in best_among(segments, transitions)]
+    assert best == sorted(best_segments(scores, transitions))
+
+
 def plain_pattern_spans(text):
     def n_digits(found):
         return len(re.sub("[^0-9]", "", found))
@@ -86,6 +108,37 @@ def test_unseen_examples_are_tagged_well(corpus, tagger):
     assert len(truth & found) > 0.97 * max(len(truth), len(found))
 
 
+def test_names_are_found_after_cues_in_any_case_and_spacing(tagger):
+    cues = ["ask Dr.\n", "ask Dr.  ", "ask Dr.\t", "ask DR. ", "ask dr ", "Full name: "]
+    found = tagger.tag(pa.array([f"{cue}Alex Sample about it" for cue in cues]))
+    assert found == [[("person", len(cue), len(cue) + 11)] for cue in cues]
+
+
+def test_names_without_a_cue_are_learnt_from_annotated_texts(spark):
+    def example(seed):
+        before, name = " ".join(prose(seed, 5)), " ".join(prose(-seed, 2)).title()
+        return f"{before} {name} {before}", [("person", len(before) + 1, len(before) + 1 + len(name))]
+
+    examples = spark.createDataFrame(map(example, range(1, 200)), f"text string, spans array<{SPAN_TYPE}>")
+    text, spans = example(1000)
+    assert SpanTagger.fit(examples, ["person"]).tag(pa.array([text])) == [spans]
+
+
+def exhaustive_spans(tagger, text):
+    candidates = span_features.Candidates.of([text]).numbered(pd.Index(tagger.keys))
+    places = dict(zip(zip(candidates.last, candidates.further), zip(candidates.start, candidates.end)))
+    best = sorted(best_segments(tagger._scores(candidates), tagger.transitions))
+    return [(tagger.kinds[label - 1], *places[last, last - first]) for _, first, last, label in best]
+
+
+@pytest.mark.parametrize("window", [29, 16_384])
+def test_tagging_equals_decoding_every_segment_of_the_whole_text(corpus, tagger, monkeypatch, window):
+    monkeypatch.setattr(span_features, "_WINDOW_TOKENS", window)
+    texts = [example.text for example in planted_examples(corpus, 300, seed=8).collect()]
+    texts += [" ".join(texts), *ODD_TEXTS[1:]]
+    assert tagger.tag(pa.array(texts)) == [exhaustive_spans(tagger, text) for text in texts]
+
+
 def test_documents_without_personal_data_are_left_alone(corpus, tagger):
     clean = corpus.where(r"NOT text RLIKE '@|[0-9]{16}|[0-9]([.][0-9]+){3}|[+][0-9]'")
     assert find_personal_data(clean, tagger).where("size(spans) > 0").isEmpty()
