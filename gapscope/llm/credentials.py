@@ -1,16 +1,17 @@
 """Scan for secrets, and link the parts of credentials that are harmless alone.
 
 A user name, a host or a random-looking string says little by itself. Next to its counterpart it is a working
-credential. Such weak candidates are therefore reported only if an interval join finds a complementary part close by
-in the same scope: the same paragraph, or the same section of a configuration file.
+credential. Such weak candidates are therefore reported only if a complementary part lies in the same scope: the same
+paragraph, or the same section of a configuration file. An interval join links all counterparts that are close by, and
+a part that has none so close is linked to its nearest, however far that is.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect
-from collections import Counter
+from bisect import bisect, bisect_left
+from collections import Counter, defaultdict
 from functools import reduce
 from operator import or_
 
@@ -22,7 +23,7 @@ from gapscope.execution import materialize
 from gapscope.llm.batches import with_text_columns
 from gapscope.llm.detectors import SPAN_TYPE, Detector, Span, detect
 
-# Most code points between two linked parts.
+# Within this many code points, a part is linked to all its counterparts and not only to the nearest.
 REACH = 256
 
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
@@ -70,8 +71,10 @@ COMPLEMENTS = (
     (("access", "user"), ("assign", "hex", "passphrase", "key")),
     (("endpoint",), ("assign", "passphrase")),
 )
+_SIDES = [ordered for kinds in COMPLEMENTS for ordered in (kinds, kinds[::-1])]
 
-_PARTS = f"parts array<struct<span: {SPAN_TYPE}, scope: int>>"
+_LINK = f"struct<first: {SPAN_TYPE}, second: {SPAN_TYPE}, first_number: int, second_number: int>"
+_PARTS = f"parts array<struct<span: {SPAN_TYPE}, scope: int>>, nearest array<{_LINK}>"
 
 
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -79,14 +82,15 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     ``spans`` holds all strong findings and the linked weak ones as ``kind, start, end`` in code points, ordered by
     start and then as the detectors are listed. ``links`` holds the pairs ``first, second`` of complementary spans that
-    share a scope and follow each other within ``reach``. A null or empty text has neither. Rows are judged one by
-    one, also where ids are repeated or null, and texts are scanned whole. An empty table gives no rows, and other
-    columns are ignored.
+    share a scope and follow each other within ``reach``, or of which one is the other's nearest counterpart in that
+    scope. A null or empty text has neither. Rows are judged one by one, also where ids are repeated or null, and texts
+    are scanned whole. An empty table gives no rows, and other columns are ignored.
     """
     scanned = with_text_columns(docs.select("doc_id", "text"), _parts, _PARTS)
-    scanned = materialize(scanned.select("doc_id", "parts", F.monotonically_increasing_id().alias("row")))
+    scanned = materialize(scanned.select("doc_id", "parts", "nearest", F.monotonically_increasing_id().alias("row")))
     parts = scanned.select("row", F.posexplode("parts").alias("number", "part")).select("row", "number", "part.*")
-    linked = _links(parts, reach).groupBy("row").agg(
+    distant = scanned.select("row", F.inline("nearest")).where(f"second.start - first.end > {reach}")
+    linked = _links(parts, reach).select(distant.columns).union(distant).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("first", "second"))).alias("links"),
         F.concat(F.collect_set("first_number"), F.collect_set("second_number")).alias("linked"),
     )
@@ -114,13 +118,13 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _complementary() -> Column:
-    sides = [ordered for kinds in COMPLEMENTS for ordered in (kinds, kinds[::-1])]
-    return reduce(or_, (F.col("first.kind").isin(*left) & F.col("second.kind").isin(*right) for left, right in sides))
+    return reduce(or_, (F.col("first.kind").isin(*left) & F.col("second.kind").isin(*right) for left, right in _SIDES))
 
 
 def _parts(texts: pa.Array) -> dict:
     found = detect(texts, STRONG_DETECTORS + WEAK_DETECTORS)
-    return {"parts": [_scoped(texts[row].as_py(), spans) if spans else [] for row, spans in enumerate(found)]}
+    parts = [_scoped(texts[row].as_py(), spans) if spans else [] for row, spans in enumerate(found)]
+    return {"parts": parts, "nearest": [_nearest_links(scoped) for scoped in parts]}
 
 
 def _scoped(text: str, spans: list[Span]) -> list[tuple[Span, int]]:
@@ -131,3 +135,23 @@ def _scoped(text: str, spans: list[Span]) -> list[tuple[Span, int]]:
             kept.append((kind, start, end))
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
     return [(span, bisect(breaks, span[1])) for span in sorted(kept, key=lambda span: span[1])]
+
+
+def _nearest_links(parts: list[tuple[Span, int]]) -> list[tuple[Span, Span, int, int]]:
+    """Pair each part with the nearest counterpart before or after it in its scope; of two as near, with the earlier."""
+    starts, ends = ([span[edge] for span, _ in parts] for edge in (1, 2))
+    # Parts of one kind never overlap, so each of these lists is ordered by start and by end.
+    numbers = defaultdict(list)
+    for number, (span, scope) in enumerate(parts):
+        numbers[scope, span[0]].append(number)
+    pairs = set()
+    for number, ((kind, start, end), scope) in enumerate(parts):
+        options = []
+        for others in (numbers[scope, other] for left, right in _SIDES if kind in left for other in right):
+            if before := bisect(others, start, key=ends.__getitem__):
+                options.append((start - ends[others[before - 1]], others[before - 1], number))
+            if (after := bisect_left(others, end, key=starts.__getitem__)) < len(others):
+                options.append((starts[others[after]] - end, number, others[after]))
+        if options:
+            pairs.add(min(options)[1:])
+    return [(parts[first][0], parts[second][0], first, second) for first, second in sorted(pairs)]

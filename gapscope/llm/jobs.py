@@ -71,7 +71,7 @@ def repeated_span_removal(spark: SparkSession, data_dir: str, window_words: int
 
 
 def secret_scan(spark: SparkSession, data_dir: str, reach: int = REACH) -> DataFrame:
-    """Locate the secrets of every document, and the weaker parts of credentials that stand near their counterparts."""
+    """Locate the secrets of every document, and the weaker parts of credentials with a counterpart in their scope."""
     found = find_credentials(read_corpus_table(spark, data_dir, "documents"), reach)
     found = found.withColumn("strong", F.filter("spans", lambda span: span["kind"].isin(*STRONG_KINDS)))
     return found.select(*_span_report("strong", STRONG_KINDS), F.size("links").cast("bigint").alias("n_links"))
