@@ -16,7 +16,7 @@ from gapscope.functions.distances import closest_targets, distance_chunks, neigh
 from gapscope.functions.randomness import DEFAULT_SEED, keyed_hash
 from gapscope.operators.joins import join_lookup
 from gapscope.operators.points import PointSet
-from gapscope.operators.spatial import CELL_POINTS, Block, CellIndex
+from gapscope.operators.spatial import CELL_POINTS, Block, CellIndex, Found, cheaper
 
 BUCKET_ROWS = 2048
 
@@ -42,10 +42,13 @@ def neighbourhoods(points: PointSet, radius: float = 1.5, cell_points: int = CEL
             "n_close": np.concatenate([near @ residents.weights for _, near in chunks]),
         }
 
+    def merge(left: Found, right: Found) -> Found:
+        return {**cheaper("distance", "other_id", left, right), "n_close": left["n_close"] + right["n_close"]}
+
     index = CellIndex.fit(points.points, points.n_points, cell_points)
     blocks = index.pack(points.points)
     schema = "point_id bigint, distance double, other_id bigint, n_close bigint"
-    per_point = index.search(blocks, blocks, reach, measure_block, schema).groupBy("point_id").agg(
+    per_point = index.search(blocks, blocks, reach, measure_block, schema, merge=merge).groupBy("point_id").agg(
         F.expr("min(struct(distance, other_id)) FILTER (WHERE other_id != point_id) AS nearest"),
         F.expr("sum(n_close) - 1 AS n_neighbours"),
     )
