@@ -1,7 +1,9 @@
 """How much work a distance search does, and how many rows it returns."""
 
 import numpy as np
+import pytest
 
+from gapscope.functions import distances
 from gapscope.operators.neighbours import neighbourhoods
 from gapscope.operators.spatial import CellIndex
 from tests import brute_force
@@ -25,3 +27,23 @@ def test_a_neighbourhood_search_returns_one_row_per_point_and_block(spark, monke
     assert set(rows.n_neighbours) == {511}
     n_found, n_blocks = sizes
     assert n_found == 512 * n_blocks
+
+
+def test_a_point_is_compared_only_with_cells_that_hold_a_neighbour(spark):
+    def nearest(visitors, residents):
+        return {"gap": np.linalg.norm(visitors.vectors[:, None] - residents.vectors, axis=2).min(axis=1)}
+
+    points = point_set(spark, VECTORS)
+    index = CellIndex.fit(points.points, points.n_points, cell_points=16)
+    blocks = index.pack(points.points)
+    gaps = local(index.search(blocks, blocks, lambda cell: np.full(len(cell.ids), 1.5), nearest, "gap double")).gap
+    assert (gaps == 0).sum() == 512
+    assert gaps.max() < 1.501
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1e-3, 1.0, 1e6, 1e25])
+def test_screening_keeps_a_neighbour_exactly_at_the_radius(scale):
+    probes, targets = scale * (VECTORS[:256] + 1000), scale * np.vstack([VECTORS[256:] + 1000, -VECTORS])
+    squared_radii = np.square(probes[:, None] - targets).sum(axis=2).min(axis=1)
+    assert distances.may_reach(probes, targets, squared_radii).all()
+    assert distances.may_reach(targets, targets, np.zeros(len(targets))).all()
