@@ -8,6 +8,7 @@ import pytest
 
 from gapscope import cli
 from gapscope.columns import CLASSIFIER_NAMES
+from gapscope.operators import segmentation, ward
 from gapscope.plans import classification, experiments
 from gapscope.plans.inputs_sql import POINTS, SNAPSHOTS, standardized
 from gapscope.sources.storage import Folder
@@ -116,6 +117,18 @@ def test_tracked_runs_agree_with_their_assignments_and_stay_when_one_is_added(sp
         assert row.n_anomalies == (nodes.anomaly_flag == -1).sum() == math.ceil(row.contamination * (len(nodes) - 1))
 
 
+def test_tracked_runs_cut_one_shared_hierarchy(spark, small_dir, tmp_path, monkeypatch):
+    merged, runs = [], {"two": {"ward_clusters": 2}, "four": {"ward_clusters": 4}}
+    for module in (experiments, segmentation):
+        monkeypatch.setattr(module, "ward_merges", lambda points: merged.append(points) or ward.ward_merges(points))
+    experiments.tracked_segmentation_runs(spark, small_dir, tmp_path, runs)
+    assert len(merged) == 1
+    vectors = np.array(run_sql(f"SELECT x FROM {POINTS} ORDER BY node", small_dir)["x"].to_pylist())
+    for name, settings in runs.items():
+        nodes = stored_frame(tmp_path, f"runs/{name}/assignments", "node")
+        assert nodes.ward_cluster.tolist() == brute_force.ward(vectors, settings["ward_clusters"])[1]
+
+
 @pytest.mark.parametrize("runs", [{"../up": {}}, {"fine": {"linkage": "single"}}, {"fine": {"kmeans_clusters": 0}}])
 def test_unusable_runs_are_refused_before_any_work(spark, small_dir, tmp_path, runs):
     with pytest.raises(ValueError):
