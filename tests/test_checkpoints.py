@@ -3,10 +3,13 @@
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import numpy as np
+
 from gapscope.execution import Checkpoints, concurrently, materialize
+from gapscope.operators import ward
 from gapscope.plans import experiments
 from gapscope.session import shared_folder
-from tests.support import stored_rows, week, write_tables
+from tests.support import point_set, stored_rows, week, write_tables
 
 
 def stored_checkpoints(spark):
@@ -36,3 +39,20 @@ def test_a_written_wave_of_the_backfill_leaves_no_checkpoints(spark, small_dir,
     results = experiments.weekly_segmentation_backfill(spark, data_dir, tmp_path / "output")
     assert stored_checkpoints(spark) <= before
     assert [row.week_start for row in results.collect()] == [week(0)]
+
+
+def test_ward_keeps_the_vectors_of_at_most_two_steps(spark, monkeypatch):
+    folders, n_kept = set(), []
+
+    def recording(frame):
+        before, stored = stored_checkpoints(spark), materialize(frame)
+        if "features" in frame.columns:
+            folders.update(stored_checkpoints(spark) - before)
+            n_kept.append(len(folders & stored_checkpoints(spark)))
+        return stored
+
+    monkeypatch.setattr(ward, "materialize", recording)
+    merges = ward.ward_merges(point_set(spark, np.random.default_rng(0).normal(size=(40, 3))), final_clusters=18)
+    assert len(n_kept) > 2 and max(n_kept) == 2
+    assert folders.isdisjoint(stored_checkpoints(spark))
+    assert merges.count() == 39
