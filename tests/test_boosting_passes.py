@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from gapscope import execution
-from gapscope.functions.arrays import from_matrix
+from gapscope.functions.arrays import from_matrix, softmax_of
+from gapscope.models import histogram_trees
 from gapscope.models.histogram_trees import ROOT, TreeRules, bin_rows
 
 
@@ -26,3 +27,20 @@ def test_below_the_root_only_the_smaller_child_is_summed_and_no_loss():
 
 def test_repeated_passes_fill_whole_waves_of_cores(spark):
     assert [execution.wave_count(spark, n_rows, 10, 100) for n_rows in (5, 25, 400, 401, 900)] == [1, 2, 4, 8, 12]
+
+
+def test_below_the_root_only_the_counted_rows_are_scored(monkeypatch):
+    values, rules, n_scored = np.arange(1280), TreeRules(row_share=1, feature_share=1), []
+    columns = {"code": (values >= 200).astype(int), "is_test": values < 0, "row_hash": values}
+    rows = pa.table({"features": from_matrix(np.c_[values].astype(float)), **columns})
+    block, sapling = bin_rows(np.arange(9.5, 1270, 10)[None], 2, rows), rules.plant(1, np.random.default_rng(0))
+
+    def recording(logits, axis):
+        n_scored.append(logits.shape[1])
+        return softmax_of(logits, axis)
+
+    monkeypatch.setattr(histogram_trees, "softmax_of", recording)
+    frontier, _ = rules.deepen(sapling, ROOT, rules.scan([], [sapling], [[0]], block)[0])
+    below = rules.scan([], [sapling], [list(frontier)], block)
+    assert n_scored == [1280, 200]
+    assert below[0].sum(axis=-1).ravel().tolist() == [-100, 100]
