@@ -7,7 +7,16 @@ import pytest
 from gapscope import execution
 from gapscope.functions.arrays import from_matrix, softmax_of
 from gapscope.models import histogram_trees
+from gapscope.models.boosting import SoftmaxBoosting
 from gapscope.models.histogram_trees import ROOT, TreeRules, bin_rows
+from gapscope.operators.scaling import Scaler
+from gapscope.operators.training_sets import TrainingSet
+
+
+def binned_blocks(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "'LOW' AS risk_label", "'train' AS split_name", "array(1D) AS features")
+    data = TrainingSet(rows, ["id"], Scaler.identity(["a"]), ["LOW"], ["LOW"], n_rows, 0)
+    return SoftmaxBoosting()._binned_blocks(data, np.zeros((1, 127)))
 
 
 def test_below_the_root_only_the_smaller_child_is_summed_and_no_loss():
@@ -44,3 +53,11 @@ def test_below_the_root_only_the_counted_rows_are_scored(monkeypatch):
     below = rules.scan([], [sapling], [list(frontier)], block)
     assert n_scored == [1280, 200]
     assert below[0].sum(axis=-1).ravel().tolist() == [-100, 100]
+
+
+def test_binned_rows_are_cached_unpacked_in_long_blocks(spark):
+    with binned_blocks(spark, 600_000) as blocks:
+        blocks.update(dict)
+        sizes = blocks.fold(lambda block: [block["n_train"]])
+        assert (sum(sizes), max(sizes)) == (600_000, 131_072)
+        assert blocks._versions[-1].getStorageLevel().deserialized
