@@ -61,3 +61,10 @@ def test_binned_rows_are_cached_unpacked_in_long_blocks(spark):
         sizes = blocks.fold(lambda block: [block["n_train"]])
         assert (sum(sizes), max(sizes)) == (600_000, 131_072)
         assert blocks._versions[-1].getStorageLevel().deserialized
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(600_000, 2), (1_100_000, 4)])
+def test_a_fit_takes_only_the_cores_that_it_can_keep_busy(spark, n_rows, n_tasks):
+    with binned_blocks(spark, n_rows) as blocks:
+        assert blocks._n_partitions == n_tasks
+        assert blocks.fold(lambda block: block["n_train"]) == n_rows
