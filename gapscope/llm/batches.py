@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -39,6 +41,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], sche
 
     @F.arrow_udf(struct)
     def computed(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([as_struct(compute(part)) for part in text_slices(texts)])
 
     # Unless marked so, the function would run a second time under any filter on its result.
@@ -47,6 +50,17 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], sche
     return docs.withColumns({field.name: F.col(name)[field.name] for field in fields}).drop(name)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers are reused in changing roles, and the allocators of Arrow and of glibc, which serves NumPy, would each keep
+    the peak of all of them.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """Cut texts into runs of about ``SLICE_BYTES``. No text is cut, and null becomes the empty text."""
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:

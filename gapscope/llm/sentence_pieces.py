@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gapscope.llm.batches import bounded_runs, bytes_of, cells_of, offsets_of, run_starts, text_slices, values_of
+from gapscope.llm.batches import (
+    bounded_runs,
+    bytes_of,
+    cells_of,
+    offsets_of,
+    release_memory,
+    run_starts,
+    text_slices,
+    values_of,
+)
 from gapscope.llm.scratch import Scratch
 from gapscope.llm.tables import read_vocabulary
 from gapscope.llm.text_blocks import TextBlocks
@@ -84,7 +93,7 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True, block_bytes
         asked = pc.split_pattern(parcels.combine_chunks(), b"\xff")
         table = asked.flatten().dictionary_encode()
         replies = _segment(table.dictionary, model.processor(verbatim=True), separator, id_type).take(table.indices)
-        _release_memory()
+        release_memory()
         return cells_of(replies.values.to_numpy(), replies.offsets.to_numpy()[asked.offsets.to_numpy()])
 
     def assemble(block: pa.Table, replies: pa.Table) -> dict:
@@ -115,7 +124,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
         for lists in batches:
-            _release_memory()
+            release_memory()
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             runs = bounded_runs(lengths, _AT_ONCE)
             yield pa.concat_arrays([pa.array(_decoded(lists[run], processor), pa.string()) for run in runs])
@@ -135,9 +144,9 @@ class _Chunks:
     @classmethod
     def of(cls, texts: pa.ChunkedArray, processor: SentencePieceProcessor, n_owners: int) -> _Chunks:
         parts, counts = zip(*(_cut(processor.normalize(part.to_pylist())) for part in text_slices(texts)))
-        coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        coded = pa.chunked_array(parts).combine_chunks()
         del parts
-        _release_memory()
+        release_memory()
         data, offsets = bytes_of(coded.dictionary)
         owners = (hash_spans(data, offsets[:-1], np.diff(offsets)) % n_owners).view(np.int64)
         keys = pa.record_batch({"owner": owners, "chunk": coded.dictionary})
@@ -148,13 +157,8 @@ class _Chunks:
         return cls(coded.dictionary.take(order), owners[order], ranks[coded.indices.to_numpy()], bounds)
 
 
-def _release_memory() -> None:
-    """Workers are reused in changing roles, and Arrow's allocator would keep the peak of each of them."""
-    pa.default_memory_pool().release_unused()
-
-
-def _cut(marked_texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before every run of markers; return all chunks, and how many each text has."""
+def _cut(marked_texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before every run of markers; return all chunks, each stored once, and how many each text has."""
     data, offsets = bytes_of(pa.array(marked_texts, pa.string()))
     first, second, third = MARKER.encode()
     is_marker = np.zeros(len(data) + 1, bool)
@@ -163,7 +167,7 @@ def _cut(marked_texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     is_cut[3:] &= ~is_marker[:-3]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return cells_of(data, cuts), np.diff(np.searchsorted(cuts, offsets))
+    return cells_of(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, offsets))
 
 
 def _segment(chunks: pa.Array, processor: SentencePieceProcessor, separator: int, id_type: np.dtype) -> pa.ListArray:

@@ -90,12 +90,12 @@ class SpanTagger:
         tagger = SpanTagger(self.kinds, self.keys, self.weights.copy(), self.transitions.copy())
         squares, move_squares = np.full_like(self.weights, 0.1), np.full_like(self.transitions, 0.1)
         for batch in batches:
-            candidates = Candidates(**batch["candidates"])
+            slots, uses, n_features = batch["slots"], batch["uses"].ravel().astype(np.intp), batch["uses"].shape[1]
+            candidates = Candidates(*batch["places"], slots.take(batch["uses"]), batch["shape"])
             segments, moves = expected_counts(tagger._scores(candidates), tagger.transitions)
             excess = segments[candidates.last, candidates.further, candidates.text, 1:]
             excess[batch["gold"], batch["labels"] - 1] -= 1
-            slots, n_features = batch["slots"], candidates.features.shape[1]
-            gradient = np.column_stack([np.bincount(batch["uses"], by_kind.repeat(n_features)) for by_kind in excess.T])
+            gradient = np.column_stack([np.bincount(uses, by_kind.repeat(n_features)) for by_kind in excess.T])
             squares[slots] += gradient**2
             tagger.weights[slots] -= rate * gradient / np.sqrt(squares[slots])
             tagger.weights[-1] = 0
@@ -130,7 +130,11 @@ def _mini_batches(examples: pa.Table, kinds: tuple[str, ...], keys: np.ndarray)
 
 
 def _annotated(examples: pa.Table, kinds: tuple[str, ...], known: pd.Index) -> dict:
-    """The candidates of some examples, which of them are annotated, and the transitions of that labelling."""
+    """The candidates of some examples, which of them are annotated, and the transitions of that labelling.
+
+    A shard is cached as one value, and copied several times on each way between Spark and Python. Its candidates are
+    therefore kept narrow: ``uses`` holds their features as positions in ``slots``, the batch's distinct ones.
+    """
     candidates = Candidates.of(examples["text"].to_pylist()).numbered(known)
     places = zip(candidates.text.tolist(), candidates.start.tolist(), candidates.end.tolist())
     numbers = {place: number for number, place in enumerate(places)}
@@ -146,5 +150,11 @@ def _annotated(examples: pa.Table, kinds: tuple[str, ...], known: pd.Index) -> d
     entering[(candidates.last - candidates.further)[gold], candidates.text[gold]] = labels
     moves = np.zeros((len(kinds) + 1,) * 2, np.float32)
     np.add.at(moves, (ending, entering), 1)
-    slots, uses = np.unique(candidates.features.ravel(), return_inverse=True)
-    return dict(candidates=vars(candidates), gold=gold, labels=labels, moves=moves, slots=slots, uses=uses)
+    slots, uses = np.unique(candidates.features, return_inverse=True)
+    columns = (candidates.text, candidates.last, candidates.further, candidates.start, candidates.end)
+    packed = dict(places=list(map(_narrowed, columns)), shape=candidates.shape, slots=slots, uses=_narrowed(uses))
+    return dict(packed, gold=gold, labels=labels, moves=moves)
+
+
+def _narrowed(positions: np.ndarray) -> np.ndarray:
+    return positions.astype(np.min_scalar_type(positions.max(initial=0)))

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gapscope.llm.batches import cells_of, distinct_pairs, offsets_of, readable_text, run_starts, values_of
+from gapscope.llm.batches import (
+    cells_of,
+    distinct_pairs,
+    offsets_of,
+    readable_text,
+    release_memory,
+    run_starts,
+    values_of,
+)
 from gapscope.llm.scratch import Scratch
 
 BLOCK_BYTES = 8 << 20
@@ -68,7 +76,7 @@ class TextBlocks:
         """
 
         def send(block: pa.Table) -> pa.Table:
-            owners, parcels = ask(block.sort_by("row"))
+            owners, parcels = ask(_opened(block))
             sender = pa.repeat(block["block"][0], len(owners))
             return pa.table({"block": sender, "owner": owners.astype(np.int32), "content": parcels})
 
@@ -85,7 +93,7 @@ class TextBlocks:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def finished(block: pa.Table, its_rows: pa.Table) -> pa.Table:
-            return pa.table(finish(block.sort_by("row"), its_rows), schema=arrow_schema)
+            return pa.table(finish(_opened(block), its_rows), schema=arrow_schema)
 
         # Fresh column ids keep Spark from mistaking this for an ambiguous self-join.
         blocks = self.rows.toDF(*self.rows.columns)
@@ -123,6 +131,12 @@ class TextBlocks:
         return self.apply_with(self.exchange(ask, _sum_counts), finish_block, schema)
 
 
+def _opened(block: pa.Table) -> pa.Table:
+    """Give back what the last block freed, and order this one by ``row``. If it is in order, no text is copied."""
+    release_memory()
+    return block.sort_by("row") if (np.diff(block["row"].to_numpy()) < 0).any() else block
+
+
 def _halves(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A parcel holds its fingerprints and then its counts, which compress well together. Locate both."""
     sizes, positions = np.diff(offsets), np.arange(offsets[-1])
