@@ -9,8 +9,10 @@ from gapscope.functions.arrays import from_matrix, softmax_of
 from gapscope.models import histogram_trees
 from gapscope.models.boosting import SoftmaxBoosting
 from gapscope.models.histogram_trees import ROOT, TreeRules, bin_rows
+from gapscope.operators.passes import Blocks
 from gapscope.operators.scaling import Scaler
 from gapscope.operators.training_sets import TrainingSet
+from tests.test_classifiers import blobs, training_set
 
 
 def binned_blocks(spark, n_rows):
@@ -68,3 +70,17 @@ def test_a_fit_takes_only_the_cores_that_it_can_keep_busy(spark, n_rows, n_tasks
     with binned_blocks(spark, n_rows) as blocks:
         assert blocks._n_partitions == n_tasks
         assert blocks.fold(lambda block: block["n_train"]) == n_rows
+
+
+def test_test_rows_take_one_pass_for_the_whole_loss_curve(spark, monkeypatch):
+    (vectors, codes), fold, n_rows = blobs(500, separation=1.5), Blocks.fold, []
+
+    def recording(blocks, summarise):
+        n_rows.append(fold(blocks, lambda block: len(block["codes"])))
+        return fold(blocks, summarise)
+
+    monkeypatch.setattr(Blocks, "fold", recording)
+    fit = SoftmaxBoosting(n_iterations=3).fit(training_set(spark, vectors, codes))
+    assert (set(n_rows[:-1]), n_rows[-1]) == ({400}, 100)
+    chances = fit.scorer.probabilities(vectors)[np.arange(400, 500), codes[400:]]
+    assert fit.tables["loss_curve"].collect()[-1].test_log_loss == pytest.approx(-np.log(chances).mean())
